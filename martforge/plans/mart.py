@@ -238,3 +238,22 @@ def replay_mart(ex: Extracts) -> Mart:
         kept_lines=kept_lines_all,
         failed=failed,
     )
+
+
+def apply_lines(kept_lines: DataFrame, fact_orders_now: DataFrame, dim_product_now: DataFrame) -> DataFrame:
+    """Line fact rows one extract writes against the current order fact and product dimension.
+
+    Lines without an order fact are skipped; unknown or NULL products give key -1 and cost 0.
+    """
+    orders = fact_orders_now.select("order_id", "date_key", "customer_key")
+    prods = dim_product_now.select("product_id", "product_key", F.col("cost_cents").alias("_unit_cost"))
+    j = kept_lines.where(F.col("order_id").isNotNull()).join(orders, "order_id").join(prods, "product_id", "left")
+    cost = line_cost("quantity", "_unit_cost")
+    return j.select(
+        "order_item_id", "order_id", "date_key", "customer_key",
+        F.coalesce(F.col("product_key"), F.lit(S.UNKNOWN_KEY)).cast("long").alias("product_key"),
+        "quantity", "unit_price_cents", "line_total_cents",
+        cost.alias("line_cost_cents"),
+        (F.col("line_total_cents") - cost).alias("gross_margin_cents"),
+        S.BATCH,
+    )
