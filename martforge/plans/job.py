@@ -88,7 +88,7 @@ class Warehouse:
 
     def _read_catalog(self) -> list:
         try:
-            df = self.spark.read.schema(_CATALOG).json(f"{self.root}/_commits")
+            df = self.spark.read.schema(_CATALOG).option("recursiveFileLookup", "true").json(f"{self.root}/_commits")
             return sorted(df.collect(), key=lambda r: r.seq)
         except Exception as e:
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):

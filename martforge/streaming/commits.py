@@ -1,0 +1,64 @@
+"""An append-only commit log for state kept in plain Parquet folders.
+
+Parquet folders have no transactions, so stateful sinks write each new version to a fresh folder
+and then append one small commit naming it. A commit is one Spark write: readers see it whole or
+not at all, and folders no commit names (from an attempt that was stopped) are never read. A
+streaming micro-batch that is replayed after a failure finds its own commit and does nothing.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import Row, SparkSession
+from pyspark.sql import types as T
+
+_ENTRY = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("epoch", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("batch_id", T.StringType()),
+    T.StructField("path", T.StringType()),
+])
+
+
+class CommitLog:
+    """Commits under ``<root>/_commits``; each holds entries (kind, name, batch_id, path)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.entries: list[Row] = self._read()
+
+    def _read(self) -> list[Row]:
+        try:
+            df = self.spark.read.schema(_ENTRY).option("recursiveFileLookup", "true").json(f"{self.root}/_commits")
+            return sorted(df.collect(), key=lambda r: r.seq)
+        except Exception as e:
+            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+                return []
+            raise
+
+    def new_path(self, *parts: str) -> str:
+        return "/".join([self.root, *parts, uuid.uuid4().hex])
+
+    def has_epoch(self, epoch: int) -> bool:
+        return any(e.epoch == epoch for e in self.entries)
+
+    def of_kind(self, kind: str) -> list[Row]:
+        return [e for e in self.entries if e.kind == kind]
+
+    def latest(self, kind: str, name: str) -> str | None:
+        """Path of the newest committed entry of a kind and name."""
+        paths = [e.path for e in self.entries if e.kind == kind and e.name == name]
+        return paths[-1] if paths else None
+
+    def commit(self, epoch: int, entries: list[tuple[str, str | None, str | None, str | None]]) -> None:
+        """Append one commit of (kind, name, batch_id, path) entries for a micro-batch."""
+        seq = (self.entries[-1].seq + 1) if self.entries else 1
+        rows = [(seq, epoch, k, n, b, p) for k, n, b, p in entries]
+        self.spark.createDataFrame(rows, _ENTRY).coalesce(1).write.json(
+            f"{self.root}/_commits/{seq:012d}-{uuid.uuid4().hex[:8]}"
+        )
+        self.entries.extend(Row(**dict(zip(_ENTRY.names, r))) for r in rows)
