@@ -139,7 +139,7 @@ class OrderFactSink:
         log = self.log()
         if not log.has_epoch(epoch):
             path = log.new_path("landed")
-            batch.write.partitionBy("_table").parquet(path)
+            batch.write.parquet(path)
             # One row per (table, extract) present in the micro-batch: a handful of rows.
             present = self.spark.read.parquet(path).select("_table", S.BATCH).distinct().collect()
             old = {e.name: e.batch_id for e in log.of_kind("high_water")}
