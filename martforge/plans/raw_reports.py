@@ -20,6 +20,60 @@ from martforge.session import tune
 from martforge.sources.tables import read_extracts, read_source
 
 
+# Reference SQL (DuckDB, tables registered as views under their own names) for the reports whose
+# result is fully determined; tests compare the Spark queries with them.
+
+# Business date: the UTC instant moved back three hours, then its calendar date.
+_BUSINESS_DATE_SQL = "CAST(timezone('UTC', ordered_at) - INTERVAL 3 HOUR AS DATE)"
+
+RAW_CONTROL_TOTALS_SQL = """
+SELECT 'orders' AS table_name, _batch_id, count(*) AS rows, count(DISTINCT order_id) AS distinct_keys,
+       CAST(coalesce(sum(total_cents), 0) AS DECIMAL(38, 0)) AS cents
+FROM shop_orders GROUP BY _batch_id
+UNION ALL
+SELECT 'order_items', _batch_id, count(*), count(DISTINCT order_item_id),
+       CAST(coalesce(sum(line_total_cents), 0) AS DECIMAL(38, 0))
+FROM shop_order_items GROUP BY _batch_id
+UNION ALL
+SELECT 'payments', _batch_id, count(*), count(DISTINCT payment_id),
+       CAST(coalesce(sum(amount_cents), 0) AS DECIMAL(38, 0))
+FROM shop_payments GROUP BY _batch_id
+"""
+
+BATCH_DATE_BOUNDS_SQL = f"""
+SELECT _batch_id, min({_BUSINESS_DATE_SQL}) AS first_date, max({_BUSINESS_DATE_SQL}) AS last_date,
+       count(*) AS order_rows
+FROM shop_orders GROUP BY _batch_id
+"""
+
+ITEMS_PER_ORDER_SQL = """
+SELECT _batch_id, order_id, CAST(count(DISTINCT order_item_id) AS INTEGER) AS item_count
+FROM shop_order_items WHERE order_id IS NOT NULL GROUP BY _batch_id, order_id
+"""
+
+# Columns the mart requires, per raw table, in the order they are reported.
+REQUIRED_COLUMNS = {
+    "orders": ["order_id", "ordered_at", "status", "subtotal_cents", "discount_cents", "shipping_cents",
+               "total_cents"],
+    "order_items": ["order_item_id", "quantity", "unit_price_cents", "line_total_cents"],
+}
+
+RAW_REQUIRED_NULLS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, _batch_id, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM shop_{t} GROUP BY _batch_id"
+    for t, cols in REQUIRED_COLUMNS.items() for c in cols
+)
+
+# Whole-row copies are counted with GROUP BY ALL, where NULLs group together.
+DUPLICATE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, _batch_id, CAST(sum(r) AS BIGINT) AS rows, count(*) AS distinct_keys,
+       CAST(sum(r) - sum(v) AS BIGINT) AS exact_repeats, count(*) FILTER (WHERE v >= 2) AS conflicting_keys
+FROM (SELECT _batch_id, {k}, sum(c) AS r, count(*) AS v
+      FROM (SELECT *, count(*) AS c FROM shop_{t} GROUP BY ALL) GROUP BY _batch_id, {k})
+GROUP BY _batch_id"""
+    for t, k in S.NATURAL_KEYS.items()
+)
+
 def _source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     tune(spark)
     return read_source(spark, folder, table)

@@ -19,6 +19,13 @@ from martforge.sources.tables import read_run_history
 LOG_COLUMNS = [f.name for f in S.RUN_LOG_SCHEMA.fields]
 
 
+# Reference SQL (DuckDB, run_history registered as a view); tests compare the Spark query with it.
+RUN_LOG_LATEST_SQL = f"""
+SELECT {', '.join(LOG_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY status = 'running') AS _pick FROM run_history
+) WHERE _pick = 1
+"""
+
 def run_log_latest_from(log: DataFrame) -> DataFrame:
     """One current row per run_id: its finish row if it ended, else its start row."""
     return keep_one_per_key(log, ["run_id"], prefer=[F.col("status") != "running"]).select(*LOG_COLUMNS)
