@@ -11,6 +11,7 @@ import urllib.parse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from martforge import schemas as S
 
@@ -31,8 +32,12 @@ CSV_OPTIONS = {
     "lineSep": "\n",
 }
 
+# Marker the reader puts in place of a quoted empty field, so that it can be told apart from an
+# unquoted empty field (NULL) and turned back into an empty string afterwards.
+_EMPTY_MARK = "\u0000empty\u0000"
+
 # Reading back also accepts quoted fields that span lines.
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": "true", "mode": "FAILFAST"}
 
 # Snapshot table folder names, one per source entity.
 SNAPSHOT_TABLES = list(S.SOURCE_TABLES)
@@ -46,8 +51,19 @@ def write_csv(df: DataFrame, path: str, max_rows_per_file: int = 1_000_000) -> N
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read headerless CSV part files back with a table's own column types."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    """Read headerless CSV part files back with a table's own column types.
+
+    An unquoted empty field is NULL and a quoted empty field is an empty string.
+    """
+    df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in schema
+        ]
+    )
 
 
 def csv_round_trip(spark: SparkSession, orders: DataFrame, path: str) -> DataFrame:
@@ -133,10 +149,20 @@ def write_snapshot_folders(
 
 def read_manifests(spark: SparkSession, out: str) -> DataFrame:
     """The manifests of a snapshot folder as rows: extract, table, rows and files."""
-    m = spark.read.option("multiLine", "true").json(f"{out.rstrip('/')}/*/_manifest.json")
-    tables = m.select("batch_id", F.explode(F.map_from_entries(F.array(*[
-        F.struct(F.lit(t), F.col(f"tables.{t}")) for t in m.schema["tables"].dataType.fieldNames()
-    ]))).alias("table_name", "v"))
-    return tables.where(F.col("v").isNotNull()).select(
-        "batch_id", "table_name", F.col("v.rows").cast("long").alias("rows"), F.col("v.files").cast("int").alias("files")
-    )
+    # Spark's file listing skips names starting with "_", so the manifests (one small JSON file per
+    # extract, written by the driver above) are read back through the file system client.
+    fs, Path = _fs(spark, out)
+    rows = []
+    for st in fs.globStatus(Path(f"{out.rstrip('/')}/*/_manifest.json")) or []:
+        stream = fs.open(st.getPath())
+        try:
+            reader = spark.sparkContext._jvm.java.io.BufferedReader(
+                spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            text = "\n".join(iter(reader.readLine, None))
+        finally:
+            stream.close()
+        body = json.loads(text)
+        for table, v in body["tables"].items():
+            rows.append((body["batch_id"], table, int(v["rows"]), int(v["files"])))
+    return spark.createDataFrame(rows, "batch_id string, table_name string, rows long, files int")
