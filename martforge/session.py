@@ -27,8 +27,8 @@ def tune(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names; a scratch folder only when none is set.
 
-    On a cluster ``spark.checkpoint.dir`` must point at shared storage. The fallback exists for
-    local sessions (tests, a laptop) where nothing is configured.
+    On a cluster ``spark.checkpoint.dir`` must point at shared storage, and a session without it
+    is refused. The scratch fallback exists for local sessions (tests, a laptop) only.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -36,6 +36,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
     path = tempfile.mkdtemp(prefix="martforge-ckpt-")
     sc.setCheckpointDir(path)
     return path
