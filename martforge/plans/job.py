@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -78,11 +79,30 @@ def empty_extracts(spark: SparkSession) -> Extracts:
     return Extracts(**{t: spark.createDataFrame([], S.raw_schema(t)) for t in S.SOURCE_TABLES})
 
 
+def write_together(writes: dict[str, DataFrame]) -> None:
+    """Write independent frames as Parquet (path -> frame) as concurrent Spark jobs.
+
+    Each write is its own job; submitting them from threads lets the scheduler fill the cluster
+    with the tasks of all of them instead of draining one small job at a time. The first failure
+    is raised after every write has ended.
+    """
+    if len(writes) <= 1:
+        for path, df in writes.items():
+            df.write.parquet(path)
+        return
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = [pool.submit(df.write.parquet, path) for path, df in writes.items()]
+    for f in futures:
+        f.result()
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = tune(spark)
         self.root = root.rstrip("/")
         self._entries = self._read_catalog()
+        self._last_run_id: int | None = None
+        self._empty_mart: Mart | None = None
 
     # --- catalog ------------------------------------------------------------------------------
 
@@ -131,7 +151,7 @@ class Warehouse:
         Tables not given land empty, so a reload replaces every table of the extract; with
         ``only_given`` the other tables of the extract keep their rows.
         """
-        counts, entries = {}, []
+        observed, entries, writes = {}, [], {}
         for t in S.SOURCE_TABLES:
             if only_given and t not in tables:
                 continue
@@ -144,11 +164,12 @@ class Warehouse:
             )
             obs = Observation(f"land_{t}_{uuid.uuid4().hex[:6]}")
             path = self._path("raw", t, batch)
-            tagged.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-            counts[t] = int(obs.get.get("rows", 0) or 0)
+            writes[path] = tagged.observe(obs, F.count(F.lit(1)).alias("rows"))
+            observed[t] = obs
             entries.append((t, batch, path))
+        write_together(writes)
         self._publish("raw", entries)
-        return counts
+        return {t: int(obs.get.get("rows", 0) or 0) for t, obs in observed.items()}
 
     # --- mart ---------------------------------------------------------------------------------
 
@@ -159,9 +180,15 @@ class Warehouse:
                 current[e.table_name] = e.path
         return current
 
+    def empty_mart(self) -> Mart:
+        """The mart of no extracts (Unknown members only); planned once, it gives table schemas."""
+        if self._empty_mart is None:
+            self._empty_mart = replay_mart(empty_extracts(self.spark))
+        return self._empty_mart
+
     def mart(self) -> dict[str, DataFrame]:
         """The published mart; before the first build, the empty mart with its Unknown members."""
-        init = replay_mart(empty_extracts(self.spark))
+        init = self.empty_mart()
         paths = self.mart_paths()
         out = {}
         for t in S.MART_TABLES:
@@ -169,20 +196,17 @@ class Warehouse:
             out[t] = self.spark.read.schema(schema).parquet(paths[t]) if t in paths else init.table(t)
         return out
 
+    def read_version(self, path: str, like: DataFrame) -> DataFrame:
+        return self.spark.read.schema(like.schema).parquet(path)
+
     def publish_mart(self, tables: dict[str, DataFrame], staged: dict[str, str] | None = None) -> dict[str, DataFrame]:
         """Write new versions of the five mart tables (``staged`` ones are written already), then
         publish them in one commit."""
         staged = staged or {}
-        entries, written = [], {}
-        for t in S.MART_TABLES:
-            path = staged.get(t)
-            if path is None:
-                path = self._path("mart", t)
-                tables[t].write.parquet(path)
-            written[t] = self.spark.read.schema(tables[t].schema).parquet(path)
-            entries.append((t, None, path))
-        self._publish("mart", entries)
-        return written
+        paths = {t: staged.get(t) or self._path("mart", t) for t in S.MART_TABLES}
+        write_together({paths[t]: tables[t] for t in S.MART_TABLES if t not in staged})
+        self._publish("mart", [(t, None, paths[t]) for t in S.MART_TABLES])
+        return {t: self.read_version(paths[t], tables[t]) for t in S.MART_TABLES}
 
     # --- run log ------------------------------------------------------------------------------
 
@@ -201,8 +225,11 @@ class Warehouse:
             raise
 
     def next_run_id(self) -> int:
-        m = self.runs().agg(F.max("run_id")).first()[0]
-        return (m or 0) + 1
+        """One above the highest logged run id; read from the log once, then counted (one writer)."""
+        if self._last_run_id is None:
+            self._last_run_id = self.runs().agg(F.max("run_id")).first()[0] or 0
+        self._last_run_id += 1
+        return self._last_run_id
 
 
 # --- stages ------------------------------------------------------------------------------------
@@ -232,34 +259,40 @@ def build_extract(wh: Warehouse, batch: str, now: dt.datetime) -> dict[str, Data
     if bad:
         raise NotNullViolation(f"orders {[r.order_id for r in bad]} of {batch} lack a required value")
     changed_at = F.lit(now).cast("timestamp")
-
-    def base(df: DataFrame, key: str) -> int:
-        return max(df.agg(F.max(key)).first()[0] or 0, 0)
+    # Current highest surrogate keys of both dimensions, in one job.
+    bases = dict(
+        cur["dim_customer"].select(F.lit("c").alias("dim"), F.max("customer_key").alias("top"))
+        .unionByName(cur["dim_product"].select(F.lit("p").alias("dim"), F.max("product_key").alias("top")))
+        .collect()
+    )
+    base_c, base_p = max(bases["c"] or 0, 0), max(bases["p"] or 0, 0)
 
     dim_c = scd1_upsert(
         cur["dim_customer"], kept_rows(raw.customers, "customer_id"), "customer_id", "customer_key",
-        S.DIM_CUSTOMER_ATTRS, changed_at, base(cur["dim_customer"], "customer_key"),
+        S.DIM_CUSTOMER_ATTRS, changed_at, base_c,
     ).select(*S.DIM_CUSTOMER_COLUMNS)
     dim_p = scd1_upsert(
         cur["dim_product"], kept_rows(raw.products, "product_id"), "product_id", "product_key",
-        S.DIM_PRODUCT_ATTRS, changed_at, base(cur["dim_product"], "product_key"),
+        S.DIM_PRODUCT_ATTRS, changed_at, base_p,
     ).select(*S.DIM_PRODUCT_COLUMNS)
     dim_d = insert_if_absent(cur["dim_date"], build_dim_date(raw.orders), ["date_key"])
+    # Dependency order: the three dimensions (independent, written together), then the order
+    # fact against the new customer dimension, then the lines against the new order fact and
+    # product dimension. Each step reads the previous step's files, so no plan is computed twice.
+    staged = {t: wh._path("mart", t) for t in S.MART_TABLES}
+    write_together({staged["dim_customer"]: dim_c, staged["dim_product"]: dim_p, staged["dim_date"]: dim_d})
+    dim_c, dim_p = wh.read_version(staged["dim_customer"], dim_c), wh.read_version(staged["dim_product"], dim_p)
     every_known = dim_c.withColumn("first_seq", F.lit(""))
     ov = order_versions(kept_orders, raw.order_items, raw.payments, every_known)
     fo = overwrite_upsert(cur["fact_orders"], ov.select(*S.FACT_ORDERS_COLUMNS), ["order_id"])
-    # Materialise the new order fact and product dimension once; the line build reads them back.
-    staged_fo_path, staged_dp_path = wh._path("mart", "fact_orders"), wh._path("mart", "dim_product")
-    fo.write.parquet(staged_fo_path)
-    dim_p.write.parquet(staged_dp_path)
-    fo = wh.spark.read.schema(fo.schema).parquet(staged_fo_path)
-    dim_p = wh.spark.read.schema(dim_p.schema).parquet(staged_dp_path)
+    fo.write.parquet(staged["fact_orders"])
+    fo = wh.read_version(staged["fact_orders"], fo)
     lv = apply_lines(kept_rows(raw.order_items, "order_item_id"), fo, dim_p)
     fi = overwrite_upsert(cur["fact_order_items"], lv.select(*S.FACT_ORDER_ITEMS_COLUMNS), ["order_item_id"])
-    return wh.publish_mart(
-        {"dim_date": dim_d, "dim_customer": dim_c, "dim_product": dim_p, "fact_orders": fo, "fact_order_items": fi},
-        staged={"fact_orders": staged_fo_path, "dim_product": staged_dp_path},
-    )
+    fi.write.parquet(staged["fact_order_items"])
+    tables = {"dim_date": dim_d, "dim_customer": dim_c, "dim_product": dim_p, "fact_orders": fo,
+              "fact_order_items": fi}
+    return wh.publish_mart(tables, staged=staged)
 
 
 def reconcile_extract(wh: Warehouse, batch: str, mart: dict[str, DataFrame]) -> list[dict]:
@@ -391,7 +424,7 @@ def run_summary(runs: DataFrame) -> DataFrame:
 def mart_from_warehouse(wh: Warehouse) -> Mart:
     """The published mart as a Mart of tables (per-extract versions are not kept by the job)."""
     m = wh.mart()
-    empty = replay_mart(empty_extracts(wh.spark))
+    empty = wh.empty_mart()
     return Mart(
         dim_date=m["dim_date"], dim_customer=m["dim_customer"], dim_product=m["dim_product"],
         fact_orders=m["fact_orders"], fact_order_items=m["fact_order_items"],
