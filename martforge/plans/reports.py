@@ -27,7 +27,7 @@ from martforge.functions.expressions import (
 )
 from martforge.operators.rank import count_strictly_before
 from martforge.plans.mart import Mart, replay_mart
-from martforge.session import tune
+from martforge.session import checkpoint_dir, tune
 from martforge.sources.tables import read_extracts
 
 
@@ -332,6 +332,10 @@ def rfm_scores_from(m: Mart, as_of: str = "2025-12-31") -> DataFrame:
         F.col("orders").alias("frequency"),
         F.col("total_cents").alias("monetary_cents"),
     )
+    # One row per customer, ranked three times: each ranking samples its input to pick range
+    # bounds, so the mart is computed once and written to the shared checkpoint folder first.
+    checkpoint_dir(base.sparkSession)
+    base = base.checkpoint()
     n = base.agg(F.count(F.lit(1)).alias("_n"))
     r = count_strictly_before(base, "recency_days", "_r", descending=True)
     r = count_strictly_before(r, "frequency", "_f")
