@@ -214,6 +214,76 @@ def customer_changes_between_extracts_from(customers: DataFrame) -> DataFrame:
     )
 
 
+# The kept row per payment_id as ``latest_payment_rows`` picks it: latest extract, then the
+# greatest row by the remaining columns in table order, NULL lowest.
+_LATEST_PAYMENT_ROWS_SQL = """
+SELECT * FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY payment_id
+        ORDER BY _batch_id DESC NULLS LAST, _loaded_at DESC NULLS LAST, order_id DESC NULLS LAST,
+                 method DESC NULLS LAST, installments DESC NULLS LAST, status DESC NULLS LAST,
+                 amount_cents DESC NULLS LAST, paid_at DESC NULLS LAST
+    ) AS rn
+    FROM shop_payments
+) WHERE rn = 1
+"""
+
+PAYMENT_METHOD_MIX_SQL = f"""
+WITH kept AS ({_LATEST_PAYMENT_ROWS_SQL})
+SELECT method,
+       count(*) AS attempts,
+       count(*) FILTER (WHERE status = 'paid') AS paid,
+       CAST(coalesce(sum(amount_cents) FILTER (WHERE status = 'paid'), 0) AS DECIMAL(38, 0)) AS paid_cents,
+       avg(CAST(installments AS DOUBLE)) AS avg_installments,
+       CAST(count(*) FILTER (WHERE status = 'paid') AS DOUBLE) / count(*) AS success_rate
+FROM kept GROUP BY method
+"""
+
+PAYMENT_ATTEMPT_OUTCOMES_SQL = f"""
+WITH kept AS ({_LATEST_PAYMENT_ROWS_SQL}),
+per_order AS (
+    SELECT order_id, count(DISTINCT payment_id) AS attempts, bool_or(status = 'paid') AS paid
+    FROM kept WHERE order_id IS NOT NULL GROUP BY order_id
+)
+SELECT CAST(attempts AS BIGINT) AS attempts,
+       count(*) AS orders,
+       count(*) FILTER (WHERE paid) AS paid_orders,
+       CAST(count(*) FILTER (WHERE paid) AS DOUBLE) / count(*) AS paid_share
+FROM per_order GROUP BY attempts
+"""
+
+# Per extract and order: the attempt with the latest paid_at (NULL last), then the highest
+# payment_id, then the greatest remaining columns; attempts counts the extract's rows.
+LATEST_PAYMENT_PER_ORDER_SQL = """
+SELECT _batch_id, order_id, payment_id, method, status, installments, paid_at, attempts FROM (
+    SELECT *,
+           row_number() OVER (
+               PARTITION BY _batch_id, order_id
+               ORDER BY paid_at DESC NULLS LAST, payment_id DESC NULLS LAST, method DESC NULLS LAST,
+                        status DESC NULLS LAST, installments DESC NULLS LAST
+           ) AS rn,
+           count(*) OVER (PARTITION BY _batch_id, order_id) AS attempts
+    FROM shop_payments WHERE order_id IS NOT NULL
+) WHERE rn = 1
+"""
+
+# Per extract and order: the latest landed row, then the greatest remaining columns in table order.
+DEDUP_RAW_ORDERS_SQL = """
+SELECT order_id, customer_id, ordered_at, status, channel, subtotal_cents, discount_cents,
+       shipping_cents, total_cents, delivered_at, _batch_id, _loaded_at
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY _batch_id, order_id
+        ORDER BY _loaded_at DESC NULLS LAST, customer_id DESC NULLS LAST, ordered_at DESC NULLS LAST,
+                 status DESC NULLS LAST, channel DESC NULLS LAST, subtotal_cents DESC NULLS LAST,
+                 discount_cents DESC NULLS LAST, shipping_cents DESC NULLS LAST,
+                 total_cents DESC NULLS LAST, delivered_at DESC NULLS LAST
+    ) AS rn
+    FROM shop_orders
+) WHERE rn = 1
+"""
+
+
 def latest_payment_rows(payments: DataFrame) -> DataFrame:
     """One row per payment_id from the latest extract holding it."""
     return keep_one_per_key(payments, ["payment_id"], prefer=[S.BATCH, S.LOADED])
