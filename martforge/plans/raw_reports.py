@@ -202,6 +202,71 @@ def product_price_history_from(products: DataFrame) -> DataFrame:
     )
 
 
+# Business month of ordered_at (three hours back) against the month ``snap_YYYY_MM`` covers.
+LATE_ARRIVING_ORDERS_SQL = """
+WITH o AS (SELECT * FROM shop_orders WHERE ordered_at IS NOT NULL),
+first AS (
+    SELECT order_id, min(_batch_id) AS _batch_id, min(ordered_at) AS ordered_at FROM o GROUP BY order_id
+),
+lagged AS (
+    SELECT _batch_id,
+           CAST(regexp_extract(_batch_id, '(\\d{4})_(\\d{2})$', 1) AS INTEGER) * 12
+             + CAST(regexp_extract(_batch_id, '(\\d{4})_(\\d{2})$', 2) AS INTEGER)
+             - (year(ordered_at - INTERVAL 3 HOUR) * 12 + month(ordered_at - INTERVAL 3 HOUR)) AS lag
+    FROM first
+),
+per_batch AS (
+    SELECT _batch_id, count(*) AS new_orders, count(*) FILTER (WHERE lag > 0) AS late_orders,
+           max(lag) FILTER (WHERE lag > 0) AS max_lag
+    FROM lagged GROUP BY _batch_id
+)
+SELECT b._batch_id,
+       CAST(coalesce(new_orders, 0) AS BIGINT) AS new_orders,
+       CAST(coalesce(late_orders, 0) AS BIGINT) AS late_orders,
+       CAST(coalesce(max_lag, 0) AS INTEGER) AS max_lag_months
+FROM (SELECT DISTINCT _batch_id FROM o) AS b LEFT JOIN per_batch USING (_batch_id)
+"""
+
+ORDER_STATUS_TRANSITIONS_SQL = """
+WITH kept AS (SELECT order_id, _batch_id, max(status) AS status FROM shop_orders GROUP BY order_id, _batch_id),
+paired AS (
+    SELECT status,
+           lag(status) OVER w AS old_status,
+           lag(_batch_id) OVER w AS previous_batch_id
+    FROM kept WINDOW w AS (PARTITION BY order_id ORDER BY _batch_id)
+)
+SELECT old_status AS from_status, status AS to_status, count(*) AS orders
+FROM paired
+WHERE previous_batch_id IS NOT NULL AND old_status IS DISTINCT FROM status
+GROUP BY old_status, status
+"""
+
+# The kept row per product and extract: latest landed, then the greatest remaining columns.
+PRODUCT_PRICE_HISTORY_SQL = """
+WITH kept AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY product_id, _batch_id
+            ORDER BY _loaded_at DESC NULLS LAST, sku DESC NULLS LAST, name DESC NULLS LAST,
+                     category DESC NULLS LAST, brand DESC NULLS LAST, price_cents DESC NULLS LAST,
+                     cost_cents DESC NULLS LAST, active DESC NULLS LAST
+        ) AS rn
+        FROM shop_products
+    ) WHERE rn = 1
+),
+paired AS (
+    SELECT product_id, _batch_id,
+           lag(_batch_id) OVER w AS previous_batch_id,
+           lag(price_cents) OVER w AS old_price_cents, price_cents AS new_price_cents,
+           lag(cost_cents) OVER w AS old_cost_cents, cost_cents AS new_cost_cents
+    FROM kept WINDOW w AS (PARTITION BY product_id ORDER BY _batch_id)
+)
+SELECT * FROM paired
+WHERE previous_batch_id IS NOT NULL
+  AND (old_price_cents IS DISTINCT FROM new_price_cents OR old_cost_cents IS DISTINCT FROM new_cost_cents)
+"""
+
+
 def customer_changes_between_extracts_from(customers: DataFrame) -> DataFrame:
     attrs = sorted(S.DIM_CUSTOMER_ATTRS)
     kept = keep_one_per_key(customers, ["customer_id", S.BATCH], prefer=[S.LOADED])
