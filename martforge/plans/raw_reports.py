@@ -279,6 +279,40 @@ def customer_changes_between_extracts_from(customers: DataFrame) -> DataFrame:
     )
 
 
+# The kept row per customer and extract (latest landed, then the greatest remaining columns),
+# compared with the previous extract's; changed names listed in ascending order.
+CUSTOMER_CHANGES_BETWEEN_EXTRACTS_SQL = """
+WITH kept AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY customer_id, _batch_id
+            ORDER BY _loaded_at DESC NULLS LAST, full_name DESC NULLS LAST, email DESC NULLS LAST,
+                     state DESC NULLS LAST, signup_at DESC NULLS LAST
+        ) AS rn
+        FROM shop_customers
+    ) WHERE rn = 1
+),
+paired AS (
+    SELECT customer_id, _batch_id, email, full_name, signup_at, state,
+           lag(_batch_id) OVER w AS previous_batch_id,
+           lag(email) OVER w AS old_email, lag(full_name) OVER w AS old_full_name,
+           lag(signup_at) OVER w AS old_signup_at, lag(state) OVER w AS old_state
+    FROM kept WINDOW w AS (PARTITION BY customer_id ORDER BY _batch_id)
+),
+named AS (
+    SELECT customer_id, _batch_id, previous_batch_id,
+           list_filter([
+               CASE WHEN old_email IS DISTINCT FROM email THEN 'email' END,
+               CASE WHEN old_full_name IS DISTINCT FROM full_name THEN 'full_name' END,
+               CASE WHEN old_signup_at IS DISTINCT FROM signup_at THEN 'signup_at' END,
+               CASE WHEN old_state IS DISTINCT FROM state THEN 'state' END
+           ], lambda x: x IS NOT NULL) AS changed_columns
+    FROM paired WHERE previous_batch_id IS NOT NULL
+)
+SELECT * FROM named WHERE len(changed_columns) > 0
+"""
+
+
 # The kept row per payment_id as ``latest_payment_rows`` picks it: latest extract, then the
 # greatest row by the remaining columns in table order, NULL lowest.
 _LATEST_PAYMENT_ROWS_SQL = """
