@@ -55,7 +55,8 @@ def drop_shared_lines(
     ``n_lines`` or ``n_dropped`` are replaced.
     """
     keys = kept(_line_keys(documents, id_col, text_col, min_chars))
-    shared = (
+    # Stored, so that the join below deals its rows anew and Spark can split the lines of a hot key.
+    shared = kept(
         keys.groupBy("h1", "h2")
         .agg(F.min("doc").alias("keeper"), F.max("doc").alias("last"))
         .where("keeper < last")
