@@ -181,6 +181,8 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = ()) -> Lexi
             weights = weights | {phrase: weights.get(phrase, 0.0) - inside}
     lexicon = Lexicon(weights)
     seen = training.select("toxic", raw_score(lexicon, F.col("text")).alias("score")).toPandas()
+    training.unpersist()
+    counts.unpersist()
     lexicon.slope, lexicon.offset = _fit_curve(seen["score"].to_numpy(), seen["toxic"].to_numpy(float))
     return lexicon
 
