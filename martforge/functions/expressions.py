@@ -87,8 +87,14 @@ def exact_sum(col: Column | str) -> Column:
 
 def round_ratio(num: Column, den: Column, places: int = 0) -> Column:
     """num / den rounded half away from zero; NULL when den is 0 or NULL."""
-    q = num.cast("decimal(38,0)") / den.cast("decimal(38,0)")
-    return F.when(den != 0, F.round(q, places)).cast(f"decimal(38,{places})")
+    whole = "decimal(38,0)"
+    num = (num.cast(whole) * F.lit(10**places)).cast(whole)
+    den = F.when(den != 0, den.cast(whole))
+    # Quotient and remainder are exact; a rounded quotient would be rounded a second time.
+    rest = num % den
+    away = F.when(F.abs(rest) * 2 < F.abs(den), 0).when((num < 0) == (den < 0), 1).otherwise(-1)
+    units = (((num - rest) / den).cast(whole) + away).cast(whole)
+    return (units / F.lit(10**places).cast("decimal(10,0)")).cast(f"decimal(38,{places})")
 
 
 def cents_to_units(cents: Column) -> Column:

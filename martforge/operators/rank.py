@@ -1,8 +1,9 @@
-"""Global position of each row among all rows, without a single-partition window.
+"""Cut values that divide rows into equal parts by position, without a global sort of the rows.
 
-``rank() over (order by x)`` with no partition moves every row into one task. Here the rows are
-range-partitioned on the value (equal values always share a partition), each partition's row
-count gives its offset through a small running sum, and ranks are taken within partitions.
+A row's position is the number of rows with a strictly smaller value, so rows with equal values share
+a part. Rows are first counted per distinct value, which combines a common value before the shuffle.
+The distinct values are range-partitioned and stored, so that every later step sees the same ranges;
+each range's row count gives its offset through a small running sum.
 """
 
 from __future__ import annotations
@@ -10,24 +11,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martforge.session import checkpoint_dir
 
-def count_strictly_before(df: DataFrame, value_col: str, out_col: str, descending: bool = False) -> DataFrame:
-    """Add ``out_col`` = number of rows whose value is strictly smaller (strictly larger when
-    ``descending``). Rows with a NULL value get NULL."""
+
+def cut_values(df: DataFrame, columns: list[str], parts: int) -> dict[str, list[int]]:
+    """Per whole-number column the smallest values with at least 1/parts, 2/parts, ... of all rows below.
+
+    A cut that no value reaches is left out, so a row's part, from 0, is the number of cuts that its
+    value has reached. NULLs are not ranked and not counted.
+    """
     spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    order = F.col(value_col).desc() if descending else F.col(value_col).asc()
-    valued = df.where(F.col(value_col).isNotNull())
-    ranged = valued.repartitionByRange(parts, order).withColumn("_pid", F.spark_partition_id())
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per range partition: a global running sum over it is cheap.
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("_pid").orderBy(order)
-    ranked = (
-        ranged.join(F.broadcast(offsets), "_pid")
-        .withColumn(out_col, (F.col("_off") + F.rank().over(within) - 1).cast("long"))
-        .drop("_pid", "_off")
+    checkpoint_dir(spark)
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).cast("decimal(38,0)").alias("v")) for c in columns]))
+    counts = df.select(values.alias("x")).select("x.*").where("v is not null").groupBy("col", "v").agg(F.count("*").alias("n"))
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    stored = counts.repartitionByRange(ranges, "col", "v").withColumn("range", F.spark_partition_id()).checkpoint()
+
+    every = Window.partitionBy("col")
+    earlier = every.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stored.groupBy("col", "range").agg(F.sum("n").alias("m")).select(  # a row per range
+        "col", "range", F.coalesce(F.sum("m").over(earlier), F.lit(0)).alias("offset"), F.sum("m").over(every).alias("total")
+    )
+    smaller = Window.partitionBy("col", "range").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    placed = stored.withColumn("inside", F.coalesce(F.sum("n").over(smaller), F.lit(0))).join(
+        F.broadcast(offsets), ["col", "range"]
+    )
+    below = (F.col("offset") + F.col("inside")) * parts
+    cuts = placed.groupBy("col").agg(
+        *[F.min(F.when(below >= F.col("total") * k, F.col("v"))).alias(f"c{k}") for k in range(1, parts)]
     )
-    nulls = df.where(F.col(value_col).isNull()).withColumn(out_col, F.lit(None).cast("long"))
-    return ranked.unionByName(nulls)
+    found = {r["col"]: [int(v) for v in r[1:] if v is not None] for r in cuts.collect()}  # a row per column
+    return {c: found.get(c, []) for c in columns}

@@ -22,7 +22,7 @@ import datetime as dt
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -208,6 +208,14 @@ class Warehouse:
         self._publish("mart", [(t, None, paths[t]) for t in S.MART_TABLES])
         return {t: self.read_version(paths[t], tables[t]) for t in S.MART_TABLES}
 
+    def register_views(self) -> None:
+        """Make every stored table readable by name in SQL: raw_<table>, the mart's tables and run_log."""
+        for t in S.SOURCE_TABLES:
+            self.raw(t).createOrReplaceTempView(f"raw_{t}")
+        for name, table in self.mart().items():
+            table.createOrReplaceTempView(name)
+        self.runs().createOrReplaceTempView("run_log")
+
     # --- run log ------------------------------------------------------------------------------
 
     def log(self, row: dict) -> None:
@@ -232,6 +240,10 @@ class Warehouse:
         return self._last_run_id
 
 
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
 # --- stages ------------------------------------------------------------------------------------
 
 
@@ -252,12 +264,9 @@ def build_extract(wh: Warehouse, batch: str, now: dt.datetime) -> dict[str, Data
     raw = wh.raw_extracts([batch])
     cur = wh.mart()
     kept_orders = kept_rows(raw.orders, "order_id")
-    missing = F.lit(False)
-    for c in S.ORDER_REQUIRED:
-        missing = missing | F.col(c).isNull()
-    bad = kept_orders.where(missing).select("order_id").limit(5).collect()
-    if bad:
-        raise NotNullViolation(f"orders {[r.order_id for r in bad]} of {batch} lack a required value")
+    nulls = kept_orders.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in S.ORDER_REQUIRED]).first()
+    if missing := {c: n for c, n in nulls.asDict().items() if n}:
+        raise NotNullViolation(f"orders of {batch} without a required value: {missing}")
     changed_at = F.lit(now).cast("timestamp")
     # Current highest surrogate keys of both dimensions, in one job.
     bases = dict(
@@ -312,78 +321,56 @@ def reconcile_extract(wh: Warehouse, batch: str, mart: dict[str, DataFrame]) ->
     )
 
 
-@dataclass
-class RunResult:
-    run_id: int
-    batch_id: str
-    stage_seconds: dict = field(default_factory=dict)
-    row_counts: dict = field(default_factory=dict)
-    checks: list = field(default_factory=list)
-
-    @property
-    def ok(self) -> bool:
-        return bool(self.checks) and all(c["ok"] for c in self.checks)
+@contextmanager
+def _timed(row: dict, column: str):
+    began = time.perf_counter()
+    yield
+    row[column] = time.perf_counter() - began
 
 
 def run_extract(
-    wh: Warehouse,
-    source: Extracts,
-    files: DataFrame,
-    batch: str,
-    clock=None,
-    stop_after_landing: bool = False,
-) -> RunResult:
-    """One run: log start, validate every file, land, build, reconcile, log finish.
-
-    A schema mismatch lands nothing. A failed build leaves the mart as it was. Failed checks
-    leave the mart changed. Any failure is logged with ``Type: message`` (or ``reconciliation
-    failed``) and then raised. ``stop_after_landing`` stops the run between landing and the
-    build without logging a finish, as a killed run would.
+    wh: Warehouse, source: Extracts, files: DataFrame, batch: str, clock=utc_now, stop_after_landing: bool = False
+) -> dict:
+    """Validate, land, build and reconcile one extract; returns its finish row in the run log.
+
+    The run is its log row: appended when it starts, filled in stage by stage, and appended again
+    when it ends. A schema mismatch lands nothing, a failed build leaves the mart as it was, failed
+    checks leave it changed; each is logged and then raised. ``stop_after_landing`` ends the run
+    between landing and the build without a finish row, as a killed run would.
     """
-    clock = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    started = clock()
-    result = RunResult(run_id=wh.next_run_id(), batch_id=batch)
-    start_row = {"run_id": result.run_id, "batch_id": batch, "load_method": "bulk",
-                 "status": "running", "started_at": started}
-    wh.log(start_row)
+    row = {"run_id": wh.next_run_id(), "batch_id": batch, "load_method": "bulk", "status": "running",
+           "started_at": clock()}
+    wh.log(row)
+    own = F.col(S.BATCH) == batch
     try:
-        t0 = time.perf_counter()
-        validate_extract(files, batch)
-        tables = {t: source.table(t).where(F.col(S.BATCH) == batch).drop(S.BATCH, S.LOADED)
-                  for t in S.SOURCE_TABLES}
-        result.row_counts = wh.land(batch, tables, started)
-        result.stage_seconds["load"] = time.perf_counter() - t0
+        with _timed(row, "load_seconds"):
+            validate_extract(files, batch)
+            landed = wh.land(
+                batch, {t: source.table(t).where(own).drop(S.BATCH, S.LOADED) for t in S.SOURCE_TABLES}, row["started_at"]
+            )
+            row["row_counts"] = [{"table_name": t, "rows": n} for t, n in landed.items()]
         if stop_after_landing:
             raise RunStopped(batch)
-        t0 = time.perf_counter()
-        mart = build_extract(wh, batch, clock())
-        result.stage_seconds["transform"] = time.perf_counter() - t0
-        t0 = time.perf_counter()
-        result.checks = reconcile_extract(wh, batch, mart)
-        result.stage_seconds["reconcile"] = time.perf_counter() - t0
+        with _timed(row, "transform_seconds"):
+            mart = build_extract(wh, batch, clock())
+        with _timed(row, "reconcile_seconds"):
+            row["checks"] = reconcile_extract(wh, batch, mart)
+        if wrong := [c["check"] for c in row["checks"] if not c["ok"]]:
+            raise ReconciliationError(f"{batch}: failed checks {wrong}")
+        row["status"] = "success"
     except RunStopped:
         raise
+    except ReconciliationError:
+        row |= {"status": "failed", "error": "reconciliation failed"}
+        raise
     except Exception as e:
-        _finish(wh, start_row, result, "failed", f"{type(e).__name__}: {e}", clock)
+        row |= {"status": "failed", "error": f"{type(e).__name__}: {e}"}
         raise
-    if not result.ok:
-        _finish(wh, start_row, result, "failed", "reconciliation failed", clock)
-        failed = [c["check"] for c in result.checks if not c["ok"]]
-        raise ReconciliationError(f"{batch}: failed checks {failed}")
-    _finish(wh, start_row, result, "success", None, clock)
-    return result
-
-
-def _finish(wh: Warehouse, start_row: dict, result: RunResult, status: str, error, clock) -> None:
-    s = result.stage_seconds
-    wh.log({
-        **start_row, "status": status, "finished_at": clock(),
-        "load_seconds": s.get("load"), "transform_seconds": s.get("transform"),
-        "reconcile_seconds": s.get("reconcile"),
-        "row_counts": [{"table_name": t, "rows": n} for t, n in result.row_counts.items()] or None,
-        "checks": result.checks or None,
-        "error": error,
-    })
+    finally:
+        if row["status"] != "running":
+            row["finished_at"] = clock()
+            wh.log(row)
+    return row
 
 
 def extract_ids(source: Extracts, files: DataFrame) -> list[str]:

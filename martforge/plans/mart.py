@@ -12,8 +12,8 @@ only need the end state compute it here in one pass instead, with no loop over e
   extract (``operators.asof.asof_lookup``); lines whose order did not exist yet are skipped;
   the fact is the latest applied version.
 
-An extract whose kept orders lack a required value fails as a whole and changes nothing, as a
-failed transaction would. Per-extract versions are kept so reconciliation can compare each
+An extract whose kept orders lack a required value writes no facts; its customers, products and
+days still enter the dimensions. Per-extract versions are kept so reconciliation can compare each
 extract's raw rows with the facts it wrote.
 """
 
@@ -55,8 +55,8 @@ class Mart:
     # Raw rows reduced to one per key and extract, all extracts (the reconciliation source side).
     kept_orders: DataFrame
     kept_lines: DataFrame
-    # Extract ids whose build failed.
-    failed: DataFrame
+    # Extract ids whose facts were refused, ascending.
+    failed: list[str]
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -207,19 +207,19 @@ def replay_mart(ex: Extracts) -> Mart:
     """The mart after applying every extract of ``ex`` in ascending extract-id order."""
     kept_orders_all = kept_rows(ex.orders, "order_id")
     kept_lines_all = kept_rows(ex.order_items, "order_item_id")
-    failed = failed_extracts(kept_orders_all)
-    ok = ex.without_batches(failed)
-    drop = F.broadcast(failed)
+    # At most one id per extract, found once: as part of every fact's plan it would be found again.
+    failed = sorted(r[0] for r in failed_extracts(kept_orders_all).collect())
+    accepted = ~F.col(S.BATCH).isin(failed) if failed else F.lit(True)
 
-    kept_customers = kept_rows(ok.customers, "customer_id")
-    kept_products = kept_rows(ok.products, "product_id")
+    kept_customers = kept_rows(ex.customers, "customer_id")
+    kept_products = kept_rows(ex.products, "product_id")
     dim_customer = replay_dimension(kept_customers, "customers")
     dim_product = replay_dimension(kept_products, "products")
-    dim_date = build_dim_date(ok.orders)
+    dim_date = build_dim_date(ex.orders)
 
-    kept_orders = kept_orders_all.join(drop, S.BATCH, "left_anti")
-    ov = order_versions(kept_orders, ok.order_items, ok.payments, dim_customer)
-    kept_lines = kept_lines_all.join(drop, S.BATCH, "left_anti")
+    kept_orders = kept_orders_all.where(accepted)
+    ov = order_versions(kept_orders, ex.order_items.where(accepted), ex.payments.where(accepted), dim_customer)
+    kept_lines = kept_lines_all.where(accepted)
     lv = line_versions(kept_lines, ov, kept_products, dim_product)
 
     fact_orders = keep_one_per_key(ov, ["order_id"], prefer=[S.BATCH]).select(*S.FACT_ORDERS_COLUMNS)

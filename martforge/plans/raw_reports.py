@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge import schemas as S
-from martforge.functions.expressions import business_date, exact_sum
+from martforge.functions.expressions import business_date, elapsed_seconds, exact_sum
 from martforge.operators.dedup import keep_one_per_key
 from martforge.plans.mart import items_per_order as _items_per_order
 from martforge.plans.mart import kept_rows, latest_payments
 from martforge.session import tune
-from martforge.sources.tables import read_extracts, read_source
+from martforge.sources.tables import Extracts, read_extracts, read_source
 
 
 # Reference SQL (DuckDB, tables registered as views under their own names) for the reports whose
@@ -418,29 +418,19 @@ def payment_attempt_outcomes_from(payments: DataFrame) -> DataFrame:
     )
 
 
-def monthly_distinct_customers_approx_from(orders: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct buying customers per business month from a HyperLogLog++ sketch.
+def monthly_distinct_customers_approx_from(orders: DataFrame, log2_entries: int = 14) -> DataFrame:
+    """Distinct buying customers per business month from one theta sketch per month.
 
-    Months whose estimate is below ``exact_below`` are counted exactly instead (a semi-join on
-    those few months), so small counts carry no sketch error.
+    A sketch is exact up to 2 ** ``log2_entries`` customers and within about one percent above.
     """
     bd = business_date("ordered_at")
-    rows = orders.where(F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull()).select(
-        F.year(bd).alias("year"), F.month(bd).alias("month"), "customer_id"
-    )
-    approx = rows.groupBy("year", "month").agg(
+    rows = orders.where(F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull())
+    months = rows.groupBy(F.year(bd).alias("year"), F.month(bd).alias("month")).agg(
         F.count(F.lit(1)).alias("order_rows"),
-        F.approx_count_distinct("customer_id", rsd).alias("_approx"),
-    )
-    small = approx.where(F.col("_approx") < exact_below).select("year", "month")
-    exact = (
-        rows.join(F.broadcast(small), ["year", "month"], "left_semi")
-        .groupBy("year", "month")
-        .agg(F.count_distinct("customer_id").alias("_exact"))
+        F.theta_sketch_agg("customer_id", log2_entries).alias("_sketch"),
     )
-    return approx.join(exact, ["year", "month"], "left").select(
-        F.col("year").cast("int"), F.col("month").cast("int"), "order_rows",
-        F.coalesce(F.col("_exact"), F.col("_approx")).cast("long").alias("approx_customers"),
+    return months.select(
+        "year", "month", "order_rows", F.theta_sketch_estimate("_sketch").cast("long").alias("approx_customers")
     )
 
 
@@ -468,6 +458,39 @@ def product_heavy_hitters_approx_from(items: DataFrame, support: float = 0.01) -
     )
 
 
+def extract_freshness_from(ex: Extracts, max_lag_seconds: int = 86_400) -> DataFrame:
+    """Per extract, the lag between its newest source row and its landing; stale above ``max_lag_seconds``.
+
+    Sign-ups, purchases and payments date a row. An extract without any such time is stale.
+    """
+    dated = {"customers": "signup_at", "orders": "ordered_at", "payments": "paid_at"}
+    rows = None
+    for t in S.SOURCE_TABLES:
+        at = F.col(dated[t]) if t in dated else F.lit(None).cast("timestamp")
+        part = ex.table(t).groupBy(S.BATCH).agg(F.max(S.LOADED).alias("landed_at"), F.max(at).alias("newest_at"))
+        rows = part if rows is None else rows.unionByName(part)
+    per = rows.groupBy(S.BATCH).agg(F.max("landed_at").alias("landed_at"), F.max("newest_at").alias("newest_at"))
+    lag = elapsed_seconds("newest_at", "landed_at")
+    return per.select(
+        S.BATCH, "landed_at", "newest_at", lag.alias("lag_seconds"),
+        F.coalesce(lag > max_lag_seconds, F.lit(True)).alias("stale"),
+    )
+
+
+EXTRACT_FRESHNESS_SQL = """
+WITH rows AS (
+  SELECT _batch_id, _loaded_at, signup_at AS moment FROM shop_customers
+  UNION ALL SELECT _batch_id, _loaded_at, ordered_at FROM shop_orders
+  UNION ALL SELECT _batch_id, _loaded_at, paid_at FROM shop_payments
+  UNION ALL SELECT _batch_id, _loaded_at, NULL FROM shop_products
+  UNION ALL SELECT _batch_id, _loaded_at, NULL FROM shop_order_items),
+per AS (SELECT _batch_id, max(_loaded_at) AS landed_at, max(moment) AS newest_at FROM rows GROUP BY _batch_id)
+SELECT *, round((epoch_us(landed_at) - epoch_us(newest_at))::DECIMAL(20, 0) / 1000000, 2)::DECIMAL(20, 2) AS lag_seconds,
+       coalesce(lag_seconds > 86400, true) AS stale
+FROM per
+"""
+
+
 # --- (spark, folder) entry points -------------------------------------------------------------
 
 
@@ -536,3 +559,7 @@ def monthly_distinct_customers_approx(spark: SparkSession, folder: str) -> DataF
 
 def product_heavy_hitters_approx(spark: SparkSession, folder: str) -> DataFrame:
     return product_heavy_hitters_approx_from(_source(spark, folder, "order_items"))
+
+
+def extract_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    return extract_freshness_from(read_extracts(tune(spark), folder))

@@ -25,7 +25,7 @@ from martforge.functions.expressions import (
     ratio,
     round_ratio,
 )
-from martforge.operators.rank import count_strictly_before
+from martforge.operators.rank import cut_values
 from martforge.plans.mart import Mart, replay_mart
 from martforge.session import checkpoint_dir, tune
 from martforge.sources.tables import read_extracts
@@ -332,21 +332,17 @@ def rfm_scores_from(m: Mart, as_of: str = "2025-12-31") -> DataFrame:
         F.col("orders").alias("frequency"),
         F.col("total_cents").alias("monetary_cents"),
     )
-    # One row per customer, ranked three times: each ranking samples its input to pick range
-    # bounds, so the mart is computed once and written to the shared checkpoint folder first.
+    # Read twice, for the cuts and for the scores: the mart is computed once and stored.
     checkpoint_dir(base.sparkSession)
-    base = base.checkpoint()
-    n = base.agg(F.count(F.lit(1)).alias("_n"))
-    r = count_strictly_before(base, "recency_days", "_r", descending=True)
-    r = count_strictly_before(r, "frequency", "_f")
-    r = count_strictly_before(r, "monetary_cents", "_m")
+    ranked = base.withColumn("_recent", -F.col("recency_days")).checkpoint()
+    cuts = cut_values(ranked, ["_recent", "frequency", "monetary_cents"], 5)
 
     def score(c: str) -> F.Column:
-        return (F.floor(F.col(c) * 5 / F.col("_n")) + 1).cast("int")
+        return sum((F.when(F.col(c) >= cut, 1).otherwise(0) for cut in cuts[c]), F.lit(1)).cast("int")
 
-    return r.crossJoin(F.broadcast(n)).select(
+    return ranked.select(
         "customer_id", "recency_days", "frequency", "monetary_cents",
-        score("_r").alias("r_score"), score("_f").alias("f_score"), score("_m").alias("m_score"),
+        score("_recent").alias("r_score"), score("frequency").alias("f_score"), score("monetary_cents").alias("m_score"),
     )
 
 

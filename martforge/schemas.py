@@ -108,7 +108,6 @@ MART_TABLES = ["dim_date", "dim_customer", "dim_product", "fact_orders", "fact_o
 ORDER_REQUIRED = [
     "ordered_at", "status", "subtotal_cents", "discount_cents", "shipping_cents", "total_cents",
 ]
-LINE_REQUIRED = ["quantity", "unit_price_cents", "line_total_cents"]
 
 UNKNOWN_KEY = -1
 

@@ -47,11 +47,6 @@ class Extracts:
     def map(self, fn) -> "Extracts":
         return Extracts(**{f.name: fn(f.name, getattr(self, f.name)) for f in fields(self)})
 
-    def only_batches(self, batches: DataFrame) -> "Extracts":
-        """Keep the rows of the extracts listed in a one-column frame of batch ids (few rows)."""
-        keep = F.broadcast(batches.select(F.col(S.BATCH)).distinct())
-        return self.map(lambda _, df: df.join(keep, S.BATCH, "left_semi"))
-
     def without_batches(self, batches: DataFrame) -> "Extracts":
         drop = F.broadcast(batches.select(F.col(S.BATCH)).distinct())
         return self.map(lambda _, df: df.join(drop, S.BATCH, "left_anti"))

@@ -100,9 +100,6 @@ class OrderFactSink:
         for c in S.ORDER_REQUIRED:
             missing = missing | F.col(c).isNull()
         probe = kept_orders.agg(F.count_if(missing).alias("bad"), F.max(S.LOADED).alias("loaded")).first()
-        if probe.bad:
-            log.commit(epoch, [("applied", None, batch, None)])
-            return
         cur_c, cur_o = self.table("dim_customer"), self.table("fact_orders")
         base = max(cur_c.agg(F.max("customer_key")).first()[0] or 0, 0)
         dim_c = scd1_upsert(
@@ -111,6 +108,9 @@ class OrderFactSink:
         ).select(*S.DIM_CUSTOMER_COLUMNS)
         c_path = log.new_path("mart", "dim_customer")
         dim_c.write.parquet(c_path)
+        if probe.bad:  # the extract's customers are known from here on, its orders are refused
+            log.commit(epoch, [("mart", "dim_customer", batch, c_path), ("applied", None, batch, None)])
+            return
         dim_c = self.spark.read.schema(dim_c.schema).parquet(c_path)
         ov = order_versions(kept_orders, raw["order_items"], raw["payments"], dim_c.withColumn("first_seq", F.lit("")))
         fo = overwrite_upsert(cur_o, ov.select(*S.FACT_ORDERS_COLUMNS), ["order_id"])

@@ -1,7 +1,7 @@
 """A plain-Python model of the mart build, applying extracts one at a time.
 
-It follows the build rules literally (per extract: keep one row per key, fail the extract if a
-kept order lacks a required value, upsert dimensions, extend the calendar, upsert order facts,
+It follows the build rules literally (per extract: keep one row per key, upsert
+dimensions, extend the calendar, refuse the facts if a kept order lacks a required value, upsert order facts,
 then line facts against the order facts as they stand). It is deliberately naive and only meant
 for the small test folders; the Spark build must agree with it on every natural key.
 """
@@ -79,9 +79,6 @@ def brute_mart(folder: str) -> dict:
     failed = []
     for b in batches:
         orders = keep_one(by_batch["orders"][b], "order_id", "orders")
-        if any(any(o[c] is None for c in S.ORDER_REQUIRED) for o in orders.values()):
-            failed.append(b)
-            continue
         for cid, r in sorted(keep_one(by_batch["customers"][b], "customer_id", "customers").items()):
             attrs = {a: r[a] for a in S.DIM_CUSTOMER_ATTRS}
             if cid in dim_c:
@@ -102,6 +99,9 @@ def brute_mart(folder: str) -> dict:
             while d <= hi:
                 days.add(d)
                 d += dt.timedelta(days=1)
+        if any(any(o[c] is None for c in S.ORDER_REQUIRED) for o in orders.values()):
+            failed.append(b)
+            continue
         item_ids = defaultdict(set)
         for r in by_batch["order_items"][b]:
             if r["order_id"] is not None:

@@ -41,3 +41,21 @@ def spark():
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="martforge-run-")
+
+
+@pytest.fixture(scope="session")
+def odd_complete(data_dir, tmp_path_factory) -> str:
+    """The odd tables without orders lacking a required value, so that no extract fails and NULLs,
+    repeats and unknown references elsewhere flow through the whole build."""
+    import pyarrow.parquet as pq
+
+    from martforge import schemas as S
+
+    out = tmp_path_factory.mktemp("odd_complete")
+    for source in (data_dir / "odd").glob("*.parquet"):
+        table = pq.read_table(source)
+        if source.stem == "shop_orders":
+            for column in S.ORDER_REQUIRED:
+                table = table.filter(table[column].is_valid())
+        pq.write_table(table, out / source.name)
+    return str(out)

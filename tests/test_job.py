@@ -3,20 +3,22 @@ logs every run, and is safe to rerun and to resume after a stop."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from martforge import schemas as S
 from martforge.plans import scenarios
-from martforge.plans.job import Warehouse, extract_ids, new_warehouse_root, run_all, run_summary
+from martforge.plans.job import Warehouse, extract_ids, new_warehouse_root, run_all, run_summary, utc_now
 from martforge.plans.mart import replay_mart
 from martforge.sources.contracts import rejected_extracts
 from martforge.sources.tables import read_extract_files, read_extracts
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def ran(request, spark, data_dir):
-    folder = str(data_dir / request.param)
+@pytest.fixture(scope="module", params=["sf0.001", "odd_complete_orders"])
+def ran(request, spark, data_dir, odd_complete):
+    folder = odd_complete if request.param == "odd_complete_orders" else str(data_dir / request.param)
     source, files = read_extracts(spark, folder), read_extract_files(spark, folder)
     wh = Warehouse(spark, new_warehouse_root(spark, "job-test"))
     run_all(wh, source, files)
@@ -25,7 +27,11 @@ def ran(request, spark, data_dir):
 
 def test_mart_equals_replay_of_accepted_extracts(ran):
     _, source, files, wh = ran
-    want = replay_mart(source.without_batches(rejected_extracts(files)))
+    accepted = source.without_batches(rejected_extracts(files))
+    # A build that fails changes nothing, whereas the replay keeps the extract's dimension rows.
+    assert replay_mart(accepted).failed == []
+    want = replay_mart(accepted)
+    assert want.fact_orders.count() > 0
     got = wh.mart()
     for t in S.MART_TABLES:
         row = scenarios.compare_tables(want.table(t), got[t]).first()
@@ -58,6 +64,33 @@ def test_outcomes_follow_validation_and_checks(ran):
             assert r.error_type == "NotNullViolation" or r.failed_checks
 
 
+def test_stored_mart_answers_sql(spark, ran):
+    *_, wh = ran
+    wh.register_views()
+    assert spark.table("raw_orders").count() > 0 and spark.table("run_log").count() > 0
+    by_level = {}
+    for r in spark.sql(scenarios.SALES_BY_QUARTER_SQL).collect():
+        by_level.setdefault(r.level, []).append(r)
+    totals = {level: sum(r.revenue_cents for r in rows) for level, rows in by_level.items()}
+    assert len(totals) == 4 and len(set(totals.values())) == 1
+    want = {}
+    for r in wh.mart()["fact_order_items"].join(wh.mart()["dim_product"], "product_key").collect():
+        key = (r.date_key // 10000, (r.date_key // 100 % 100 + 2) // 3, r.category)
+        orders, revenue, margin = want.setdefault(key, (set(), 0, 0))
+        orders.add(r.order_id)
+        want[key] = (orders, revenue + (r.line_total_cents or 0), margin + (r.gross_margin_cents or 0))
+    got = {(r.year, r.quarter, r.category): (r.orders, r.revenue_cents or 0, r.margin_cents or 0) for r in by_level["category"]}
+    assert got == {k: (len(o), rev, mar) for k, (o, rev, mar) in want.items()}
+
+
+def test_times_do_not_depend_on_the_local_zone(spark):
+    assert utc_now().tzinfo is not None
+    before = dt.datetime.now(dt.timezone.utc)
+    stored = spark.createDataFrame([(utc_now(),)], "at timestamp").withColumn("lit", F.lit(utc_now()))
+    for seconds in stored.select(F.unix_micros("at") / 1e6, F.unix_micros("lit") / 1e6).first():
+        assert 0 <= seconds - before.timestamp() < 60
+
+
 def test_rerun_leaves_raw_and_mart_unchanged(spark, data_dir):
     out = scenarios.rerun_same_batch(spark, str(data_dir / "sf0.001")).collect()
     assert len(out) == len(S.SOURCE_TABLES) + len(S.MART_TABLES)
@@ -65,7 +98,8 @@ def test_rerun_leaves_raw_and_mart_unchanged(spark, data_dir):
         assert r.identical and r.rows_before == r.rows_after, r
 
 
-def test_resume_after_stop_matches_uninterrupted_run(spark, data_dir):
-    out = scenarios.resume_after_stop(spark, str(data_dir / "odd")).collect()
+def test_resume_after_stop_matches_uninterrupted_run(spark, odd_complete):
+    out = scenarios.resume_after_stop(spark, odd_complete).collect()
+    assert all(r.rows > 1 for r in out)
     assert sorted(r.table_name for r in out) == sorted(S.MART_TABLES)
     assert all(r.identical_to_clean for r in out), out

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,33 +11,15 @@ from martforge.sources.tables import read_extracts
 from tests.brute_mart import brute_mart
 
 
-def _odd_complete_orders(data_dir, out: Path) -> str:
-    """The odd tables with order rows lacking a required value removed, so no extract fails and
-    NULLs, repeats and unknown references elsewhere flow through the whole build."""
-    for t in S.SOURCE_TABLES:
-        table = pq.read_table(data_dir / "odd" / f"shop_{t}.parquet")
-        if t == "orders":
-            mask = None
-            for c in S.ORDER_REQUIRED:
-                ok = pc.is_valid(table[c])
-                mask = ok if mask is None else pc.and_(mask, ok)
-            table = table.filter(mask)
-        pq.write_table(table, out / f"shop_{t}.parquet")
-    return str(out)
-
-
 @pytest.fixture(scope="module", params=["sf0.001", "odd", "odd_complete_orders"])
-def both(request, spark, data_dir, tmp_path_factory):
-    if request.param == "odd_complete_orders":
-        folder = _odd_complete_orders(data_dir, tmp_path_factory.mktemp("odd_complete"))
-    else:
-        folder = str(data_dir / request.param)
+def both(request, spark, data_dir, odd_complete):
+    folder = odd_complete if request.param == "odd_complete_orders" else str(data_dir / request.param)
     return replay_mart(read_extracts(spark, folder)), brute_mart(folder)
 
 
 def test_failed_extracts(both):
     mart, brute = both
-    assert sorted(r[0] for r in mart.failed.collect()) == sorted(brute["failed"])
+    assert mart.failed == sorted(brute["failed"])
 
 
 def test_dim_customer(both):
