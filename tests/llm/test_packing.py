@@ -133,7 +133,7 @@ def test_chats_read_back_and_train_each_reply_once(spark):
         (1, 0, "system", "be kind"), (1, 1, "user", control), (1, 2, "assistant", control), (1, 3, "user", "bye"),
         (2, 0, "assistant", "first"), (2, 1, "assistant", "second"), (3, 0, "user", None), (4, None, None, "é"),
         (5, 0, "user", "same"), (5, 0, "user", "same"), (5, 1, "assistant", ""), (6, 1, "assistant", "b"), (6, 0, "user", "a"),
-    ]
+    ]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     talks = defaultdict(list)
     for conv, turn, role, text in rows:
