@@ -38,8 +38,3 @@ def keep_one_per_key(
     if count_as:
         cols.append(F.col(count_as))
     return out.select(*cols)
-
-
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """The row of each key with the greatest ``order_col`` (ties broken by the other columns)."""
-    return keep_one_per_key(df, keys, prefer=[order_col])

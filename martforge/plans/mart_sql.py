@@ -160,7 +160,7 @@ MART_KEY_UNIQUENESS_SQL = " UNION ALL ".join(
         "dim_product": ["product_key", "product_id"], "fact_orders": ["order_id"], "fact_order_items": ["order_item_id"],
     }.items()
     for column in columns
-)
+)
 
 ORPHAN_FACTS_SQL = " UNION ALL ".join(
     f"""
@@ -172,7 +172,7 @@ FROM {fact}"""
         ("fact_order_items", "date_key", "dim_date"), ("fact_order_items", "customer_key", "dim_customer"),
         ("fact_order_items", "product_key", "dim_product"), ("fact_order_items", "order_id", "fact_orders"),
     ]
-)
+)
 
 MARGIN_CONSISTENCY_SQL = """
 SELECT count(*) AS lines,

@@ -71,7 +71,7 @@ def test_stored_mart_answers_sql(spark, ran):
     by_level = {}
     for r in spark.sql(scenarios.SALES_BY_QUARTER_SQL).collect():
         by_level.setdefault(r.level, []).append(r)
-    totals = {level: sum(r.revenue_cents for r in rows) for level, rows in by_level.items()}
+    totals = {level: sum(r.revenue_cents or 0 for r in rows) for level, rows in by_level.items()}
     assert len(totals) == 4 and len(set(totals.values())) == 1
     want = {}
     for r in wh.mart()["fact_order_items"].join(wh.mart()["dim_product"], "product_key").collect():
