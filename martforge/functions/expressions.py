@@ -112,11 +112,6 @@ def ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
-def differs(old_cols: list[Column], new_cols: list[Column]) -> Column:
-    """Null-safe tuple difference: NULL equals NULL, NULL differs from any value."""
-    return ~F.struct(*old_cols).eqNullSafe(F.struct(*new_cols))
-
-
 def line_cost(quantity: Column | str, unit_cost: Column | str) -> Column:
     """quantity x unit cost, 0 when the cost is unknown or NULL."""
     return F.coalesce(_c(quantity) * F.coalesce(_c(unit_cost), F.lit(0)), F.lit(0)).cast("long")

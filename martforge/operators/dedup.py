@@ -10,31 +10,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def keep_one_per_key(
-    df: DataFrame,
-    keys: Sequence[str],
-    prefer: Sequence[Column | str] = (),
-    count_as: str | None = None,
+    df: DataFrame, keys: Sequence[str], prefer: Sequence[str] = (), count_as: str | None = None
 ) -> DataFrame:
     """One row per key, all columns kept in their order.
 
-    ``prefer`` lists columns (or expressions) compared first, greatest wins; ``desc_nulls_last``
-    style ordering is had by passing e.g. ``F.col("paid_at").isNotNull()`` before ``paid_at``.
-    Remaining columns break ties, so exact repeats collapse and the choice is reproducible.
-    ``count_as`` adds the number of input rows of each key.
+    ``prefer`` lists SQL expressions compared first, greatest wins and NULL loses. Remaining columns
+    break ties, so exact repeats collapse and the choice is reproducible. ``count_as`` adds the number
+    of input rows of each key.
     """
-    others = [c for c in df.columns if c not in keys]
-    pref_cols = [F.col(p) if isinstance(p, str) else p for p in prefer]
-    fields = [c.alias(f"_p{i}") for i, c in enumerate(pref_cols)] + [F.col(c) for c in others]
-    aggs = [F.max(F.struct(*fields)).alias("_row")]
+    ranked = [f"{p} AS _p{i}" for i, p in enumerate(prefer)] + [f"`{c}`" for c in df.columns if c not in keys]
+    aggs = [F.expr(f"max(struct({', '.join(ranked)})) AS _row")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    out = df.groupBy(*keys).agg(*aggs)
-    cols = [F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns]
-    if count_as:
-        cols.append(F.col(count_as))
-    return out.select(*cols)
+    columns = [f"`{c}`" if c in keys else f"_row.`{c}` AS `{c}`" for c in df.columns]
+    return df.groupBy(*keys).agg(*aggs).selectExpr(*columns, *([count_as] if count_as else []))

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.functions.expressions import differs
 from martforge.operators.keys import assign_keys
 
 
@@ -51,20 +50,15 @@ def scd1_upsert(
     null-safely; unchanged rows keep their updated_at. New keys get keys above ``base_key``
     (the current maximum, or 0). Surrogate keys never change.
     """
-    s = source.select(natural_key, *[F.col(a).alias(f"_s_{a}") for a in attrs]).withColumn("_in_s", F.lit(True))
-    j = target.join(s, natural_key, "full_outer")
-    new_vals = [F.col(f"_s_{a}") for a in attrs]
-    old_vals = [F.col(a) for a in attrs]
-    take = F.col("_in_s").isNotNull() & differs(old_vals, new_vals)
-    known = j.where(F.col(key_col).isNotNull()).select(
-        F.col(key_col),
-        F.col(natural_key),
-        *[F.when(take, F.col(f"_s_{a}")).otherwise(F.col(a)).alias(a) for a in attrs],
-        F.when(take, changed_at).otherwise(F.col("updated_at")).alias("updated_at"),
-    )
-    fresh = j.where(F.col(key_col).isNull()).select(
-        F.col(natural_key), *[F.col(f"_s_{a}").alias(a) for a in attrs]
+    given = source.selectExpr(natural_key, "true AS _given", *[f"`{a}` AS `_new_{a}`" for a in attrs])
+    changed = " OR ".join(f"NOT `{a}` <=> `_new_{a}`" for a in attrs)
+    both = target.join(given, natural_key, "full_outer").withColumn("_take", F.expr(f"_given IS NOT NULL AND ({changed})"))
+    known = both.where(f"{key_col} IS NOT NULL").select(
+        key_col, natural_key,
+        *[F.expr(f"if(_take, `_new_{a}`, `{a}`) AS `{a}`") for a in attrs],
+        F.when(F.col("_take"), changed_at).otherwise(F.col("updated_at")).alias("updated_at"),
     )
+    fresh = both.where(f"{key_col} IS NULL").selectExpr(natural_key, *[f"`_new_{a}` AS `{a}`" for a in attrs])
     fresh = assign_keys(fresh, natural_key, key_col, base=base_key).select(
         key_col, natural_key, *attrs, changed_at.alias("updated_at")
     )

@@ -2,13 +2,14 @@
 
 A warehouse is a folder on shared storage:
 
-* ``raw/<table>/<batch_id>/<load_id>/`` - landed rows, one folder per extract and load
-  (partitioned by extract id); a reload writes a new load folder, the old one stops counting;
-* ``mart/<table>/<version_id>/`` - every build writes all five mart tables as new versions,
-  never over a folder being read;
-* ``_commits/<seq>-<uuid>/`` - an append-only catalog. A stage publishes by appending one commit
-  naming every folder it wrote (one Spark write: it appears whole or not at all). Readers take,
-  per table, the newest committed version; files of unpublished stages are never read;
+* ``raw/<table>/load=<id>/_batch_id=<extract>/`` - landed rows. One write lands any number of
+  extracts; a reload writes a new load, and the extract's older one stops counting;
+* ``mart/<dimension>/load=<id>/`` - every build writes the dimensions as new versions;
+* ``mart/<fact>/load=<id>/month=<yyyymm>/`` - the facts by business month. A build writes anew only
+  the months its extract touches; all others stay where they are;
+* ``_commits/`` - an append-only catalog. A stage publishes by appending one commit naming every
+  part it wrote. Readers take, per part of a table, the newest committed load; files of
+  unpublished stages are never read and files being read are never changed;
 * ``runs/`` - the run log, appended: a ``running`` row at start and a finish row at the end.
 
 So a landing of five tables, or a build of five mart tables, is published all or nothing; a run
@@ -21,16 +22,21 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge import schemas as S
+from martforge.functions.expressions import business_date, date_key
 from martforge.operators.merge import insert_if_absent, overwrite_upsert, scd1_upsert
-from martforge.plans.checks import reconcile
+from martforge.plans.checks import CHECK_NAMES, reconcile
 from martforge.plans.mart import (
     Mart,
     apply_lines,
@@ -41,6 +47,7 @@ from martforge.plans.mart import (
 )
 from martforge.plans.runlog import run_log_latest_from
 from martforge.session import checkpoint_dir, tune
+from martforge.sources.commits import CommitLog, append_records, read_records
 from martforge.sources.contracts import check_file_contracts_from
 from martforge.sources.tables import Extracts, conform
 
@@ -61,13 +68,14 @@ class RunStopped(Exception):
     """The run was stopped on request (used to exercise restarts)."""
 
 
-_CATALOG = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("table_name", T.StringType()),
-    T.StructField("batch_id", T.StringType()),
-    T.StructField("path", T.StringType()),
-])
+# Months partition the facts; the column exists only in folder names.
+MONTH = "month"
+LOAD = "load"
+PARTITION = {**dict.fromkeys(S.SOURCE_TABLES, S.BATCH), "fact_orders": MONTH, "fact_order_items": MONTH}
+
+
+def month_of(date_key: str) -> Column:
+    return F.floor(F.col(date_key) / 100).cast("string")
 
 
 def new_warehouse_root(spark: SparkSession, name: str = "warehouse") -> str:
@@ -79,134 +87,109 @@ def empty_extracts(spark: SparkSession) -> Extracts:
     return Extracts(**{t: spark.createDataFrame([], S.raw_schema(t)) for t in S.SOURCE_TABLES})
 
 
-def write_together(writes: dict[str, DataFrame]) -> None:
-    """Write independent frames as Parquet (path -> frame) as concurrent Spark jobs.
+def at_once(*jobs: Callable[[], object]) -> list:
+    """Run independent Spark jobs concurrently, so that their tasks fill the cluster together.
 
-    Each write is its own job; submitting them from threads lets the scheduler fill the cluster
-    with the tasks of all of them instead of draining one small job at a time. The first failure
-    is raised after every write has ended.
+    The first failure is raised after every job has ended.
     """
-    if len(writes) <= 1:
-        for path, df in writes.items():
-            df.write.parquet(path)
-        return
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        futures = [pool.submit(df.write.parquet, path) for path, df in writes.items()]
-    for f in futures:
-        f.result()
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        running = [pool.submit(job) for job in jobs]
+    return [job.result() for job in running]
+
+
+@dataclass
+class Landing:
+    """Raw rows of one table, written but unpublished: their load and the row count of each extract."""
+
+    load: str
+    rows: dict[str, int]
 
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = tune(spark)
         self.root = root.rstrip("/")
-        self._entries = self._read_catalog()
+        self.commits = CommitLog(spark, self.root)
         self._last_run_id: int | None = None
         self._empty_mart: Mart | None = None
 
-    # --- catalog ------------------------------------------------------------------------------
-
-    def _read_catalog(self) -> list:
-        try:
-            df = self.spark.read.schema(_CATALOG).option("recursiveFileLookup", "true").json(f"{self.root}/_commits")
-            return sorted(df.collect(), key=lambda r: r.seq)
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return []
-            raise
-
-    def _publish(self, kind: str, entries: list[tuple[str, str | None, str]]) -> None:
-        seq = (self._entries[-1].seq + 1) if self._entries else 1
-        rows = [(seq, kind, t, b, p) for t, b, p in entries]
-        df = self.spark.createDataFrame(rows, _CATALOG)
-        df.coalesce(1).write.json(f"{self.root}/_commits/{seq:012d}-{uuid.uuid4().hex[:8]}")
-        self._entries.extend(T.Row(**dict(zip(_CATALOG.names, r))) for r in rows)
-
-    def _path(self, *parts: str) -> str:
-        return "/".join([self.root, *parts, uuid.uuid4().hex])
+    # --- stored tables ------------------------------------------------------------------------
+
+    def write(self, kind: str, table: str, rows: DataFrame) -> str:
+        """Write rows as a new load of a table, split by its partition column; returns the load's id."""
+        load, by = uuid.uuid4().hex, PARTITION.get(table)
+        # Rebalancing gives each partition few files and splits large ones.
+        writer = rows.hint("rebalance", by).write.partitionBy(by) if by else rows.write
+        writer.parquet(f"{self.root}/{kind}/{table}/{LOAD}={load}")
+        return load
+
+    def read(self, kind: str, table: str, schema: T.StructType, loads: dict[str | None, str]) -> DataFrame:
+        """The given parts of a table, each from the load named for it. Loads never change, so the
+        frame keeps describing this state after later runs."""
+        if not loads:
+            return self.spark.createDataFrame([], schema)
+        by, parts = PARTITION.get(table), {}
+        for part, load in loads.items():
+            parts.setdefault(load, []).append(part)
+        stored = T.StructType([*schema.fields, T.StructField(LOAD, T.StringType())])
+        if by and by not in schema.names:
+            stored.add(by, T.StringType())
+        folder = f"{self.root}/{kind}/{table}"
+        rows = self.spark.read.schema(stored).option("basePath", folder).parquet(
+            *[f"{folder}/{LOAD}={load}" for load in parts]
+        )
+        if by:  # a condition on folder names alone: other partitions are not read
+            rows = rows.where(reduce(or_, [(F.col(LOAD) == ld) & F.col(by).isin(own) for ld, own in parts.items()]))
+        return rows.select(*schema.names)
 
     # --- raw layer ----------------------------------------------------------------------------
 
-    def raw_paths(self, table: str, batches: list[str] | None = None) -> dict[str, str]:
-        current: dict[str, str] = {}
-        for e in self._entries:
-            if e.kind == "raw" and e.table_name == table and (batches is None or e.batch_id in batches):
-                current[e.batch_id] = e.path
-        return current
-
-    def raw(self, table: str, batches: list[str] | None = None) -> DataFrame:
-        paths = list(self.raw_paths(table, batches).values())
-        if not paths:
-            return self.spark.createDataFrame([], S.raw_schema(table))
-        return self.spark.read.schema(S.raw_schema(table)).parquet(*paths)
-
-    def raw_extracts(self, batches: list[str] | None = None) -> Extracts:
-        return Extracts(**{t: self.raw(t, batches) for t in S.SOURCE_TABLES})
-
-    def land(
-        self, batch: str, tables: dict[str, DataFrame], loaded_at: dt.datetime, only_given: bool = False
-    ) -> dict[str, int]:
-        """Write one extract's rows of each table and publish them together; returns row counts.
-
-        Tables not given land empty, so a reload replaces every table of the extract; with
-        ``only_given`` the other tables of the extract keep their rows.
+    def raw(self, table: str, batch: str | None = None) -> DataFrame:
+        loads = self.commits.newest("raw", table)
+        if batch is not None:
+            loads = {b: load for b, load in loads.items() if b == batch}
+        return self.read("raw", table, S.raw_schema(table), loads)
+
+    def raw_extracts(self, batch: str | None = None) -> Extracts:
+        frames = at_once(*[partial(self.raw, t, batch) for t in S.SOURCE_TABLES])
+        return Extracts(**dict(zip(S.SOURCE_TABLES, frames)))
+
+    def stage(self, tables: dict[str, DataFrame], loaded_at: dt.datetime) -> dict[str, Landing]:
+        """Write the rows of all extracts in ``tables`` in one pass per table, without publishing them."""
+        def write(table: str) -> tuple[str, dict]:
+            rows = tables[table].withColumn(S.LOADED, F.lit(loaded_at).cast("timestamp"))
+            load = self.write("raw", table, conform(rows, S.raw_schema(table)))
+            stored = self.spark.read.schema(f"{S.BATCH} string").parquet(f"{self.root}/raw/{table}/{LOAD}={load}")
+            return load, dict(stored.groupBy(S.BATCH).count().collect())  # one row per extract
+
+        done = at_once(*[partial(write, t) for t in tables])
+        return {t: Landing(load, rows) for t, (load, rows) in zip(tables, done)}
+
+    def land(self, batch: str, staged: dict[str, Landing]) -> dict[str, int]:
+        """Publish one extract's staged rows of each table together; returns row counts.
+
+        They replace what the extract had in these tables, also where no row is staged for it.
         """
-        observed, entries, writes = {}, [], {}
-        for t in S.SOURCE_TABLES:
-            if only_given and t not in tables:
-                continue
-            df = tables.get(t)
-            if df is None:
-                df = self.spark.createDataFrame([], S.raw_schema(t))
-            tagged = conform(
-                df.withColumn(S.BATCH, F.lit(batch)).withColumn(S.LOADED, F.lit(loaded_at).cast("timestamp")),
-                S.raw_schema(t),
-            )
-            obs = Observation(f"land_{t}_{uuid.uuid4().hex[:6]}")
-            path = self._path("raw", t, batch)
-            writes[path] = tagged.observe(obs, F.count(F.lit(1)).alias("rows"))
-            observed[t] = obs
-            entries.append((t, batch, path))
-        write_together(writes)
-        self._publish("raw", entries)
-        return {t: int(obs.get.get("rows", 0) or 0) for t, obs in observed.items()}
+        self.commits.commit([("raw", t, batch, landing.load) for t, landing in staged.items()])
+        return {t: landing.rows.get(batch, 0) for t, landing in staged.items()}
 
     # --- mart ---------------------------------------------------------------------------------
 
-    def mart_paths(self) -> dict[str, str]:
-        current: dict[str, str] = {}
-        for e in self._entries:
-            if e.kind == "mart":
-                current[e.table_name] = e.path
-        return current
-
     def empty_mart(self) -> Mart:
         """The mart of no extracts (Unknown members only); planned once, it gives table schemas."""
         if self._empty_mart is None:
             self._empty_mart = replay_mart(empty_extracts(self.spark))
         return self._empty_mart
 
+    def mart_table(self, table: str, loads: dict[str | None, str] | None = None) -> DataFrame:
+        """A published mart table, or the given loads of it; before the first build, the empty one."""
+        loads = self.commits.newest("mart", table) if loads is None else loads
+        empty = self.empty_mart().table(table)
+        return self.read("mart", table, empty.schema, loads) if loads or table in PARTITION else empty
+
     def mart(self) -> dict[str, DataFrame]:
-        """The published mart; before the first build, the empty mart with its Unknown members."""
-        init = self.empty_mart()
-        paths = self.mart_paths()
-        out = {}
-        for t in S.MART_TABLES:
-            schema = init.table(t).schema
-            out[t] = self.spark.read.schema(schema).parquet(paths[t]) if t in paths else init.table(t)
-        return out
-
-    def read_version(self, path: str, like: DataFrame) -> DataFrame:
-        return self.spark.read.schema(like.schema).parquet(path)
-
-    def publish_mart(self, tables: dict[str, DataFrame], staged: dict[str, str] | None = None) -> dict[str, DataFrame]:
-        """Write new versions of the five mart tables (``staged`` ones are written already), then
-        publish them in one commit."""
-        staged = staged or {}
-        paths = {t: staged.get(t) or self._path("mart", t) for t in S.MART_TABLES}
-        write_together({paths[t]: tables[t] for t in S.MART_TABLES if t not in staged})
-        self._publish("mart", [(t, None, paths[t]) for t in S.MART_TABLES])
-        return {t: self.read_version(paths[t], tables[t]) for t in S.MART_TABLES}
+        self.empty_mart()
+        return dict(zip(S.MART_TABLES, at_once(*[partial(self.mart_table, t) for t in S.MART_TABLES])))
 
     def register_views(self) -> None:
         """Make every stored table readable by name in SQL: raw_<table>, the mart's tables and run_log."""
@@ -219,18 +202,10 @@ class Warehouse:
     # --- run log ------------------------------------------------------------------------------
 
     def log(self, row: dict) -> None:
-        full = {f.name: row.get(f.name) for f in S.RUN_LOG_SCHEMA.fields}
-        self.spark.createDataFrame([full], S.RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/runs"
-        )
+        append_records(self.spark, f"{self.root}/runs", f"{row['run_id']:012d}-{row['status']}", [row])
 
     def runs(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(S.RUN_LOG_SCHEMA).parquet(f"{self.root}/runs")
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return self.spark.createDataFrame([], S.RUN_LOG_SCHEMA)
-            raise
+        return read_records(self.spark, f"{self.root}/runs", S.RUN_LOG_SCHEMA)
 
     def next_run_id(self) -> int:
         """One above the highest logged run id; read from the log once, then counted (one writer)."""
@@ -247,78 +222,95 @@ def utc_now() -> dt.datetime:
 # --- stages ------------------------------------------------------------------------------------
 
 
-def validate_extract(files: DataFrame, batch: str) -> None:
-    """Raise SchemaMismatchError naming every data file of the extract that breaks its contract."""
-    bad = check_file_contracts_from(files.where(F.col("batch_id") == batch)).where(~F.col("ok"))
-    problems = bad.orderBy("table_name", "file_name").collect()
-    if problems:
-        parts = [
+def contract_breaches(files: DataFrame) -> dict[str, str]:
+    """Per extract with data files that break their contract: every such file and its columns."""
+    bad = check_file_contracts_from(files).where(~F.col("ok"))
+    breaches: dict[str, list[str]] = {}
+    for r in bad.orderBy("table_name", "file_name").collect():
+        breaches.setdefault(r.batch_id, []).append(
             f"{r.table_name}/{r.file_name}: missing {list(r.missing)}, unexpected {list(r.unexpected)}"
-            for r in problems
-        ]
-        raise SchemaMismatchError(f"extract {batch}: " + "; ".join(parts))
+        )
+    return {batch: f"extract {batch}: " + "; ".join(lines) for batch, lines in breaches.items()}
 
 
 def build_extract(wh: Warehouse, batch: str, now: dt.datetime) -> dict[str, DataFrame]:
-    """Apply one landed extract to the published mart and publish the five new tables together."""
-    raw = wh.raw_extracts([batch])
-    cur = wh.mart()
+    """Apply one landed extract to the published mart and publish all five tables together.
+
+    Returns the facts of the months it wrote, which hold all facts that carry the extract's id.
+    """
+    raw, cur = wh.raw_extracts(batch), wh.mart()
     kept_orders = kept_rows(raw.orders, "order_id")
-    nulls = kept_orders.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in S.ORDER_REQUIRED]).first()
-    if missing := {c: n for c, n in nulls.asDict().items() if n}:
+    known = cur["fact_orders"].select("order_id", month_of("date_key").alias("was"))
+    day = date_key(business_date("ordered_at"))
+    probe = kept_orders.withColumn("date_key", day).join(known, "order_id", "left").agg(
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in S.ORDER_REQUIRED],
+        F.collect_set(month_of("date_key")).alias("now"), F.collect_set("was").alias("was"),
+    )
+    top_keys = [cur[t].agg(F.max(k)) for t, k in (("dim_customer", "customer_key"), ("dim_product", "product_key"))]
+    found, *bases = at_once(probe.first, *[top.first for top in top_keys])
+    if missing := {c: found[c] for c in S.ORDER_REQUIRED if found[c]}:
         raise NotNullViolation(f"orders of {batch} without a required value: {missing}")
+    base_c, base_p = (max(b[0] or 0, 0) for b in bases)
+
     changed_at = F.lit(now).cast("timestamp")
-    # Current highest surrogate keys of both dimensions, in one job.
-    bases = dict(
-        cur["dim_customer"].select(F.lit("c").alias("dim"), F.max("customer_key").alias("top"))
-        .unionByName(cur["dim_product"].select(F.lit("p").alias("dim"), F.max("product_key").alias("top")))
-        .collect()
+    dimensions = {
+        "dim_customer": scd1_upsert(
+            cur["dim_customer"], kept_rows(raw.customers, "customer_id"), "customer_id", "customer_key",
+            S.DIM_CUSTOMER_ATTRS, changed_at, base_c,
+        ).select(*S.DIM_CUSTOMER_COLUMNS),
+        "dim_product": scd1_upsert(
+            cur["dim_product"], kept_rows(raw.products, "product_id"), "product_id", "product_key",
+            S.DIM_PRODUCT_ATTRS, changed_at, base_p,
+        ).select(*S.DIM_PRODUCT_COLUMNS),
+        "dim_date": insert_if_absent(cur["dim_date"], build_dim_date(raw.orders), ["date_key"]),
+    }
+    # The orders need the new customers' keys and the lines those of orders and products. The dimensions
+    # are written first, then both facts together; rows that two jobs need are kept in between.
+    written = at_once(*[partial(wh.write, "mart", t, rows) for t, rows in dimensions.items()])
+    loads = {t: {None: load} for t, load in zip(dimensions, written)}
+    every_known = wh.mart_table("dim_customer", loads["dim_customer"]).withColumn("first_seq", F.lit(""))
+    orders = order_versions(kept_orders, raw.order_items, raw.payments, every_known)
+    orders = orders.select(*S.FACT_ORDERS_COLUMNS).persist()
+
+    def write_lines() -> dict[str | None, str]:
+        orders_now = overwrite_upsert(cur["fact_orders"], orders, ["order_id"])
+        products_now = wh.mart_table("dim_product", loads["dim_product"])
+        lines = apply_lines(kept_rows(raw.order_items, "order_item_id"), orders_now, products_now)
+        lines = lines.select(*S.FACT_ORDER_ITEMS_COLUMNS).persist()
+        known = cur["fact_order_items"].select("order_item_id", month_of("date_key").alias("was"))
+        found = lines.join(known, "order_item_id", "left").agg(
+            F.collect_set(month_of("date_key")).alias("now"), F.collect_set("was").alias("was")
+        ).first()
+        months = _write_months(wh, "fact_order_items", lines, "order_item_id", {*found.now, *found.was})
+        lines.unpersist()
+        return months
+
+    loads["fact_orders"], loads["fact_order_items"] = at_once(
+        lambda: _write_months(wh, "fact_orders", orders, "order_id", {*found.now, *found.was}), write_lines
     )
-    base_c, base_p = max(bases["c"] or 0, 0), max(bases["p"] or 0, 0)
-
-    dim_c = scd1_upsert(
-        cur["dim_customer"], kept_rows(raw.customers, "customer_id"), "customer_id", "customer_key",
-        S.DIM_CUSTOMER_ATTRS, changed_at, base_c,
-    ).select(*S.DIM_CUSTOMER_COLUMNS)
-    dim_p = scd1_upsert(
-        cur["dim_product"], kept_rows(raw.products, "product_id"), "product_id", "product_key",
-        S.DIM_PRODUCT_ATTRS, changed_at, base_p,
-    ).select(*S.DIM_PRODUCT_COLUMNS)
-    dim_d = insert_if_absent(cur["dim_date"], build_dim_date(raw.orders), ["date_key"])
-    # Dependency order: the three dimensions (independent, written together), then the order
-    # fact against the new customer dimension, then the lines against the new order fact and
-    # product dimension. Each step reads the previous step's files, so no plan is computed twice.
-    staged = {t: wh._path("mart", t) for t in S.MART_TABLES}
-    write_together({staged["dim_customer"]: dim_c, staged["dim_product"]: dim_p, staged["dim_date"]: dim_d})
-    dim_c, dim_p = wh.read_version(staged["dim_customer"], dim_c), wh.read_version(staged["dim_product"], dim_p)
-    every_known = dim_c.withColumn("first_seq", F.lit(""))
-    ov = order_versions(kept_orders, raw.order_items, raw.payments, every_known)
-    fo = overwrite_upsert(cur["fact_orders"], ov.select(*S.FACT_ORDERS_COLUMNS), ["order_id"])
-    fo.write.parquet(staged["fact_orders"])
-    fo = wh.read_version(staged["fact_orders"], fo)
-    lv = apply_lines(kept_rows(raw.order_items, "order_item_id"), fo, dim_p)
-    fi = overwrite_upsert(cur["fact_order_items"], lv.select(*S.FACT_ORDER_ITEMS_COLUMNS), ["order_item_id"])
-    fi.write.parquet(staged["fact_order_items"])
-    tables = {"dim_date": dim_d, "dim_customer": dim_c, "dim_product": dim_p, "fact_orders": fo,
-              "fact_order_items": fi}
-    return wh.publish_mart(tables, staged=staged)
-
-
-def reconcile_extract(wh: Warehouse, batch: str, mart: dict[str, DataFrame]) -> list[dict]:
-    raw = wh.raw_extracts([batch])
-    b = wh.spark.range(1).select(F.lit(batch).alias(S.BATCH))
+    orders.unpersist()
+    wh.commits.commit([("mart", t, part, load) for t, parts in loads.items() for part, load in parts.items()])
+    return {t: wh.mart_table(t, loads[t]) for t in ("fact_orders", "fact_order_items")}
+
+
+def _write_months(wh: Warehouse, table: str, rows: DataFrame, key: str, months: set[str]) -> dict[str | None, str]:
+    """Upsert fact rows into the months that they enter or leave; returns the load of each month."""
+    if not months:
+        return {}
+    now = {m: load for m, load in wh.commits.newest("mart", table).items() if m in months}
+    merged = overwrite_upsert(wh.mart_table(table, now), rows, [key])
+    return dict.fromkeys(months, wh.write("mart", table, merged.withColumn(MONTH, month_of("date_key"))))
+
+
+def reconcile_extract(wh: Warehouse, batch: str, facts: dict[str, DataFrame]) -> list[dict]:
+    """The six checks of an extract against the facts that carry its id, in their usual order."""
     rows = reconcile(
-        kept_rows(raw.orders, "order_id"), kept_rows(raw.order_items, "order_item_id"),
-        mart["fact_orders"].where(F.col(S.BATCH) == batch),
-        mart["fact_order_items"].where(F.col(S.BATCH) == batch), b,
+        kept_rows(wh.raw("orders", batch), "order_id"), kept_rows(wh.raw("order_items", batch), "order_item_id"),
+        facts["fact_orders"].where(F.col(S.BATCH) == batch), facts["fact_order_items"].where(F.col(S.BATCH) == batch),
+        wh.spark.range(1).select(F.lit(batch).alias(S.BATCH)),
     ).collect()
-    order = {c: i for i, c in enumerate(["orders_row_count", "orders_total_cents", "items_row_count",
-                                         "items_line_total_cents", "items_unknown_product",
-                                         "orders_unknown_customer"])}
-    return sorted(
-        ({"check": r.check, "source": r.source, "mart": r.mart, "ok": r.ok} for r in rows),
-        key=lambda d: order[d["check"]],
-    )
+    checks = [{"check": r.check, "source": r.source, "mart": r.mart, "ok": r.ok} for r in rows]
+    return sorted(checks, key=lambda c: CHECK_NAMES.index(c["check"]))
 
 
 @contextmanager
@@ -328,33 +320,39 @@ def _timed(row: dict, column: str):
     row[column] = time.perf_counter() - began
 
 
+def stage_extracts(wh: Warehouse, source: Extracts, batches: list[str]) -> dict[str, Landing]:
+    """Write the source rows of the given extracts in one pass per table, ready to be landed one by one."""
+    own = F.col(S.BATCH).isin(batches)
+    return wh.stage({t: source.table(t).where(own) for t in S.SOURCE_TABLES}, utc_now())
+
+
 def run_extract(
-    wh: Warehouse, source: Extracts, files: DataFrame, batch: str, clock=utc_now, stop_after_landing: bool = False
+    wh: Warehouse, batch: str, staged: dict[str, Landing], breach: str | None = None, clock=utc_now,
+    stop_after_landing: bool = False,
 ) -> dict:
-    """Validate, land, build and reconcile one extract; returns its finish row in the run log.
+    """Land, build and reconcile one staged extract; returns its finish row in the run log.
 
     The run is its log row: appended when it starts, filled in stage by stage, and appended again
-    when it ends. A schema mismatch lands nothing, a failed build leaves the mart as it was, failed
-    checks leave it changed; each is logged and then raised. ``stop_after_landing`` ends the run
-    between landing and the build without a finish row, as a killed run would.
+    when it ends. An extract with a ``breach`` of its column contracts lands nothing, a failed build
+    leaves the mart as it was, failed checks leave it changed; each is logged and then raised.
+    ``stop_after_landing`` ends the run between landing and the build without a finish row, as a
+    killed run would.
     """
     row = {"run_id": wh.next_run_id(), "batch_id": batch, "load_method": "bulk", "status": "running",
            "started_at": clock()}
     wh.log(row)
-    own = F.col(S.BATCH) == batch
     try:
         with _timed(row, "load_seconds"):
-            validate_extract(files, batch)
-            landed = wh.land(
-                batch, {t: source.table(t).where(own).drop(S.BATCH, S.LOADED) for t in S.SOURCE_TABLES}, row["started_at"]
-            )
+            if breach:
+                raise SchemaMismatchError(breach)
+            landed = wh.land(batch, staged)
             row["row_counts"] = [{"table_name": t, "rows": n} for t, n in landed.items()]
         if stop_after_landing:
             raise RunStopped(batch)
         with _timed(row, "transform_seconds"):
-            mart = build_extract(wh, batch, clock())
+            facts = build_extract(wh, batch, clock())
         with _timed(row, "reconcile_seconds"):
-            row["checks"] = reconcile_extract(wh, batch, mart)
+            row["checks"] = reconcile_extract(wh, batch, facts)
         if wrong := [c["check"] for c in row["checks"] if not c["ok"]]:
             raise ReconciliationError(f"{batch}: failed checks {wrong}")
         row["status"] = "success"
@@ -383,11 +381,18 @@ def extract_ids(source: Extracts, files: DataFrame) -> list[str]:
 
 def run_all(wh: Warehouse, source: Extracts, files: DataFrame, batches: list[str] | None = None,
             stop_at: str | None = None) -> None:
-    """Run extracts in ascending order; a failed run is logged and the next extract follows."""
-    for b in batches if batches is not None else extract_ids(source, files):
+    """Run extracts in ascending order; a failed run is logged and the next extract follows.
+
+    All files are checked first, and the rows of all sound extracts are written together. The run of
+    ``stop_at`` ends after landing.
+    """
+    batches = extract_ids(source, files) if batches is None else batches
+    breaches = contract_breaches(files)
+    staged = stage_extracts(wh, source, [b for b in batches if b not in breaches])
+    for b in batches:
         try:
-            run_extract(wh, source, files, b, stop_after_landing=(b == stop_at))
-        except (SchemaMismatchError, NotNullViolation, ReconciliationError):
+            run_extract(wh, b, staged, breaches.get(b), stop_after_landing=(b == stop_at))
+        except (SchemaMismatchError, NotNullViolation, ReconciliationError, RunStopped):
             continue
 
 

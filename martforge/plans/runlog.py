@@ -28,7 +28,7 @@ SELECT {', '.join(LOG_COLUMNS)} FROM (
 
 def run_log_latest_from(log: DataFrame) -> DataFrame:
     """One current row per run_id: its finish row if it ended, else its start row."""
-    return keep_one_per_key(log, ["run_id"], prefer=[F.col("status") != "running"]).select(*LOG_COLUMNS)
+    return keep_one_per_key(log, ["run_id"], prefer=["status <> 'running'"]).select(*LOG_COLUMNS)
 
 
 def recent_runs_from(log: DataFrame, n: int = 20) -> DataFrame:

@@ -1,0 +1,86 @@
+"""An append-only commit log for tables kept in plain Parquet folders.
+
+Parquet folders have no transactions, so writers put every new version into a fresh folder and then
+append one small commit naming it. A commit is one file that appears whole or not at all, and folders
+no commit names (from an attempt that was stopped) are never read. A streaming micro-batch that is
+replayed after a failure finds its own commit and does nothing.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import types as T
+
+_ENTRY = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("epoch", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("part", T.StringType()),
+    T.StructField("path", T.StringType()),
+])
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the class of its paths."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path
+    return hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def append_records(spark: SparkSession, folder: str, name: str, records: list[dict]) -> None:
+    """Add one small file of JSON lines to ``folder``; it gets its name only when it is complete."""
+    fs, path = file_system(spark, folder)
+    unfinished = path(f"{folder}/_{uuid.uuid4().hex}")
+    stream = fs.create(unfinished, False)
+    try:
+        stream.write(bytearray("".join(json.dumps(r, default=str) + "\n" for r in records).encode()))
+    finally:
+        stream.close()
+    if not fs.rename(unfinished, path(f"{folder}/{name}-{uuid.uuid4().hex[:8]}.json")):
+        raise OSError(f"could not add {name} to {folder}")
+
+
+def read_records(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """All records appended to ``folder``; none if nothing was."""
+    fs, path = file_system(spark, folder)
+    if not fs.exists(path(folder)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).json(folder)
+
+
+class CommitLog:
+    """Commits under ``<root>/_commits``; each holds entries (kind, name, part, path).
+
+    The log has one writer, which reads it once and then keeps it in memory.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.entries: list[Row] = sorted(
+            read_records(spark, f"{self.root}/_commits", _ENTRY).collect(), key=lambda e: e.seq
+        )
+
+    def new_path(self, *parts: str) -> str:
+        return "/".join([self.root, *parts, uuid.uuid4().hex])
+
+    def has_epoch(self, epoch: int) -> bool:
+        return any(e.epoch == epoch for e in self.entries)
+
+    def of_kind(self, kind: str) -> list[Row]:
+        return [e for e in self.entries if e.kind == kind]
+
+    def newest(self, kind: str, name: str) -> dict[str | None, str]:
+        """The newest committed path of every part of a table."""
+        return {e.part: e.path for e in self.entries if e.kind == kind and e.name == name}
+
+    def commit(self, entries: list[tuple[str, str | None, str | None, str | None]], epoch: int | None = None) -> None:
+        """Append one commit of (kind, name, part, path) entries, for a micro-batch if ``epoch`` is given."""
+        seq = (self.entries[-1].seq + 1) if self.entries else 1
+        rows = [Row(**dict(zip(_ENTRY.names, (seq, epoch, *e)))) for e in entries]
+        append_records(self.spark, f"{self.root}/_commits", f"{seq:012d}", [r.asDict() for r in rows])
+        self.entries.extend(rows)

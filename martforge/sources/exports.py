@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from martforge import schemas as S
+from martforge.sources.commits import file_system
 
 # CSV dialect of the bulk loader: no header, comma, double quotes around fields that need them
 # and doubled quotes inside. Spaces are kept as they are, timestamps carry microseconds and a UTC
@@ -73,12 +74,6 @@ def csv_round_trip(spark: SparkSession, orders: DataFrame, path: str) -> DataFra
     return read_csv(spark, path, schema)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm.org.apache.hadoop.fs.Path
-
-
 def write_snapshot_folders(
     spark: SparkSession, extracts: dict[str, DataFrame], out: str, max_rows: int = 100_000
 ) -> DataFrame:
@@ -92,7 +87,7 @@ def write_snapshot_folders(
     if max_rows < 1:
         raise ValueError("max_rows must be at least 1")
     out = out.rstrip("/")
-    fs, Path = _fs(spark, out)
+    fs, Path = file_system(spark, out)
     if fs.exists(Path(out)):
         raise FileExistsError(out)
     staging = f"{out}/_staging"
@@ -151,7 +146,7 @@ def read_manifests(spark: SparkSession, out: str) -> DataFrame:
     """The manifests of a snapshot folder as rows: extract, table, rows and files."""
     # Spark's file listing skips names starting with "_", so the manifests (one small JSON file per
     # extract, written by the driver above) are read back through the file system client.
-    fs, Path = _fs(spark, out)
+    fs, Path = file_system(spark, out)
     rows = []
     for st in fs.globStatus(Path(f"{out.rstrip('/')}/*/_manifest.json")) or []:
         stream = fs.open(st.getPath())

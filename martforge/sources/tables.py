@@ -22,7 +22,7 @@ def table_path(folder: str, name: str) -> str:
 
 def conform(df: DataFrame, schema) -> DataFrame:
     """Select a schema's columns in order, cast to its types (ANSI casts fail on lossy values)."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields])
 
 
 def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:

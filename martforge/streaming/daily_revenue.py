@@ -30,7 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from martforge import schemas as S
 from martforge.functions.expressions import business_date
-from martforge.streaming.commits import CommitLog
+from martforge.sources.commits import CommitLog
 
 _VERSION = T.StructType([
     T.StructField("batch", T.StringType()),
@@ -120,7 +120,7 @@ class DailyRevenueSink:
         return self._log
 
     def current(self) -> DataFrame:
-        path = self.log().latest("days", "daily_revenue")
+        path = self.log().newest("days", "daily_revenue").get(None)
         if path is None:
             return self.spark.createDataFrame([], DAY_SCHEMA)
         return self.spark.read.schema(DAY_SCHEMA).parquet(path)
@@ -141,7 +141,7 @@ class DailyRevenueSink:
         ).where(F.col("orders") != 0)
         path = log.new_path("days")
         merged.write.parquet(path)
-        log.commit(epoch, [("days", "daily_revenue", None, path)])
+        log.commit([("days", "daily_revenue", None, path)], epoch)
 
 
 def start_daily_revenue(

@@ -3,7 +3,7 @@
 One streaming query reads the four tables' arrivals as a union (each row tagged with its table,
 its columns in a per-table struct) and a ``foreachBatch`` sink:
 
-1. lands the micro-batch's rows, one folder per table, named in a commit for that micro-batch
+1. lands the micro-batch's rows, partitioned by table and extract, named in a commit for that micro-batch
    (a replayed micro-batch finds its commit and lands nothing again);
 2. applies, in ascending extract order, every extract that is complete and not yet applied, with
    the same rules as the batch build: kept row per key, the customer dimension first (type 1,
@@ -26,7 +26,7 @@ from martforge import schemas as S
 from martforge.operators.merge import overwrite_upsert, scd1_upsert
 from martforge.plans.mart import kept_rows, order_versions, replay_mart
 from martforge.plans.job import empty_extracts
-from martforge.streaming.commits import CommitLog
+from martforge.sources.commits import CommitLog
 
 TABLES = ["customers", "orders", "order_items", "payments"]
 
@@ -81,7 +81,7 @@ class OrderFactSink:
 
     def table(self, name: str) -> DataFrame:
         schema = self._empty.table(name).schema
-        path = self.log().latest("mart", name)
+        path = self.log().newest("mart", name).get(None)
         return self._empty.table(name) if path is None else self.spark.read.schema(schema).parquet(path)
 
     def fact_orders(self) -> DataFrame:
@@ -109,24 +109,24 @@ class OrderFactSink:
         c_path = log.new_path("mart", "dim_customer")
         dim_c.write.parquet(c_path)
         if probe.bad:  # the extract's customers are known from here on, its orders are refused
-            log.commit(epoch, [("mart", "dim_customer", batch, c_path), ("applied", None, batch, None)])
+            log.commit([("mart", "dim_customer", None, c_path), ("applied", None, batch, None)], epoch)
             return
         dim_c = self.spark.read.schema(dim_c.schema).parquet(c_path)
         ov = order_versions(kept_orders, raw["order_items"], raw["payments"], dim_c.withColumn("first_seq", F.lit("")))
         fo = overwrite_upsert(cur_o, ov.select(*S.FACT_ORDERS_COLUMNS), ["order_id"])
         o_path = log.new_path("mart", "fact_orders")
         fo.write.parquet(o_path)
-        log.commit(epoch, [
-            ("mart", "dim_customer", batch, c_path),
-            ("mart", "fact_orders", batch, o_path),
+        log.commit([
+            ("mart", "dim_customer", None, c_path),
+            ("mart", "fact_orders", None, o_path),
             ("applied", None, batch, None),
-        ])
+        ], epoch)
 
     def _apply_ready(self, epoch: int, flush: bool) -> None:
         log = self.log()
-        marks = {e.name: e.batch_id for e in log.of_kind("high_water")}
-        landed = sorted({e.batch_id for e in log.of_kind("seen")})
-        applied = {e.batch_id for e in log.of_kind("applied")}
+        marks = {e.name: e.part for e in log.of_kind("high_water")}
+        landed = sorted({e.part for e in log.of_kind("seen")})
+        applied = {e.part for e in log.of_kind("applied")}
         ready_below = None if flush else min((marks.get(t) or "") for t in TABLES)
         for b in landed:
             if b in applied:
@@ -139,17 +139,18 @@ class OrderFactSink:
         log = self.log()
         if not log.has_epoch(epoch):
             path = log.new_path("landed")
-            batch.write.parquet(path)
+            # By table and extract, so that applying an extract reads its own rows only.
+            batch.write.partitionBy("_table", S.BATCH).parquet(path)
             # One row per (table, extract) present in the micro-batch: a handful of rows.
-            present = self.spark.read.parquet(path).select("_table", S.BATCH).distinct().collect()
-            old = {e.name: e.batch_id for e in log.of_kind("high_water")}
+            present = self.spark.read.schema(f"_table string, {S.BATCH} string").parquet(path).distinct().collect()
+            old = {e.name: e.part for e in log.of_kind("high_water")}
             entries = [("landed", None, None, path)]
             for t in TABLES:
                 hi = max((r[S.BATCH] for r in present if r["_table"] == t), default=None)
                 if hi is not None and hi > (old.get(t) or ""):
                     entries.append(("high_water", t, hi, None))
             entries += [("seen", None, b, None) for b in sorted({r[S.BATCH] for r in present})]
-            log.commit(epoch, entries)
+            log.commit(entries, epoch)
         self._apply_ready(epoch, flush=False)
 
     def flush(self) -> None:
