@@ -17,6 +17,8 @@ be complete. An extract whose kept orders lack a required value changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,7 +78,7 @@ class OrderFactSink:
             [T.StructField(S.BATCH, T.StringType()), T.StructField(S.LOADED, T.TimestampType()),
              T.StructField(table, S.contract_schema(table)), T.StructField("_table", T.StringType())]
         )
-        rows = self.spark.read.schema(schema).parquet(*paths).where(F.col("_table") == table)
+        rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/landed").parquet(*paths).where(F.col("_table") == table)
         return rows.select(f"{table}.*", S.BATCH, S.LOADED)
 
     def table(self, name: str) -> DataFrame:
@@ -138,7 +140,7 @@ class OrderFactSink:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         log = self.log()
         if not log.has_epoch(epoch):
-            path = log.new_path("landed")
+            path = f"{self.root}/landed/load={uuid.uuid4().hex}"
             # By table and extract, so that applying an extract reads its own rows only.
             batch.write.partitionBy("_table", S.BATCH).parquet(path)
             # One row per (table, extract) present in the micro-batch: a handful of rows.
