@@ -302,6 +302,21 @@ def _write_months(wh: Warehouse, table: str, rows: DataFrame, key: str, months:
     return dict.fromkeys(months, wh.write("mart", table, merged.withColumn(MONTH, month_of("date_key"))))
 
 
+def publish_mart(wh: Warehouse, mart: Mart) -> None:
+    """Replace the whole published mart by the given tables, in one commit."""
+    def write(table: str) -> list[tuple[str, str, str | None, str]]:
+        by, rows = PARTITION.get(table), mart.table(table)
+        if by is None:
+            return [("mart", table, None, wh.write("mart", table, rows))]
+        load = wh.write("mart", table, rows.withColumn(by, month_of("date_key")))
+        stored = wh.spark.read.schema(f"{by} string").parquet(f"{wh.root}/mart/{table}/{LOAD}={load}")
+        # Months that only the old version has now point at the new load, where they are empty.
+        months = {r[0] for r in stored.distinct().collect()} | wh.commits.newest("mart", table).keys()
+        return [("mart", table, month, load) for month in months]
+
+    wh.commits.commit([entry for entries in at_once(*[partial(write, t) for t in S.MART_TABLES]) for entry in entries])
+
+
 def reconcile_extract(wh: Warehouse, batch: str, facts: dict[str, DataFrame]) -> list[dict]:
     """The six checks of an extract against the facts that carry its id, in their usual order."""
     rows = reconcile(
