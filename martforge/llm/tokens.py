@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,12 @@ END_ID = 0
 # How the vocabulary splits a text before merging bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The splitter remembers a step for every character of a white-space run and fails at a million of them, so
+# runs from this length on are cut out first.
+_LONG_RUN = 100_000
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_SPACE = re.compile(f"(?<![{_SPACE}])[{_SPACE}]{{{_LONG_RUN},}}")
+
 
 def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
     """The vocabulary's rank file (under 2 MB), read once by the job and shipped to its tasks."""
@@ -22,28 +30,48 @@ def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -
         return file.read()
 
 
-def encoding(ranks: bytes):
+def encoding(ranks: bytes, split: str = _SPLIT):
     """An encoder in which strings that look like special tokens are ordinary text."""
     import tiktoken
 
     pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding(
         "corpus",
-        pat_str=_SPLIT,
+        pat_str=split,
         mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs},
         special_tokens={},
     )
 
 
+def text_encoder(ranks: bytes) -> Callable[[str], list[int]]:
+    """A function from a text to its token ids, for texts with white-space runs of any length."""
+    encoder = encoding(ranks)
+    spaces = cache(lambda: encoding(ranks, r"\s+"))  # few texts need it
+
+    def encode(text: str) -> list[int]:
+        if len(text) < _LONG_RUN:
+            return encoder.encode_ordinary(text)
+        ids, done = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            # The last character of a run belongs to what follows it, if anything does.
+            end = run.end() - (run.end() < len(text))
+            ids += encoder.encode_ordinary(text[done : run.start()])
+            ids += spaces().encode_ordinary(text[run.start() : end])
+            done = end
+        return ids + encoder.encode_ordinary(text[done:])
+
+    return encode
+
+
 def encode_documents(
     batches: Iterator[pa.RecordBatch], ranks: bytes
 ) -> Iterator[Iterator[tuple[object, np.ndarray]]]:
     """Per batch of (id, text) rows, the ids with each document's token ids and the closing id."""
-    encoder = encoding(ranks)
+    encode = text_encoder(ranks)
     for batch in batches:
         docs, texts = batch.column(0), batch.column(1)
         yield (
-            (docs[i].as_py(), np.append(np.array(encoder.encode_ordinary(texts[i].as_py() or ""), "<u4"), END_ID).astype("<u4"))
+            (docs[i].as_py(), np.append(np.array(encode(texts[i].as_py() or ""), "<u4"), END_ID).astype("<u4"))
             for i in range(batch.num_rows)
         )
 

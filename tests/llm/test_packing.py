@@ -9,6 +9,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -17,12 +18,18 @@ from martforge.llm.bin_slack import cut_pieces, fullest, pack_corpus, plan_seque
 from martforge.llm.chat import conversation_digests, escape, format_examples, unescape
 from martforge.llm.sharding import shard_by_bytes
 from martforge.llm.token_matrix import best_fit, token_matrices
+from martforge.llm.tokens import encode_documents, read_ranks
 
 
 @pytest.fixture(scope="module")
-def token_ids():
+def tokenizer():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+@pytest.fixture(scope="module")
+def token_ids(tokenizer):
     rows = documents() + [(5000, "<|endoftext|> is plain text"), (5001, "don't  stop\r\n\t ½ ٣ é 😀")]
     return rows, {
         doc: np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], "<u4") for doc, text in rows
@@ -52,6 +59,14 @@ def test_pieces_hold_all_ids_and_fill_sequences_without_gaps(spark, token_ids):
     assert len(sequences) <= -(-sum(map(len, ids.values())) // 2048) + 1
 
 
+def test_ids_of_texts_with_very_long_white_space(tokenizer):
+    n = 1_100_000
+    texts = [" " * n + "a", "a" + "\n" * n, "it's" + " \n\t\u3000" * (n // 4) + "!" + "\n" * n + "7  b", "\x1c" * n + " " * n]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    for doc, ids in next(encode_documents(iter([batch]), read_ranks())):
+        assert ids.tolist() == [*tokenizer.encode(texts[doc], add_special_tokens=False).ids, 0]
+
+
 def test_fullest_combination_matches_trying_all():
     draw = random.Random(3)
     for _ in range(200):
