@@ -25,11 +25,12 @@ from martforge.llm.corpus import SPACE_CLASS, read_table, row_with, whole_text
 TRAINING_DOCUMENTS = 20_000
 MAX_TERMS = 1_000
 MAX_EXCEPTIONS = 5_000
-#: A term occurs in at least this share of the toxic documents, and in at least this many, ...
-MIN_TOXIC_SHARE = 0.02
+#: A term occurs in at least this many toxic documents, however many there are, ...
 MIN_TOXIC_DOCUMENTS = 4
-#: ... and its share there is at least this many times its share of the clean ones.
+#: ... its share there is at least this many times its share of the clean ones, ...
 MIN_RATIO = 20.0
+#: ... and a likelihood-ratio test tells the two shares apart: chance exceeds this about once in 100,000 terms.
+MIN_EVIDENCE = 20.0
 SHORTEST_TERM, LONGEST_TERM = 3, 10
 
 # Letters of other scripts and signs that stand in for Latin letters, and the letters they look like.
@@ -110,6 +111,16 @@ def _count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
+def _evidence(toxic: int, clean: int) -> Column:
+    """The likelihood-ratio statistic of a term's toxic and clean documents against those of the whole."""
+
+    def part(found: str, size: int) -> Column:
+        expected = (F.col("toxic") + F.col("clean")) * (size / (toxic + clean))
+        return F.when(F.col(found) > 0, F.col(found) * F.log(F.col(found) / expected)).otherwise(0.0)
+
+    return 2 * (part("toxic", toxic) + part("clean", clean))
+
+
 def _pick_terms(rows: list, toxic: int, clean: int) -> dict[str, float]:
     """The strongest terms, none of which begins like another; of equally strong ones the longest."""
     weighed = []
@@ -155,17 +166,17 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = ()) -> Lexi
     sizes = {int(r.toxic): r["count"] for r in training.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return Lexicon()
-    support = max(MIN_TOXIC_DOCUMENTS, MIN_TOXIC_SHARE * sizes[1])
+    often = F.col("toxic") >= MIN_TOXIC_DOCUMENTS
     counts = (
         training.select("text", "toxic")
         .mapInPandas(_count_features, "term string, clean long, toxic long")
         .groupBy("term")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where((F.col("toxic") >= support) | (F.col("clean") >= 3))
+        .where(often | (F.col("clean") >= 3))
         .persist()
     )
-    frequent = counts.where(F.col("toxic") >= support)
-    strong = frequent.orderBy(F.col("toxic") / (F.col("clean") + 1), ascending=False).limit(20 * MAX_TERMS)
+    telling = counts.where(often & (_evidence(sizes[1], sizes[0]) >= MIN_EVIDENCE))
+    strong = telling.orderBy(F.desc(F.col("toxic") / (F.col("clean") + 1)), "term").limit(20 * MAX_TERMS)
     weights = _pick_terms(strong.collect(), sizes[1], sizes[0])
     begins = F.exists(F.array(*map(F.lit, weights)), lambda t: F.col("term").startswith(t)) if weights else F.lit(False)
     harmless = (

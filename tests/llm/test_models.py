@@ -67,6 +67,19 @@ def test_toxicity_of_unseen_texts(spark):
     assert sum(r.predicted == r.toxic for r in got) >= 0.98 * len(got)
 
 
+def test_toxicity_in_a_rare_language(spark):
+    # Made-up texts and insults: the rare language has one in a hundred toxic rows, each with its own insult.
+    draw = random.Random(8)
+    words = {k: ["".join(draw.choices(letters, k=6)) for _ in range(60)] for k, letters in (("often", "abcdeilm"), ("rare", "noprstuv"))}
+    insults = {"often": "zorkel", "rare": "wyxkom"}
+    text = lambda lang, toxic: " ".join(draw.choices(words[lang], k=12) + [insults[lang]] * toxic)
+    sizes = [("often", 1, 990), ("often", 0, 4000), ("rare", 1, 10), ("rare", 0, 100)]
+    rows = [(text(lang, toxic), toxic) for lang, toxic, n in sizes for _ in range(n)]
+    lexicon = learn_lexicon(frame(spark, [(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int"))
+    unseen = frame(spark, [(i, text("rare", i % 2)) for i in range(100)])
+    assert all(r.predicted == r.doc_id % 2 for r in score_toxicity(unseen, lexicon).collect())
+
+
 def test_exception_phrases_cancel_their_terms(spark):
     lexicon = Lexicon({" trash": 5.0, fold("trash can"): -5.0}, slope=3.0, offset=-4.0)
     rows = frame(spark, [(1, "You are TRASH"), (2, "the trash can is full"), (3, "trаsh"), (4, "tr4sh talk")])
