@@ -53,21 +53,29 @@ def _shingle_hashes(text: Column, words: int) -> tuple[Column, Column]:
     return split, F.transform(whole, lambda s: F.xxhash64(F.concat_ws(" ", *[s[n] for n in names])))
 
 
+def _row_key(id_col: str, text_col: str) -> list[Column]:
+    """Two independent hashes of a row's id, which may be NULL, and its text."""
+    own = [F.col(id_col), whole_text(text_col)]
+    return [F.xxhash64(*own).alias("h1"), F.xxhash64(F.lit(1), *own).alias("h2")]
+
+
 def fingerprints(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
     """``doc`` and its 64-bit ``print``: a bit is set when over half of the shingle hashes have it.
 
+    There is one row per distinct id and text, known by the two hashes ``h1`` and ``h2`` of both.
     Shingles are ``shingle_words`` consecutive lower-cased (A-Z) words joined by a space; a shorter text is
     one shingle; a text without words, or NULL, has the fingerprint 0.
     """
     split, hashes = _shingle_hashes(whole_text(text_col), shingle_words)
-    shingles = documents.select(F.col(id_col).alias("doc"), split.alias("_words")).select(
-        "doc", F.explode_outer(hashes).alias("h")
-    )
+    shingles = documents.select(
+        F.col(id_col).alias("doc"), *_row_key(id_col, text_col), split.alias("_words")
+    ).select("doc", "h1", "h2", F.explode_outer(hashes).alias("h"))
     # One sum counts two bits, 32 places apart, so 32 sums give the counts of all 64.
     lanes = [F.sum(F.shiftright("h", i).bitwiseAND(F.lit(_TWO_LANES))).alias(f"s{i}") for i in range(32)]
-    counts = shingles.groupBy("doc").agg(F.count("h").alias("n"), *lanes)
+    # Exact copies of a row add to both sides of "over half" alike.
+    counts = shingles.groupBy("doc", "h1", "h2").agg(F.count("h").alias("n"), *lanes)
     bits = []
     for i in range(32):
         low, high = F.col(f"s{i}").bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned(f"s{i}", 32)
@@ -75,7 +83,7 @@ def fingerprints(
             F.when(low * 2 > F.col("n"), F.lit(1 << i)).otherwise(F.lit(0)),
             F.when(high * 2 > F.col("n"), F.lit(_signed(1 << (i + 32)))).otherwise(F.lit(0)),
         ]
-    return counts.select("doc", reduce(lambda a, b: a.bitwiseOR(b), bits).cast("long").alias("print"))
+    return counts.select("doc", "h1", "h2", reduce(lambda a, b: a.bitwiseOR(b), bits).cast("long").alias("print"))
 
 
 def _links(distinct: DataFrame) -> DataFrame:
@@ -103,34 +111,44 @@ def _links(distinct: DataFrame) -> DataFrame:
     )
 
 
+def _grouped(prints: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``root`` of every fingerprint's group, and per root the ``first`` text: of the smallest id, NULL last."""
+    order = F.struct(F.isnull("doc").alias("no_id"), "doc", "h1", "h2")
+    distinct = prints.groupBy("print").agg(F.min(order).alias("first"))
+    groups = connected_components(kept(_links(distinct))).withColumnRenamed("node", "print")
+    grouped = distinct.join(groups, "print", "left").select(
+        "print", "first", F.coalesce("root", "print").alias("root")
+    )
+    return grouped.select("print", "root"), grouped.groupBy("root").agg(F.min("first").alias("first"))
+
+
 def near_duplicate_groups(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """One row per document id: ``doc``, its ``print`` and ``component``, the smallest id it is linked to.
+    """One row per distinct id and text: ``doc``, its ``print`` and ``component``, the smallest id it is linked to.
 
     Links are fingerprints at most two bits apart, followed to their end. Documents without words share the
-    fingerprint 0 and are linked like any others. An empty table gives an empty result. Rows that repeat
-    an id count as one document with all their shingles.
+    fingerprint 0 and are linked like any others. An empty table gives an empty result. Different texts
+    with the same id, or without one, are documents of their own; ``component`` is NULL when no text of the
+    group has an id.
     """
     prints = kept(fingerprints(documents, id_col, text_col, shingle_words))
-    distinct = prints.groupBy("print").agg(F.min("doc").alias("first"))
-    groups = connected_components(kept(_links(distinct))).withColumnRenamed("node", "print")
-    grouped = distinct.join(groups, "print", "left").select(
-        "print", "first", F.coalesce("root", "print").alias("root")
-    )
-    smallest = grouped.groupBy("root").agg(F.min("first").alias("component"))
-    labels = grouped.join(smallest, "root").select("print", "component")
+    roots, firsts = _grouped(prints)
+    labels = roots.join(firsts, "root").select("print", F.col("first.doc").alias("component"))
     return prints.join(labels, "print").select("doc", "print", "component")
 
 
 def keep_one_per_group(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """The input rows whose id is the smallest of their near-duplicate group."""
-    groups = near_duplicate_groups(documents, id_col, text_col, shingle_words)
-    first = groups.where("doc = component").select(F.col("doc").alias("_doc"))
-    rows = documents.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"))
-    return rows.join(first, F.col("_id") == F.col("_doc"), "left_semi").select(row_with(documents.columns))
+    """One input row of each near-duplicate group: that with the smallest id, or any if none has an id.
+
+    Of rows that repeat both id and text one is kept.
+    """
+    _, firsts = _grouped(kept(fingerprints(documents, id_col, text_col, shingle_words)))
+    rows = documents.select(F.struct("*").alias("_row"), *_row_key(id_col, text_col))
+    chosen = rows.join(firsts.select("first.h1", "first.h2"), ["h1", "h2"], "left_semi")
+    return chosen.dropDuplicates(["h1", "h2"]).select(row_with(documents.columns))
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

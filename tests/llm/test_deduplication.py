@@ -57,6 +57,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert "tree" in left.columns
 
 
+def test_rows_without_or_with_repeated_ids(spark):
+    a, b, c, d = (" ".join(f"{name}{i * i}" for i in range(50)) for name in "abcd")
+    rows = [(None, a), (None, b), (None, b), (None, c), (5, c), (7, d), (7, d), (7, "other words"), (8, "Other  words"), (9, d)]
+    left = keep_one_per_group(with_clashes(frame(spark, rows))).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, a), (0, b), (5, c), (7, d), (7, "other words")]
+    groups = near_duplicate_groups(frame(spark, rows)).collect()
+    want = [(0, 0), (0, 0), (0, 5), (5, 5), (7, 7), (7, 7), (8, 7), (9, 7)]
+    assert sorted((r.doc or 0, r.component or 0) for r in groups) == want
+
+
 def test_every_pair_of_bits_is_dropped_by_some_mask():
     masks = covering_masks(2)
     assert len(masks) == 7
