@@ -3,7 +3,8 @@
 Each document is exploded into lines; a line's key is the trimmed line with A-Z lower-cased, held as
 two independent 64-bit hashes. Per key the smallest and the largest document id say whether more than
 one document has it and which document keeps it, so the shuffle combines a common line on the map
-side and moves two numbers per key, never a list of documents. The lines to drop go back to their
+side and moves two numbers per key, never a list of documents; only a higher threshold than two
+documents needs a distinct count. The lines to drop go back to their
 document as positions, and the text is cut at those positions; texts are not exploded again.
 """
 
@@ -45,22 +46,26 @@ def drop_shared_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     min_chars: int = MIN_KEY_CHARS,
+    min_documents: int = 2,
 ) -> DataFrame:
     """Every input row with shared lines removed from its text, plus ``n_lines`` and ``n_dropped``.
 
-    A line whose key has at least ``min_chars`` characters and occurs in two or more documents stays
+    A line whose key has at least ``min_chars`` characters and occurs in ``min_documents`` (2 or more) documents or more stays
     only in the document with the smallest id, with all its repeats there. NULL and empty texts are
     one empty line and come back as the empty text, as does a text that loses all its lines. Rows that
     repeat an id count as one document; a row without an id keeps its lines. Input columns named
     ``n_lines`` or ``n_dropped`` are replaced.
     """
+    if min_documents < 2:
+        raise ValueError("a shared line is in two documents at least")
+    several = F.max("doc") > F.min("doc") if min_documents == 2 else F.count_distinct("doc") >= min_documents
     keys = kept(_line_keys(documents, id_col, text_col, min_chars))
     # Stored, so that the join below deals its rows anew and Spark can split the lines of a hot key.
     shared = kept(
         keys.groupBy("h1", "h2")
-        .agg(F.min("doc").alias("keeper"), F.max("doc").alias("last"))
-        .where("keeper < last")
-        .drop("last")
+        .agg(F.min("doc").alias("keeper"), several.alias("several"))
+        .where("several")
+        .drop("several")
     )
     drops = (
         keys.join(shared, ["h1", "h2"])

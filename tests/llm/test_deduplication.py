@@ -16,7 +16,8 @@ from martforge.llm.line_dedup import drop_shared_lines
 from martforge.llm.simhash import covering_masks, keep_one_per_group, near_duplicate_groups
 
 
-def test_shared_lines_stay_in_the_first_document_only(spark):
+@pytest.mark.parametrize("least", [2, 5])
+def test_shared_lines_stay_in_the_first_document_only(spark, least):
     rows = documents()
     key = lambda line: lower(line).strip(" \t\n\v\f\r")
     holders: dict[str, set[int]] = {}
@@ -26,9 +27,9 @@ def test_shared_lines_stay_in_the_first_document_only(spark):
     want = {}
     for doc, text in rows:
         lines = (text or "").split("\n")
-        stay = [x for x in lines if len(key(x)) < 10 or min(holders[key(x)]) == doc]
+        stay = [x for x in lines if len(key(x)) < 10 or len(holders[key(x)]) < least or min(holders[key(x)]) == doc]
         want[doc] = ("\n".join(stay), len(lines), len(lines) - len(stay))
-    got = drop_shared_lines(with_clashes(frame(spark, rows))).collect()
+    got = drop_shared_lines(with_clashes(frame(spark, rows)), min_documents=least).collect()
     assert {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in got} == want
     assert all(r.items == "kept" for r in got)
     assert sum(w[2] for w in want.values()) > 20
