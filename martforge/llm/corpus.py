@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,24 @@ def kept(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
+    """As ``kept``, but in Parquet: smaller, and later steps read only the columns they need."""
+    path = f"{checkpoint_dir(frame.sparkSession).rstrip('/')}/step-{uuid.uuid4().hex}"
+    frame.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """All rows, or about ``size`` of them if there are more: those whose hashed key is below a threshold.
+
+    No rows are sorted or gathered for the choice, and it is the same however the rows are dealt.
+    """
+    total, steps = rows.count(), 1 << 40
+    if total <= size:
+        return rows
+    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(steps)) < steps * size // total)
+
+
 def row_with(columns: list[str], row: str = "_row", **made: Column) -> list[Column]:
     """The fields of the struct column ``row``, those named in ``made`` replaced, new ones appended."""
     own = [made.get(c, F.col(row)[c]).alias(c) for c in columns]
