@@ -44,10 +44,12 @@ _ENDS = b".,;:!?\n\x0b\x0c\r"
 _BREAK = b"."
 _TO_WORDS = bytes.maketrans(_ENDS + bytes(range(65, 91)), _BREAK * len(_ENDS) + bytes(range(97, 123)))
 
+# What only these functions read, an entry per word of the shard, is kept as bytes: 32-bit places in the shard's
+# lists of words or phrases, and the 64-bit ids of the words.
 _WORDS = pa.schema([("lang", pa.string()), ("words", pa.list_(pa.string())), ("n", pa.list_(pa.int64())),
-                    ("places", pa.list_(pa.int32()))])
+                    ("places", pa.binary())])
 _PHRASES = pa.schema([("shard", pa.int64()), ("source", pa.list_(pa.int64())), ("word", pa.list_(pa.int64())),
-                      ("n", pa.list_(pa.int64())), ("places", pa.list_(pa.int32())), ("text", pa.list_(pa.int64()))])
+                      ("n", pa.list_(pa.int64())), ("places", pa.binary()), ("text", pa.binary())])
 
 
 def _count_words(texts: list[bytes]) -> tuple[list, np.ndarray, np.ndarray]:
@@ -69,7 +71,7 @@ def _word_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(lang: str) -> pa.RecordBatch:
         words, counts, places = _count_words(held.pop(lang))
         size.pop(lang)
-        row = [[lang], [pa.array(words, pa.binary()).cast(pa.string())], [counts], [places]]
+        row = [[lang], [pa.array(words, pa.binary()).cast(pa.string())], [counts], [places.astype("i4").tobytes()]]
         return pa.record_batch([pa.array(v, f.type) for v, f in zip(row, _WORDS)], _WORDS)
 
     for batch in batches:
@@ -106,21 +108,23 @@ def _longer_phrases(length: int):
         pairs, found, counts = np.unique(source * max(len(words), 1) + word, return_inverse=True, return_counts=True)
         places = np.full(len(text), -1, np.int32)
         places[begin] = found
-        return [shard, sources[pairs // max(len(words), 1)], words[pairs % max(len(words), 1)], counts, places, text]
+        lists = [sources[pairs // max(len(words), 1)], words[pairs % max(len(words), 1)], counts]
+        return [shard, *lists, places.tobytes(), text.tobytes()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                arrays = {c: batch[c][i].values for c in batch.schema.names if c != "shard"}
-                given = {c: None if v is None else v.to_numpy(zero_copy_only=False) for c, v in arrays.items()}
-                row = extend(batch["shard"][i].as_py(), given["places"], given.get("text"), given["at"], given["state"])
+                places = np.frombuffer(batch["places"][i].as_buffer(), np.int32)
+                text = np.frombuffer(batch["text"][i].as_buffer(), np.int64) if length > 1 else None
+                at, state = (batch[c][i].values.to_numpy(zero_copy_only=False) for c in ("at", "state"))
+                row = extend(batch["shard"][i].as_py(), places, text, at, state)
                 yield pa.record_batch([pa.array([v], f.type) for v, f in zip(row, _PHRASES)], _PHRASES)
 
     return run
 
 
 def _sql(schema: pa.Schema) -> str:
-    names = {pa.string(): "string", pa.int64(): "long", pa.int32(): "int"}
+    names = {pa.string(): "string", pa.int64(): "long", pa.binary(): "binary"}
     return ", ".join(
         f"{f.name} {f'array<{names[f.type.value_type]}>' if pa.types.is_list(f.type) else names[f.type]}" for f in schema
     )

@@ -40,7 +40,7 @@ def kept(frame: DataFrame) -> DataFrame:
 def stored(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """As ``kept``, but in Parquet: smaller, and later steps read only the columns they need."""
     path = f"{checkpoint_dir(frame.sparkSession).rstrip('/')}/step-{uuid.uuid4().hex}"
-    frame.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    frame.write.options(compression="zstd", maxRecordsPerFile=rows_per_file).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
