@@ -42,3 +42,14 @@ def asof_lookup(
         .where((F.col("_side") == 1) & F.col("_v").isNotNull())
     )
     return found.select(key, seq, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+
+
+def first_after(requests: DataFrame, rows: DataFrame, key: str, seq: str, into: str) -> DataFrame:
+    """Every request with ``into``: the smallest seq above its own under which ``rows`` hold its key, else NULL.
+
+    ``seq`` names a point that many rows share, such as an extract, so the points that hold one key are few
+    and fit into one array per key. That leaves an equi-join, in which no request meets more than one row.
+    """
+    points = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set(seq).alias("_points"))
+    later = F.array_min(F.filter("_points", lambda point: point > F.col(seq)))
+    return requests.join(points, key, "left").withColumn(into, later).drop("_points")

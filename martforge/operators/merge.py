@@ -1,8 +1,8 @@
-"""Merges for immutable Parquet tables: each returns the table's next version as a DataFrame.
+"""Merges for immutable Parquet tables.
 
-Parquet has no MERGE, UPDATE or DELETE, so upserts are joins whose result is written as a new
-table version (never over the folder being read). Two flavours exist for the type 1 dimension:
-``scd1_upsert`` applies one extract to the current dimension, ``scd1_replay`` computes the state
+Parquet has no MERGE, UPDATE or DELETE. Upserts write the rows they add or change as a new version of
+the table (never over the folder being read), and readers take each key's row from its newest version. Two flavours exist for the type 1 dimension:
+``scd1_changes`` gives the rows one extract adds or changes, ``scd1_replay`` computes the state
 after applying a whole ordered sequence of extracts in one pass. Both number new keys with
 ``assign_keys`` so they agree key for key.
 """
@@ -17,16 +17,9 @@ from pyspark.sql import functions as F
 from martforge.operators.keys import assign_keys
 
 
-def insert_if_absent(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add source rows whose keys are new; existing rows never change."""
-    fresh = source.join(target.select(*keys), list(keys), "left_anti")
-    return target.unionByName(fresh.select(*target.columns))
-
-
-def overwrite_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Insert or replace whole rows by key; keys absent from the source stay as they are."""
-    kept = target.join(source.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(source.select(*target.columns))
+def absent_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The source rows whose keys are new to the target; existing rows never change."""
+    return source.join(target.select(*keys), list(keys), "left_anti")
 
 
 def delete_rows(target: DataFrame, selected: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,7 +27,7 @@ def delete_rows(target: DataFrame, selected: DataFrame, keys: Sequence[str]) ->
     return target.join(selected.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def scd1_upsert(
+def scd1_changes(
     target: DataFrame,
     source: DataFrame,
     natural_key: str,
@@ -43,26 +36,20 @@ def scd1_upsert(
     changed_at: Column,
     base_key: int,
 ) -> DataFrame:
-    """Apply one extract to a type 1 dimension.
+    """The rows that applying one extract adds to a type 1 dimension or changes in it.
 
-    ``source`` holds one row per natural key. Known keys take the source attributes exactly (NULL
-    overwrites a value) and get ``changed_at`` as updated_at only when an attribute differs,
-    null-safely; unchanged rows keep their updated_at. New keys get keys above ``base_key``
-    (the current maximum, or 0). Surrogate keys never change.
+    ``source`` holds one row per natural key; of ``target`` only rows with these keys are needed. Known keys
+    take the source attributes exactly (NULL overwrites a value), compared null-safely; unchanged rows are
+    left out, so they keep their updated_at. New keys get keys above ``base_key`` (the current maximum, or
+    0). Surrogate keys never change.
     """
-    given = source.selectExpr(natural_key, "true AS _given", *[f"`{a}` AS `_new_{a}`" for a in attrs])
-    changed = " OR ".join(f"NOT `{a}` <=> `_new_{a}`" for a in attrs)
-    both = target.join(given, natural_key, "full_outer").withColumn("_take", F.expr(f"_given IS NOT NULL AND ({changed})"))
-    known = both.where(f"{key_col} IS NOT NULL").select(
-        key_col, natural_key,
-        *[F.expr(f"if(_take, `_new_{a}`, `{a}`) AS `{a}`") for a in attrs],
-        F.when(F.col("_take"), changed_at).otherwise(F.col("updated_at")).alias("updated_at"),
-    )
-    fresh = both.where(f"{key_col} IS NULL").selectExpr(natural_key, *[f"`_new_{a}` AS `{a}`" for a in attrs])
-    fresh = assign_keys(fresh, natural_key, key_col, base=base_key).select(
-        key_col, natural_key, *attrs, changed_at.alias("updated_at")
-    )
-    return known.unionByName(fresh)
+    old = target.selectExpr(natural_key, key_col, *[f"`{a}` AS `_old_{a}`" for a in attrs])
+    both = source.select(natural_key, *attrs).join(old, natural_key, "left")
+    changed = " OR ".join(f"NOT `{a}` <=> `_old_{a}`" for a in attrs)
+    columns = [key_col, natural_key, *attrs, changed_at.alias("updated_at")]
+    known = both.where(f"{key_col} IS NOT NULL AND ({changed})").select(*columns)
+    fresh = both.where(f"{key_col} IS NULL").select(natural_key, *attrs)
+    return known.unionByName(assign_keys(fresh, natural_key, key_col, base=base_key).select(*columns))
 
 
 def scd1_replay(

@@ -1,55 +1,29 @@
-"""The warehouse job: validate, land, build the mart, reconcile and log, one extract at a time.
-
-A warehouse is a folder on shared storage:
-
-* ``raw/<table>/load=<id>/_batch_id=<extract>/`` - landed rows. One write lands any number of
-  extracts; a reload writes a new load, and the extract's older one stops counting;
-* ``mart/<dimension>/load=<id>/`` - every build writes the dimensions as new versions;
-* ``mart/<fact>/load=<id>/month=<yyyymm>/`` - the facts by business month. A build writes anew only
-  the months its extract touches; all others stay where they are;
-* ``_commits/`` - an append-only catalog. A stage publishes by appending one commit naming every
-  part it wrote. Readers take, per part of a table, the newest committed load; files of
-  unpublished stages are never read and files being read are never changed;
-* ``runs/`` - the run log, appended: a ``running`` row at start and a finish row at the end.
-
-So a landing of five tables, or a build of five mart tables, is published all or nothing; a run
-stopped midway leaves the previous state readable and its start row logged as running. The job
-assumes a single writer per warehouse.
+"""The warehouse job: validate, land, build the mart, check, publish, reconcile and log, one extract at a time.
+
+Every stage writes a new version into the warehouse (``plans.warehouse``) and publishes it all or nothing, so
+a run stopped midway leaves the previous state readable and its start row logged as running. A mart version is
+published only if its keys, references and required values pass the gate (``plans.guard``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import time
-import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martforge import schemas as S
-from martforge.functions.expressions import business_date, date_key
-from martforge.operators.merge import insert_if_absent, overwrite_upsert, scd1_upsert
+from martforge.operators.merge import absent_rows, scd1_changes
 from martforge.plans.checks import CHECK_NAMES, reconcile
-from martforge.plans.mart import (
-    Mart,
-    apply_lines,
-    build_dim_date,
-    kept_rows,
-    order_versions,
-    replay_mart,
-)
+from martforge.plans.guard import LINE_AMOUNTS, BrokenMart, broken_rules
+from martforge.plans.mart import Mart, apply_lines, build_dim_date, kept_rows, order_versions
 from martforge.plans.runlog import run_log_latest_from
-from martforge.session import checkpoint_dir, tune
-from martforge.sources.commits import CommitLog, append_records, read_records
+from martforge.plans.warehouse import Landing, Warehouse, at_once
 from martforge.sources.contracts import check_file_contracts_from
-from martforge.sources.tables import Extracts, conform
+from martforge.sources.tables import Extracts
 
 
 class SchemaMismatchError(Exception):
@@ -68,153 +42,6 @@ class RunStopped(Exception):
     """The run was stopped on request (used to exercise restarts)."""
 
 
-# Months partition the facts; the column exists only in folder names.
-MONTH = "month"
-LOAD = "load"
-PARTITION = {**dict.fromkeys(S.SOURCE_TABLES, S.BATCH), "fact_orders": MONTH, "fact_order_items": MONTH}
-
-
-def month_of(date_key: str) -> Column:
-    return F.floor(F.col(date_key) / 100).cast("string")
-
-
-def new_warehouse_root(spark: SparkSession, name: str = "warehouse") -> str:
-    """A fresh folder under the cluster's shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def empty_extracts(spark: SparkSession) -> Extracts:
-    return Extracts(**{t: spark.createDataFrame([], S.raw_schema(t)) for t in S.SOURCE_TABLES})
-
-
-def at_once(*jobs: Callable[[], object]) -> list:
-    """Run independent Spark jobs concurrently, so that their tasks fill the cluster together.
-
-    The first failure is raised after every job has ended.
-    """
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        running = [pool.submit(job) for job in jobs]
-    return [job.result() for job in running]
-
-
-@dataclass
-class Landing:
-    """Raw rows of one table, written but unpublished: their load and the row count of each extract."""
-
-    load: str
-    rows: dict[str, int]
-
-
-class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = tune(spark)
-        self.root = root.rstrip("/")
-        self.commits = CommitLog(spark, self.root)
-        self._last_run_id: int | None = None
-        self._empty_mart: Mart | None = None
-
-    # --- stored tables ------------------------------------------------------------------------
-
-    def write(self, kind: str, table: str, rows: DataFrame) -> str:
-        """Write rows as a new load of a table, split by its partition column; returns the load's id."""
-        load, by = uuid.uuid4().hex, PARTITION.get(table)
-        # Rebalancing gives each partition few files and splits large ones.
-        writer = rows.hint("rebalance", by).write.partitionBy(by) if by else rows.write
-        writer.parquet(f"{self.root}/{kind}/{table}/{LOAD}={load}")
-        return load
-
-    def read(self, kind: str, table: str, schema: T.StructType, loads: dict[str | None, str]) -> DataFrame:
-        """The given parts of a table, each from the load named for it. Loads never change, so the
-        frame keeps describing this state after later runs."""
-        if not loads:
-            return self.spark.createDataFrame([], schema)
-        by, parts = PARTITION.get(table), {}
-        for part, load in loads.items():
-            parts.setdefault(load, []).append(part)
-        stored = T.StructType([*schema.fields, T.StructField(LOAD, T.StringType())])
-        if by and by not in schema.names:
-            stored.add(by, T.StringType())
-        folder = f"{self.root}/{kind}/{table}"
-        rows = self.spark.read.schema(stored).option("basePath", folder).parquet(
-            *[f"{folder}/{LOAD}={load}" for load in parts]
-        )
-        if by:  # a condition on folder names alone: other partitions are not read
-            rows = rows.where(reduce(or_, [(F.col(LOAD) == ld) & F.col(by).isin(own) for ld, own in parts.items()]))
-        return rows.select(*schema.names)
-
-    # --- raw layer ----------------------------------------------------------------------------
-
-    def raw(self, table: str, batch: str | None = None) -> DataFrame:
-        loads = self.commits.newest("raw", table)
-        if batch is not None:
-            loads = {b: load for b, load in loads.items() if b == batch}
-        return self.read("raw", table, S.raw_schema(table), loads)
-
-    def raw_extracts(self, batch: str | None = None) -> Extracts:
-        frames = at_once(*[partial(self.raw, t, batch) for t in S.SOURCE_TABLES])
-        return Extracts(**dict(zip(S.SOURCE_TABLES, frames)))
-
-    def stage(self, tables: dict[str, DataFrame], loaded_at: dt.datetime) -> dict[str, Landing]:
-        """Write the rows of all extracts in ``tables`` in one pass per table, without publishing them."""
-        def write(table: str) -> tuple[str, dict]:
-            rows = tables[table].withColumn(S.LOADED, F.lit(loaded_at).cast("timestamp"))
-            load = self.write("raw", table, conform(rows, S.raw_schema(table)))
-            stored = self.spark.read.schema(f"{S.BATCH} string").parquet(f"{self.root}/raw/{table}/{LOAD}={load}")
-            return load, dict(stored.groupBy(S.BATCH).count().collect())  # one row per extract
-
-        done = at_once(*[partial(write, t) for t in tables])
-        return {t: Landing(load, rows) for t, (load, rows) in zip(tables, done)}
-
-    def land(self, batch: str, staged: dict[str, Landing]) -> dict[str, int]:
-        """Publish one extract's staged rows of each table together; returns row counts.
-
-        They replace what the extract had in these tables, also where no row is staged for it.
-        """
-        self.commits.commit([("raw", t, batch, landing.load) for t, landing in staged.items()])
-        return {t: landing.rows.get(batch, 0) for t, landing in staged.items()}
-
-    # --- mart ---------------------------------------------------------------------------------
-
-    def empty_mart(self) -> Mart:
-        """The mart of no extracts (Unknown members only); planned once, it gives table schemas."""
-        if self._empty_mart is None:
-            self._empty_mart = replay_mart(empty_extracts(self.spark))
-        return self._empty_mart
-
-    def mart_table(self, table: str, loads: dict[str | None, str] | None = None) -> DataFrame:
-        """A published mart table, or the given loads of it; before the first build, the empty one."""
-        loads = self.commits.newest("mart", table) if loads is None else loads
-        empty = self.empty_mart().table(table)
-        return self.read("mart", table, empty.schema, loads) if loads or table in PARTITION else empty
-
-    def mart(self) -> dict[str, DataFrame]:
-        self.empty_mart()
-        return dict(zip(S.MART_TABLES, at_once(*[partial(self.mart_table, t) for t in S.MART_TABLES])))
-
-    def register_views(self) -> None:
-        """Make every stored table readable by name in SQL: raw_<table>, the mart's tables and run_log."""
-        for t in S.SOURCE_TABLES:
-            self.raw(t).createOrReplaceTempView(f"raw_{t}")
-        for name, table in self.mart().items():
-            table.createOrReplaceTempView(name)
-        self.runs().createOrReplaceTempView("run_log")
-
-    # --- run log ------------------------------------------------------------------------------
-
-    def log(self, row: dict) -> None:
-        append_records(self.spark, f"{self.root}/runs", f"{row['run_id']:012d}-{row['status']}", [row])
-
-    def runs(self) -> DataFrame:
-        return read_records(self.spark, f"{self.root}/runs", S.RUN_LOG_SCHEMA)
-
-    def next_run_id(self) -> int:
-        """One above the highest logged run id; read from the log once, then counted (one writer)."""
-        if self._last_run_id is None:
-            self._last_run_id = self.runs().agg(F.max("run_id")).first()[0] or 0
-        self._last_run_id += 1
-        return self._last_run_id
-
-
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -233,88 +60,94 @@ def contract_breaches(files: DataFrame) -> dict[str, str]:
     return {batch: f"extract {batch}: " + "; ".join(lines) for batch, lines in breaches.items()}
 
 
+def write_dimension(wh: Warehouse, version: str, table: str, source: DataFrame, changed_at: Column) -> None:
+    """Write the customers or products of an extract that are new to their dimension or changed."""
+    natural, key, attrs = {
+        "dim_customer": ("customer_id", "customer_key", S.DIM_CUSTOMER_ATTRS),
+        "dim_product": ("product_id", "product_key", S.DIM_PRODUCT_ATTRS),
+    }[table]
+    kept = kept_rows(source, natural)
+    top = wh.rows("mart", table, wh.mart_versions(table)).agg(F.max(key)).first()[0]
+    changes = scd1_changes(
+        wh.mart_table(table, of=kept), kept, natural, key, attrs, changed_at.cast("timestamp"), max(top or 0, 0)
+    )
+    wh.write("mart", table, version, changes)
+
+
+def write_orders(wh: Warehouse, version: str, raw: Extracts) -> None:
+    """Write the order facts of an extract, whose customers this version already holds."""
+    kept = kept_rows(raw.orders, "order_id")
+    customers = wh.mart_table("dim_customer", of=kept, unpublished=version).withColumn("first_seq", F.lit(""))
+    orders = order_versions(kept, raw.order_items, raw.payments, customers)
+    wh.write("mart", "fact_orders", version, orders.select(*S.FACT_ORDERS_COLUMNS))
+
+
+def write_lines(wh: Warehouse, version: str, raw: Extracts) -> None:
+    """Write the line facts of an extract, whose orders and products this version already holds."""
+    kept = kept_rows(raw.order_items, "order_item_id")
+    orders, products = (wh.mart_table(t, of=kept, unpublished=version) for t in ("fact_orders", "dim_product"))
+    wh.write("mart", "fact_order_items", version, apply_lines(kept, orders, products).select(*S.FACT_ORDER_ITEMS_COLUMNS))
+
+
+def missing_required(kept_orders: DataFrame) -> dict[str, int]:
+    """How many orders lack each value that an order fact can't do without; empty if none does."""
+    found = kept_orders.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in S.ORDER_REQUIRED]).first()
+    return {c: found[c] for c in S.ORDER_REQUIRED if found[c]}
+
+
 def build_extract(wh: Warehouse, batch: str, now: dt.datetime) -> dict[str, DataFrame]:
     """Apply one landed extract to the published mart and publish all five tables together.
 
-    Returns the facts of the months it wrote, which hold all facts that carry the extract's id.
+    Returns the fact rows that it wrote.
     """
-    raw, cur = wh.raw_extracts(batch), wh.mart()
-    kept_orders = kept_rows(raw.orders, "order_id")
-    known = cur["fact_orders"].select("order_id", month_of("date_key").alias("was"))
-    day = date_key(business_date("ordered_at"))
-    probe = kept_orders.withColumn("date_key", day).join(known, "order_id", "left").agg(
-        *[F.count_if(F.col(c).isNull()).alias(c) for c in S.ORDER_REQUIRED],
-        F.collect_set(month_of("date_key")).alias("now"), F.collect_set("was").alias("was"),
+    seed_mart(wh)
+    raw, version = wh.raw_extracts(batch), wh.new_version()
+
+    def write_days() -> None:
+        known = wh.rows("mart", "dim_date", wh.mart_versions("dim_date"))
+        wh.write("mart", "dim_date", version, absent_rows(known, build_dim_date(raw.orders), ["date_key"]))
+
+    missing, *_ = at_once(
+        lambda: missing_required(kept_rows(raw.orders, "order_id")), write_days,
+        lambda: write_dimension(wh, version, "dim_customer", raw.customers, F.lit(now)),
+        lambda: write_dimension(wh, version, "dim_product", raw.products, F.lit(now)),
     )
-    top_keys = [cur[t].agg(F.max(k)) for t, k in (("dim_customer", "customer_key"), ("dim_product", "product_key"))]
-    found, *bases = at_once(probe.first, *[top.first for top in top_keys])
-    if missing := {c: found[c] for c in S.ORDER_REQUIRED if found[c]}:
+    if missing:
         raise NotNullViolation(f"orders of {batch} without a required value: {missing}")
-    base_c, base_p = (max(b[0] or 0, 0) for b in bases)
-
-    changed_at = F.lit(now).cast("timestamp")
-    dimensions = {
-        "dim_customer": scd1_upsert(
-            cur["dim_customer"], kept_rows(raw.customers, "customer_id"), "customer_id", "customer_key",
-            S.DIM_CUSTOMER_ATTRS, changed_at, base_c,
-        ).select(*S.DIM_CUSTOMER_COLUMNS),
-        "dim_product": scd1_upsert(
-            cur["dim_product"], kept_rows(raw.products, "product_id"), "product_id", "product_key",
-            S.DIM_PRODUCT_ATTRS, changed_at, base_p,
-        ).select(*S.DIM_PRODUCT_COLUMNS),
-        "dim_date": insert_if_absent(cur["dim_date"], build_dim_date(raw.orders), ["date_key"]),
-    }
-    # The orders need the new customers' keys and the lines those of orders and products. The dimensions
-    # are written first, then both facts together; rows that two jobs need are kept in between.
-    written = at_once(*[partial(wh.write, "mart", t, rows) for t, rows in dimensions.items()])
-    loads = {t: {None: load} for t, load in zip(dimensions, written)}
-    every_known = wh.mart_table("dim_customer", loads["dim_customer"]).withColumn("first_seq", F.lit(""))
-    orders = order_versions(kept_orders, raw.order_items, raw.payments, every_known)
-    orders = orders.select(*S.FACT_ORDERS_COLUMNS).persist()
-
-    def write_lines() -> dict[str | None, str]:
-        orders_now = overwrite_upsert(cur["fact_orders"], orders, ["order_id"])
-        products_now = wh.mart_table("dim_product", loads["dim_product"])
-        lines = apply_lines(kept_rows(raw.order_items, "order_item_id"), orders_now, products_now)
-        lines = lines.select(*S.FACT_ORDER_ITEMS_COLUMNS).persist()
-        known = cur["fact_order_items"].select("order_item_id", month_of("date_key").alias("was"))
-        found = lines.join(known, "order_item_id", "left").agg(
-            F.collect_set(month_of("date_key")).alias("now"), F.collect_set("was").alias("was")
-        ).first()
-        months = _write_months(wh, "fact_order_items", lines, "order_item_id", {*found.now, *found.was})
-        lines.unpersist()
-        return months
-
-    loads["fact_orders"], loads["fact_order_items"] = at_once(
-        lambda: _write_months(wh, "fact_orders", orders, "order_id", {*found.now, *found.was}), write_lines
-    )
-    orders.unpersist()
-    wh.commits.commit([("mart", t, part, load) for t, parts in loads.items() for part, load in parts.items()])
-    return {t: wh.mart_table(t, loads[t]) for t in ("fact_orders", "fact_order_items")}
+    write_orders(wh, version, raw)
+    write_lines(wh, version, raw)
+    publish_checked(wh, version, batch)
+    return {t: wh.rows("mart", t, [version]) for t in ("fact_orders", "fact_order_items")}
+
+
+def publish_checked(
+    wh: Warehouse, version: str, extract: str | None = None, complete: bool = False, may_lack: tuple[str, ...] = LINE_AMOUNTS
+) -> None:
+    """Publish a written mart version if its rows keep all rules; else the mart stays as it was."""
+    written = {t: wh.rows("mart", t, [version]) for t in S.MART_TABLES}
+    before = {t: [] if complete else wh.mart_versions(t) for t in ("dim_date", "dim_customer", "dim_product")}
+    dimensions = {t: wh.rows("mart", t, [*versions, version]) for t, versions in before.items()}
+    if broken := broken_rules(written, dimensions, may_lack):
+        raise BrokenMart(broken)
+    wh.publish("mart", version, S.MART_TABLES, extract, complete)
 
 
-def _write_months(wh: Warehouse, table: str, rows: DataFrame, key: str, months: set[str]) -> dict[str | None, str]:
-    """Upsert fact rows into the months that they enter or leave; returns the load of each month."""
-    if not months:
-        return {}
-    now = {m: load for m, load in wh.commits.newest("mart", table).items() if m in months}
-    merged = overwrite_upsert(wh.mart_table(table, now), rows, [key])
-    return dict.fromkeys(months, wh.write("mart", table, merged.withColumn(MONTH, month_of("date_key"))))
+def publish_mart(wh: Warehouse, mart: Mart, may_lack: tuple[str, ...] = LINE_AMOUNTS) -> None:
+    """Replace the whole published mart by the given tables together, if they keep all rules."""
+    version = wh.new_version()
+    at_once(*[partial(wh.write, "mart", t, version, mart.table(t)) for t in S.MART_TABLES])
+    publish_checked(wh, version, complete=True, may_lack=may_lack)
 
 
-def publish_mart(wh: Warehouse, mart: Mart) -> None:
-    """Replace the whole published mart by the given tables, in one commit."""
-    def write(table: str) -> list[tuple[str, str, str | None, str]]:
-        by, rows = PARTITION.get(table), mart.table(table)
-        if by is None:
-            return [("mart", table, None, wh.write("mart", table, rows))]
-        load = wh.write("mart", table, rows.withColumn(by, month_of("date_key")))
-        stored = wh.spark.read.schema(f"{by} string").parquet(f"{wh.root}/mart/{table}/{LOAD}={load}")
-        # Months that only the old version has now point at the new load, where they are empty.
-        months = {r[0] for r in stored.distinct().collect()} | wh.commits.newest("mart", table).keys()
-        return [("mart", table, month, load) for month in months]
+def seed_mart(wh: Warehouse) -> None:
+    """Give a new warehouse its empty mart, which holds the Unknown members only."""
+    if not wh.mart_versions("dim_date"):
+        publish_mart(wh, wh.empty_mart())
 
-    wh.commits.commit([entry for entries in at_once(*[partial(write, t) for t in S.MART_TABLES]) for entry in entries])
+
+def merge_versions(wh: Warehouse) -> None:
+    """Write the current mart as one complete version, so that readers have nothing to merge any more."""
+    publish_mart(wh, Mart(**wh.mart()))
 
 
 def reconcile_extract(wh: Warehouse, batch: str, facts: dict[str, DataFrame]) -> list[dict]:
@@ -407,7 +240,7 @@ def run_all(wh: Warehouse, source: Extracts, files: DataFrame, batches: list[str
     for b in batches:
         try:
             run_extract(wh, b, staged, breaches.get(b), stop_after_landing=(b == stop_at))
-        except (SchemaMismatchError, NotNullViolation, ReconciliationError, RunStopped):
+        except (SchemaMismatchError, NotNullViolation, BrokenMart, ReconciliationError, RunStopped):
             continue
 
 
@@ -426,15 +259,3 @@ def run_summary(runs: DataFrame) -> DataFrame:
         failed.alias("failed_checks"),
         landed.alias("rows_landed"),
     )
-
-
-def mart_from_warehouse(wh: Warehouse) -> Mart:
-    """The published mart as a Mart of tables (per-extract versions are not kept by the job)."""
-    m = wh.mart()
-    empty = wh.empty_mart()
-    return Mart(
-        dim_date=m["dim_date"], dim_customer=m["dim_customer"], dim_product=m["dim_product"],
-        fact_orders=m["fact_orders"], fact_order_items=m["fact_order_items"],
-        order_versions=empty.order_versions, line_versions=empty.line_versions,
-        kept_orders=empty.kept_orders, kept_lines=empty.kept_lines, failed=empty.failed,
-    )

@@ -19,7 +19,7 @@ extract's raw rows with the facts it wrote.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,14 +49,14 @@ class Mart:
     dim_product: DataFrame
     fact_orders: DataFrame
     fact_order_items: DataFrame
-    # One row per (order_id, extract) / (order_item_id, extract) that an extract wrote.
-    order_versions: DataFrame
-    line_versions: DataFrame
+    # What only a replay knows. One row per (order_id, extract) / (order_item_id, extract) that an extract wrote.
+    order_versions: DataFrame | None = None
+    line_versions: DataFrame | None = None
     # Raw rows reduced to one per key and extract, all extracts (the reconciliation source side).
-    kept_orders: DataFrame
-    kept_lines: DataFrame
+    kept_orders: DataFrame | None = None
+    kept_lines: DataFrame | None = None
     # Extract ids whose facts were refused, ascending.
-    failed: list[str]
+    failed: list[str] = field(default_factory=list)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge import schemas as S
-from martforge.plans.job import Warehouse, new_warehouse_root, publish_mart
+from martforge.plans.job import publish_mart
 from martforge.plans.mart import replay_mart
+from martforge.plans.warehouse import Warehouse, new_warehouse_root
 from martforge.sources.tables import read_extracts
 
 REQUIRED = {"orders": S.ORDER_REQUIRED, "order_items": ["quantity", "unit_price_cents", "line_total_cents"]}

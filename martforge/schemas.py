@@ -102,7 +102,12 @@ FACT_ORDER_ITEMS_COLUMNS = [
     "quantity", "unit_price_cents", "line_total_cents", "line_cost_cents",
     "gross_margin_cents", BATCH,
 ]
-MART_TABLES = ["dim_date", "dim_customer", "dim_product", "fact_orders", "fact_order_items"]
+# The column that identifies a row of each mart table across builds.
+MART_KEYS = {
+    "dim_date": "date_key", "dim_customer": "customer_id", "dim_product": "product_id",
+    "fact_orders": "order_id", "fact_order_items": "order_item_id",
+}
+MART_TABLES = list(MART_KEYS)
 
 # Order columns a fact row cannot do without; a kept raw order lacking one fails its extract.
 ORDER_REQUIRED = [

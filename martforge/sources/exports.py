@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from martforge import schemas as S
-from martforge.sources.commits import file_system
+from martforge.sources.records import file_system
 
 # CSV dialect of the bulk loader: no header, comma, double quotes around fields that need them
 # and doubled quotes inside. Spaces are kept as they are, timestamps carry microseconds and a UTC

@@ -3,160 +3,98 @@
 Each order counts once, in its latest version: a row from the greatest extract id holding it.
 A re-sent order therefore moves from its old day and amount to its new ones, whatever its age.
 
-* ``applyInPandasWithState`` keyed by order_id keeps each order's counted version in the state
-  store (checkpointed, so it survives restarts). When a better version arrives it emits two
-  corrections: minus one order and the old amount on the old day, plus one and the new amount
-  on the new day. No watermark: rows of any age are accepted.
-* A ``foreachBatch`` sink folds the corrections into the per-day table. That table holds one row
-  per calendar day, so rewriting it per micro-batch costs the calendar's size, not the data's.
-  Each new version is committed under its micro-batch id; a replayed micro-batch finds its
-  commit and writes nothing, so corrections are applied exactly once.
-
-The version order within an extract is fixed (a row with a business date first, then landing
-time, order instant and amount), so the counted row does not depend on how rows are split into
-micro-batches.
+A ``foreachBatch`` sink keeps two tables, each with one folder per micro-batch:
+
+* ``orders``: the version of every order that the micro-batch brought, if it beats all earlier ones;
+* ``days``: the totals per calendar day. They are the previous micro-batch's, minus the versions that were
+  beaten, plus those that beat them. That table has one row per day, so writing it again costs the
+  calendar's size, not the data's.
+
+Both depend on earlier folders only, so a replayed micro-batch writes the same folders again and counts once.
+The version order within an extract is fixed (a row with a business date first, then landing time, order
+instant and amount), so the counted row does not depend on how rows are split into micro-batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from martforge import schemas as S
 from martforge.functions.expressions import business_date
-from martforge.sources.commits import CommitLog
-
-_VERSION = T.StructType([
-    T.StructField("batch", T.StringType()),
-    T.StructField("has_day", T.BooleanType()),
-    T.StructField("loaded_us", T.LongType()),
-    T.StructField("ordered_us", T.LongType()),
-    T.StructField("total", T.LongType()),
-    T.StructField("day", T.IntegerType()),
-])
-_CORRECTION = T.StructType([
-    T.StructField("day", T.IntegerType()),
-    T.StructField("d_orders", T.LongType()),
-    T.StructField("d_total", T.LongType()),
-])
-DAY_SCHEMA = T.StructType([
-    T.StructField("business_date", T.DateType()),
-    T.StructField("orders", T.LongType()),
-    T.StructField("total_cents", T.DecimalType(38, 0)),
-])
-_NO_INSTANT = -(2**63)
-
-
-def _versions(orders: DataFrame) -> DataFrame:
-    """Order rows reduced to what ranks and counts a version."""
-    return orders.select(
-        "order_id",
-        F.col(S.BATCH).alias("batch"),
-        F.col("ordered_at").isNotNull().alias("has_day"),
-        F.unix_micros(S.LOADED).alias("loaded_us"),
-        F.coalesce(F.unix_micros("ordered_at"), F.lit(_NO_INSTANT)).alias("ordered_us"),
-        F.coalesce(F.col("total_cents"), F.lit(0)).cast("long").alias("total"),
-        F.unix_date(business_date("ordered_at")).alias("day"),
-    )
+from martforge.sources.records import file_system
 
+# Compared from left to right, the greatest wins; ``day`` follows from the instant.
+_VERSION = "struct<batch: string, has_day: boolean, loaded: timestamp, ordered: timestamp, total: bigint, day: date>"
+_ORDERS = f"order_id bigint, latest {_VERSION}"
+_DAYS = "business_date date, orders bigint, total_cents decimal(38,0)"
 
-def _count_latest_step():
-    """The state function, built here so it is shipped to Python workers by value."""
-
-    def rank(v) -> tuple:
-        return (v[0], bool(v[1]), int(v[2]), int(v[3]), int(v[4]))
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        old = state.get if state.exists else None
-        best = old
-        for pdf in batches:
-            for v in pdf[["batch", "has_day", "loaded_us", "ordered_us", "total", "day"]].itertuples(index=False):
-                if best is None or rank(v) > rank(best):
-                    best = tuple(v)
-        if best is None or (old is not None and rank(best) == rank(old)):
-            yield pd.DataFrame({"day": [], "d_orders": [], "d_total": []})
-            return
-        days, d_orders, d_total = [], [], []
-        if old is not None and old[1]:
-            days.append(int(old[5]))
-            d_orders.append(-1)
-            d_total.append(-int(old[4]))
-        if best[1]:
-            days.append(int(best[5]))
-            d_orders.append(1)
-            d_total.append(int(best[4]))
-        state.update((best[0], bool(best[1]), int(best[2]), int(best[3]), int(best[4]),
-                      None if pd.isna(best[5]) else int(best[5])))
-        yield pd.DataFrame({"day": days, "d_orders": d_orders, "d_total": d_total})
-
-    return step
-
-
-def corrections(orders: DataFrame) -> DataFrame:
-    """Per-day corrections from a stream of order rows (one state entry per order)."""
-    return _versions(orders).groupBy("order_id").applyInPandasWithState(
-        _count_latest_step(), _CORRECTION, _VERSION, "append", GroupStateTimeout.NoTimeout
+
+def order_versions(orders: DataFrame) -> DataFrame:
+    """The best version of each order among the given rows."""
+    version = F.struct(
+        F.col(S.BATCH).alias("batch"), F.col("ordered_at").isNotNull().alias("has_day"), F.col(S.LOADED).alias("loaded"),
+        F.col("ordered_at").alias("ordered"), F.coalesce("total_cents", F.lit(0)).cast("long").alias("total"),
+        business_date("ordered_at").alias("day"),
     )
+    return orders.groupBy("order_id").agg(F.max(version).alias("latest"))
 
 
 class DailyRevenueSink:
-    """Folds corrections into the per-day table kept under ``root``."""
+    """Folds the orders of each micro-batch into the per-day table kept under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log: CommitLog | None = None
 
-    def log(self) -> CommitLog:
-        """The commit log, read once: the sink is the state's only writer."""
-        if self._log is None:
-            self._log = CommitLog(self.spark, self.root)
-        return self._log
+    def _read(self, table: str, columns: str, epochs: list[int]) -> DataFrame:
+        if not epochs:
+            return self.spark.createDataFrame([], columns)
+        rows = self.spark.read.schema(columns).parquet(*[f"{self.root}/{table}/epoch={e}" for e in epochs])
+        return rows.drop("epoch")
+
+    def epochs(self) -> list[int]:
+        """The micro-batches whose totals are written whole, ascending."""
+        files, path = file_system(self.spark, self.root)
+        done = files.globStatus(path(f"{self.root}/days/epoch=*/_SUCCESS")) or []
+        return sorted(int(f.getPath().getParent().getName().removeprefix("epoch=")) for f in done)
 
     def current(self) -> DataFrame:
-        path = self.log().newest("days", "daily_revenue").get(None)
-        if path is None:
-            return self.spark.createDataFrame([], DAY_SCHEMA)
-        return self.spark.read.schema(DAY_SCHEMA).parquet(path)
+        return self._read("days", _DAYS, self.epochs()[-1:])
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        log = self.log()
-        if log.has_epoch(epoch):
-            return
-        delta = batch.groupBy(F.date_from_unix_date("day").alias("business_date")).agg(
-            F.sum("d_orders").alias("_d_orders"),
-            F.sum(F.col("d_total").cast("decimal(38,0)")).alias("_d_total"),
+        before = [e for e in self.epochs() if e < epoch]
+        arrived = order_versions(batch)
+        known = self._read("orders", _ORDERS, before).join(arrived.select("order_id"), "order_id", "left_semi")
+        known = known.groupBy("order_id").agg(F.max("latest").alias("beaten"))
+        better = arrived.join(known, "order_id", "left").where("beaten IS NULL OR latest > beaten")
+        stored = f"{self.root}/orders/epoch={epoch}"
+        better.write.mode("overwrite").parquet(stored)
+        better = self.spark.read.schema(better.schema).parquet(stored)
+
+        def part(version: str, sign: int) -> DataFrame:
+            day, total = F.col(f"{version}.day"), F.col(f"{version}.total").cast("decimal(38,0)")
+            return better.where(day.isNotNull()).select(
+                day.alias("business_date"), F.lit(sign).cast("long").alias("orders"), (total * sign).alias("total_cents")
+            )
+
+        days = self._read("days", _DAYS, before[-1:]).unionByName(part("latest", 1)).unionByName(part("beaten", -1))
+        days = days.groupBy("business_date").agg(
+            F.sum("orders").alias("orders"), F.sum("total_cents").cast("decimal(38,0)").alias("total_cents")
         )
-        zero = F.lit(0).cast("decimal(38,0)")
-        merged = self.current().join(delta, "business_date", "full_outer").select(
-            "business_date",
-            (F.coalesce("orders", F.lit(0)) + F.coalesce("_d_orders", F.lit(0))).cast("long").alias("orders"),
-            (F.coalesce("total_cents", zero) + F.coalesce("_d_total", zero)).cast("decimal(38,0)").alias("total_cents"),
-        ).where(F.col("orders") != 0)
-        path = log.new_path("days")
-        merged.write.parquet(path)
-        log.commit([("days", "daily_revenue", None, path)], epoch)
+        days.where("orders <> 0").write.mode("overwrite").parquet(f"{self.root}/days/epoch={epoch}")
 
 
 def start_daily_revenue(
     order_stream: DataFrame, state_root: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     sink = DailyRevenueSink(order_stream.sparkSession, state_root)
-    writer = (
-        corrections(order_stream).writeStream.foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    writer = order_stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def daily_revenue(spark: SparkSession, state_root: str) -> DataFrame:
-    """The per-day table as of the last committed micro-batch."""
-    return DailyRevenueSink(spark, state_root).current().where(F.col("orders") > 0)
+    """The per-day table as of the last whole micro-batch."""
+    return DailyRevenueSink(spark, state_root).current()

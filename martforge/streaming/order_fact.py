@@ -3,32 +3,29 @@
 One streaming query reads the four tables' arrivals as a union (each row tagged with its table,
 its columns in a per-table struct) and a ``foreachBatch`` sink:
 
-1. lands the micro-batch's rows, partitioned by table and extract, named in a commit for that micro-batch
-   (a replayed micro-batch finds its commit and lands nothing again);
-2. applies, in ascending extract order, every extract that is complete and not yet applied, with
-   the same rules as the batch build: kept row per key, the customer dimension first (type 1,
-   stable keys), then the order fact upsert. Each application writes new versions of both tables
-   and commits them together with the extract id, so an extract is applied once.
+1. writes the micro-batch's rows into a folder of their own, partitioned by table and extract; a replayed
+   micro-batch writes the same folder again, so no row counts twice;
+2. applies, in ascending extract order, every extract that is complete and not yet applied, with the steps of
+   the warehouse job: the customer dimension first (type 1, stable keys), then the order facts. An
+   application adds only the rows that the extract holds, as a new version that readers see once it is whole.
 
 Rows arrive in ascending landing order, so an extract is complete once every table has shown a
 row of a later extract; ``flush`` applies the extracts still waiting when the input is known to
-be complete. An extract whose kept orders lack a required value changes nothing.
+be complete. An extract whose kept orders lack a required value changes no orders.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from martforge import schemas as S
-from martforge.operators.merge import overwrite_upsert, scd1_upsert
-from martforge.plans.mart import kept_rows, order_versions, replay_mart
-from martforge.plans.job import empty_extracts
-from martforge.sources.commits import CommitLog
+from martforge.plans.job import missing_required, seed_mart, write_dimension, write_orders
+from martforge.plans.mart import kept_rows
+from martforge.plans.warehouse import Warehouse, empty_extracts
+from martforge.sources.records import file_system
 
 TABLES = ["customers", "orders", "order_items", "payments"]
 
@@ -53,111 +50,62 @@ def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
 class OrderFactSink:
     """Lands micro-batches and applies complete extracts to dim_customer and fact_orders.
 
-    The sink is the state's only writer, so after the first micro-batch it keeps the commit log
-    in memory instead of reading it back each time.
+    The sink is the warehouse's only writer.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self._empty = replay_mart(empty_extracts(spark))
-        self._log: CommitLog | None = None
-
-    def log(self) -> CommitLog:
-        if self._log is None:
-            self._log = CommitLog(self.spark, self.root)
-        return self._log
-
-    # --- reading state ------------------------------------------------------------------------
-
-    def landed(self, table: str) -> DataFrame:
-        paths = [e.path for e in self.log().of_kind("landed")]
-        if not paths:
-            return self.spark.createDataFrame([], S.raw_schema(table))
-        schema = T.StructType(
-            [T.StructField(S.BATCH, T.StringType()), T.StructField(S.LOADED, T.TimestampType()),
-             T.StructField(table, S.contract_schema(table)), T.StructField("_table", T.StringType())]
-        )
-        rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/landed").parquet(*paths).where(F.col("_table") == table)
-        return rows.select(f"{table}.*", S.BATCH, S.LOADED)
-
-    def table(self, name: str) -> DataFrame:
-        schema = self._empty.table(name).schema
-        path = self.log().newest("mart", name).get(None)
-        return self._empty.table(name) if path is None else self.spark.read.schema(schema).parquet(path)
+        self.landed = f"{root.rstrip('/')}/landed"
+        self.warehouse = Warehouse(spark, root)
 
     def fact_orders(self) -> DataFrame:
-        return self.table("fact_orders")
+        return self.warehouse.mart_table("fact_orders")
 
     def dim_customer(self) -> DataFrame:
-        return self.table("dim_customer")
-
-    # --- applying -----------------------------------------------------------------------------
-
-    def _apply(self, epoch: int, batch: str) -> None:
-        log = self.log()
-        raw = {t: self.landed(t).where(F.col(S.BATCH) == batch) for t in TABLES}
-        kept_orders = kept_rows(raw["orders"], "order_id")
-        missing = F.lit(False)
-        for c in S.ORDER_REQUIRED:
-            missing = missing | F.col(c).isNull()
-        probe = kept_orders.agg(F.count_if(missing).alias("bad"), F.max(S.LOADED).alias("loaded")).first()
-        cur_c, cur_o = self.table("dim_customer"), self.table("fact_orders")
-        base = max(cur_c.agg(F.max("customer_key")).first()[0] or 0, 0)
-        dim_c = scd1_upsert(
-            cur_c, kept_rows(raw["customers"], "customer_id"), "customer_id", "customer_key",
-            S.DIM_CUSTOMER_ATTRS, F.lit(probe.loaded).cast("timestamp"), base,
-        ).select(*S.DIM_CUSTOMER_COLUMNS)
-        c_path = log.new_path("mart", "dim_customer")
-        dim_c.write.parquet(c_path)
-        if probe.bad:  # the extract's customers are known from here on, its orders are refused
-            log.commit([("mart", "dim_customer", None, c_path), ("applied", None, batch, None)], epoch)
-            return
-        dim_c = self.spark.read.schema(dim_c.schema).parquet(c_path)
-        ov = order_versions(kept_orders, raw["order_items"], raw["payments"], dim_c.withColumn("first_seq", F.lit("")))
-        fo = overwrite_upsert(cur_o, ov.select(*S.FACT_ORDERS_COLUMNS), ["order_id"])
-        o_path = log.new_path("mart", "fact_orders")
-        fo.write.parquet(o_path)
-        log.commit([
-            ("mart", "dim_customer", None, c_path),
-            ("mart", "fact_orders", None, o_path),
-            ("applied", None, batch, None),
-        ], epoch)
-
-    def _apply_ready(self, epoch: int, flush: bool) -> None:
-        log = self.log()
-        marks = {e.name: e.part for e in log.of_kind("high_water")}
-        landed = sorted({e.part for e in log.of_kind("seen")})
-        applied = {e.part for e in log.of_kind("applied")}
-        ready_below = None if flush else min((marks.get(t) or "") for t in TABLES)
-        for b in landed:
-            if b in applied:
-                continue
-            if ready_below is not None and not b < ready_below:
+        return self.warehouse.mart_table("dim_customer")
+
+    def _arrived(self, table: str, batch: str) -> DataFrame:
+        """The landed rows of one table and extract; other partitions are not read."""
+        stored = T.StructType([
+            T.StructField(S.LOADED, T.TimestampType()), T.StructField(table, S.contract_schema(table)),
+            T.StructField("_table", T.StringType()), T.StructField(S.BATCH, T.StringType()),
+        ])
+        rows = self.spark.read.schema(stored).parquet(self.landed)
+        return rows.where((F.col("_table") == table) & (F.col(S.BATCH) == batch)).select(f"{table}.*", S.BATCH, S.LOADED)
+
+    def _apply(self, batch: str) -> None:
+        wh = self.warehouse
+        seed_mart(wh)
+        raw = empty_extracts(self.spark).map(lambda t, none: self._arrived(t, batch) if t in TABLES else none)
+        version, tables = wh.new_version(), ["dim_customer"]
+        write_dimension(wh, version, "dim_customer", raw.customers, F.lit(raw.orders.agg(F.max(S.LOADED)).first()[0]))
+        if not missing_required(kept_rows(raw.orders, "order_id")):
+            write_orders(wh, version, raw)
+            tables.append("fact_orders")
+        # Of a refused extract, the customers are known from here on.
+        wh.publish("mart", version, tables, batch)
+
+    def apply_complete(self, all_arrived: bool = False) -> None:
+        """Apply every landed extract that is complete and not yet applied, in order."""
+        # One row per table and extract: a short list.
+        places = self.spark.read.schema(f"_table string, {S.BATCH} string").parquet(self.landed).distinct().collect()
+        newest = {t: max((p[S.BATCH] for p in places if p["_table"] == t), default="") for t in TABLES}
+        applied = {p.extract for p in self.warehouse.published}
+        for batch in sorted({p[S.BATCH] for p in places} - applied):
+            if not all_arrived and batch >= min(newest.values()):
                 break
-            self._apply(epoch, b)
+            self._apply(batch)
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        log = self.log()
-        if not log.has_epoch(epoch):
-            path = f"{self.root}/landed/load={uuid.uuid4().hex}"
-            # By table and extract, so that applying an extract reads its own rows only.
-            batch.write.partitionBy("_table", S.BATCH).parquet(path)
-            # One row per (table, extract) present in the micro-batch: a handful of rows.
-            present = self.spark.read.schema(f"_table string, {S.BATCH} string").parquet(path).distinct().collect()
-            old = {e.name: e.part for e in log.of_kind("high_water")}
-            entries = [("landed", None, None, path)]
-            for t in TABLES:
-                hi = max((r[S.BATCH] for r in present if r["_table"] == t), default=None)
-                if hi is not None and hi > (old.get(t) or ""):
-                    entries.append(("high_water", t, hi, None))
-            entries += [("seen", None, b, None) for b in sorted({r[S.BATCH] for r in present})]
-            log.commit(entries, epoch)
-        self._apply_ready(epoch, flush=False)
+        # By table and extract, so that applying an extract reads its own rows only.
+        batch.write.mode("overwrite").partitionBy("_table", S.BATCH).parquet(f"{self.landed}/epoch={epoch}")
+        self.apply_complete()
 
     def flush(self) -> None:
         """Apply every landed extract not yet applied (the input is complete)."""
-        self._apply_ready(-1 - len(self.log().entries), flush=True)
+        files, path = file_system(self.spark, self.landed)
+        if files.exists(path(self.landed)):
+            self.apply_complete(all_arrived=True)
 
 
 def start_order_fact(

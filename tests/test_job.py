@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from martforge import schemas as S
 from martforge.plans import scenarios
-from martforge.plans.job import Warehouse, extract_ids, new_warehouse_root, run_all, run_summary, utc_now
+from martforge.plans.job import extract_ids, run_all, run_summary, utc_now
 from martforge.plans.mart import replay_mart
+from martforge.plans.warehouse import Warehouse, new_warehouse_root
 from martforge.sources.contracts import rejected_extracts
 from martforge.sources.tables import read_extract_files, read_extracts
 
