@@ -1,91 +1,103 @@
 """Read extracts from folders of part files, ``<root>/<extract>/<table>/part-*.parquet``.
 
-Every part file is opened by the task that reads it, so its own footer decides which columns it has and how
-they are stored. A file may store a column in another type than its table's contract as long as no value
-changes. Tasks hold one group of whole files at a time (``spark.sql.files.maxPartitionBytes``, or one larger
-file); a part file can have up to 2 GB.
+Every file's own footer tells its columns, so a file that drifted is found before any row is read. Files of one
+table that store their columns alike are then read together by Spark, whatever their number and size. A file may
+store a column in another type than its table's contract as long as no value changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martforge import schemas as S
+from martforge.sources.tables import changed_by_cast, conform
 
-_ARROW = {
-    "bigint": pa.int64(),
-    "smallint": pa.int16(),
-    "string": pa.string(),
-    "boolean": pa.bool_(),
-    "timestamp": pa.timestamp("us", "UTC"),
-}
-_CHECK = pa.schema([
-    (S.BATCH, pa.string()), ("table_name", pa.string()),
-    *((name, pa.list_(pa.string())) for name in ("missing", "unexpected", "lossy")),
-])
-CONTRACTS = {
-    t: {f.name: _ARROW[f.dataType.simpleString()] for f in S.contract_schema(t).fields} for t in S.SOURCE_TABLES
-}
-
-
-def part_files(spark: SparkSession, root: str) -> DataFrame:
-    """Extract, table and content of every part file; files with other names are never opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
+#: Footers read at the same time. Each is one small Spark task, so any store that Spark reads will do.
+FOOTERS_AT_ONCE = 32
+
+
+@dataclass(frozen=True)
+class PartFile:
+    extract: str
+    table: str
+    path: str
+    schema: T.StructType
+
+    @property
+    def missing(self) -> list[str]:
+        return sorted({*S.CONTRACT_COLUMNS[self.table]} - {*self.schema.names})
+
+    @property
+    def unexpected(self) -> list[str]:
+        return sorted({*self.schema.names} - {*S.CONTRACT_COLUMNS[self.table]})
+
+
+def part_files(spark: SparkSession, root: str) -> list[PartFile]:
+    """Every part file under ``root`` with the columns that its footer names; other files are never opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
         "pathGlobFilter", "part-*.parquet"
-    ).load(root)
-    place = F.split("path", "/")
-    return files.select(
-        F.url_decode(F.element_at(place, -3)).alias(S.BATCH), F.element_at(place, -2).alias("table_name"), "content"
-    ).where(F.col("table_name").isin(S.SOURCE_TABLES))
+    ).load(root).select("path")  # without the content column, files are listed but not read
+
+    def described(path: str) -> PartFile:
+        extract, table = path.split("/")[-3:-1]
+        return PartFile(extract, table, path, spark.read.parquet(path).schema)
 
+    paths = [r.path for r in listing.collect() if r.path.split("/")[-2] in S.SOURCE_TABLES]
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return list(pool.map(described, sorted(paths)))
 
-def _open(content: bytes) -> pa.Table:
-    import pyarrow.parquet as pq
 
-    return pq.ParquetFile(pa.BufferReader(content), coerce_int96_timestamp_unit="us").read()
+def _alike(spark: SparkSession, files: list[PartFile]) -> list[tuple[str, DataFrame]]:
+    """Per table and set of stored columns: the rows of its files, with their extract."""
+    groups: dict[tuple[str, str], list[PartFile]] = {}
+    for f in files:
+        groups.setdefault((f.table, f.schema.json()), []).append(f)
+    # The path column is percent-encoded, and a plus sign stands for itself.
+    folder = F.element_at(F.split("_metadata.file_path", "/"), -3)
+    extract = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    return [
+        (table, spark.read.schema(own[0].schema).parquet(*[f.path for f in own]).select("*", extract.alias(S.BATCH)))
+        for (table, _), own in groups.items()
+    ]
 
 
-def _changes(values: pa.ChunkedArray, target: pa.DataType) -> bool:
-    """Whether conversion fails for a value or can't be undone."""
+def _changed(rows: DataFrame, column: str, wanted: T.DataType) -> Column:
+    stored = rows.schema[column].dataType
     try:
-        return not values.cast(target).cast(values.type).equals(values)
-    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
-        return True
-
-
-def check_part_files(files: DataFrame) -> DataFrame:
-    """Per part file: contract columns it lacks, columns it should not have, and those whose values a
-    conversion to the contract's type would change, each sorted."""
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for extract, table, content in zip(*(column.to_pylist() for column in batch.columns)):
-                rows, contract = _open(content), CONTRACTS[table]
-                have = set(rows.column_names)
-                found.append({
-                    S.BATCH: extract, "table_name": table,
-                    "missing": sorted(contract.keys() - have), "unexpected": sorted(have - contract.keys()),
-                    "lossy": sorted(c for c in have & contract.keys() if _changes(rows[c], contract[c])),
-                })
-            yield pa.RecordBatch.from_pylist(found, _CHECK)
-
-    names = "missing array<string>, unexpected array<string>, lossy array<string>"
-    return files.mapInArrow(check, f"{S.BATCH} string, table_name string, {names}")
-
-
-def read_parts(files: DataFrame, table: str) -> DataFrame:
+        changed = changed_by_cast(column, stored, wanted)
+        rows.select(changed)
+        return changed
+    except AnalysisException:  # no conversion between these types
+        return F.col(column).isNotNull()
+
+
+def lossy_columns(spark: SparkSession, files: list[PartFile]) -> dict[tuple[str, str], list[str]]:
+    """Per extract and table: the sorted columns with a value that conversion to the contract's type would change.
+
+    Only columns stored in another type than the contract's are read.
+    """
+    found: dict[tuple[str, str], set[str]] = {}
+    for table, rows in _alike(spark, files):
+        other = [
+            f for f in S.contract_schema(table).fields
+            if f.name in rows.columns and rows.schema[f.name].dataType.simpleString() != f.dataType.simpleString()
+        ]
+        if other:
+            changes = [F.coalesce(F.bool_or(_changed(rows, f.name, f.dataType)), F.lit(False)).alias(f.name) for f in other]
+            for r in rows.groupBy(S.BATCH).agg(*changes).collect():  # one row per extract
+                found.setdefault((r[S.BATCH], table), set()).update(f.name for f in other if r[f.name])
+    return {key: sorted(columns) for key, columns in found.items() if columns}
+
+
+def read_parts(spark: SparkSession, files: list[PartFile], table: str) -> DataFrame:
     """The rows of one table's sound part files, in the contract's types, with their extract."""
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for extract, _, content in zip(*(column.to_pylist() for column in batch.columns)):
-                rows = _open(content)
-                columns = {c: rows[c].cast(kind) for c, kind in CONTRACTS[table].items()}
-                columns[S.BATCH] = pa.array([extract] * len(rows), pa.string())
-                yield from pa.table(columns).to_batches(max_chunksize=10_000)
-
-    own = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.contract_schema(table).fields)
-    return files.where(F.col("table_name") == table).mapInArrow(read, f"{own}, {S.BATCH} string")
+    wanted = T.StructType([*S.contract_schema(table).fields, T.StructField(S.BATCH, T.StringType())])
+    parts = [conform(rows, wanted) for _, rows in _alike(spark, [f for f in files if f.table == table])]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], wanted)

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martforge import schemas as S
 
@@ -20,9 +21,27 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def conform(df: DataFrame, schema) -> DataFrame:
-    """Select a schema's columns in order, cast to its types (ANSI casts fail on lossy values)."""
-    return df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields])
+def changed_by_cast(name: str, stored: T.DataType, wanted: T.DataType) -> Column:
+    """Whether a value fails to convert to another type or doesn't come back from it as it was."""
+    value = F.col(f"`{name}`")
+    return value.isNotNull() & ~value.eqNullSafe(value.try_cast(wanted).try_cast(stored))
+
+
+def exact_cast(name: str, stored: T.DataType, wanted: T.DataType) -> Column:
+    """The column in the wanted type. A value that the conversion would change fails the job; NULL stays NULL."""
+    value = F.col(f"`{name}`")
+    if stored.simpleString() == wanted.simpleString():
+        return value.alias(name)
+    if isinstance(wanted, (T.ArrayType, T.StructType)):
+        return value.cast(wanted).alias(name)
+    refusal = F.concat(F.lit(f"{name} can't be stored as {wanted.simpleString()} unchanged: "), value.cast("string"))
+    return F.when(changed_by_cast(name, stored, wanted), F.raise_error(refusal)).otherwise(value.try_cast(wanted)).alias(name)
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select a schema's columns in order, in its types. Values that a conversion would change fail the job."""
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(*[exact_cast(f.name, stored[f.name], f.dataType) for f in schema.fields])
 
 
 def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
