@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.corpus import kept, read_table
-from martforge.llm.tokens import encode_documents, piece_starts, read_ranks
+from martforge.llm.tokens import encode_documents, piece_starts, read_vocabulary
 
 CAPACITY = 2048
 
@@ -112,10 +112,10 @@ def cut_pieces(
     A document is its text's ids and a closing id; NULL is the empty text. Only longer documents are cut,
     into full pieces but for the first.
     """
-    ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_dir))
+    vocabulary = documents.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_dir))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for encoded in encode_documents(batches, ranks.value):
+        for encoded in encode_documents(batches, vocabulary.value):
             rows = []
             for doc, ids in encoded:
                 for piece, start in enumerate(piece_starts(len(ids), capacity)):

@@ -2,7 +2,8 @@
 
 The atoms that may not be split are ranges of the text hash, so equal texts share one. There are at most
 ``ATOMS`` of them whatever the data's size; a binary search over their sizes finds the smallest capacity
-with which a greedy pass needs no more than the given shards, and the same pass cuts there. An atom that
+with which a greedy pass needs no more than the given shards. The cuts are then made as near to even shares
+as that capacity allows. An atom that
 alone outweighs an even share of what is left, such as one text with very many copies, gets a shard for
 itself first, so it cannot set the capacity of all others.
 """
@@ -49,25 +50,43 @@ aggregate(
   r -> r.high)
 """
 
-_CUTS = """
-aggregate(others, named_struct('fill', 0L, 'cuts', cast(array() as array<int>)),
+# Where shards begin if they are filled up to the capacity from the last one on, the last first: an earlier
+# shard may not end before, or the rest would not fit.
+_LATEST = """
+aggregate(reverse(others), named_struct('fill', 0L, 'next', -1, 'starts', cast(array() as array<int>)),
   (s, a) -> if(s.fill + a.bytes <= capacity,
-    named_struct('fill', s.fill + a.bytes, 'cuts', s.cuts),
-    named_struct('fill', a.bytes, 'cuts', array_append(s.cuts, a.atom))),
+    named_struct('fill', s.fill + a.bytes, 'next', a.atom, 'starts', s.starts),
+    named_struct('fill', a.bytes, 'next', a.atom, 'starts', array_append(s.starts, s.next))),
+  s -> s.starts)
+"""
+
+# Each shard ends as near as it can to its even part of the whole, but never above the capacity.
+_CUTS = """
+aggregate(others,
+  named_struct('fill', 0L, 'before', 0L, 'shard', 1, 'cuts', cast(array() as array<int>)),
+  (s, a) -> if(s.fill > 0 and (s.fill + a.bytes > capacity
+      or s.shard < shards and a.atom >= coalesce(get(latest, shards - s.shard - 1), 0)
+        and 2 * s.before + a.bytes >= 2 * total * s.shard / shards),
+    named_struct('fill', a.bytes, 'before', s.before + a.bytes, 'shard', s.shard + 1, 'cuts', array_append(s.cuts, a.atom)),
+    named_struct('fill', s.fill + a.bytes, 'before', s.before + a.bytes, 'shard', s.shard, 'cuts', s.cuts)),
   s -> s.cuts)
 """
 
 
 def _cut(atoms: DataFrame, shards: int) -> DataFrame:
     """One row: the atoms with a shard of their own, and the first atom of every later shard."""
-    # Written out before it is used: inside the last fold Spark would search the capacity again per atom.
+    # Written out before it is used: inside the last folds Spark would search the capacity again per atom.
     searched = kept(
         atoms.agg(F.array_sort(F.collect_list(F.struct("atom", "bytes"))).alias("atoms"))
         .select("atoms", F.expr(_ALONE.format(shards=shards)).alias("alone"))
         .select("alone", F.expr("filter(atoms, a -> not array_contains(alone, a.atom))").alias("others"))
         .select("alone", "others", F.expr(_CAPACITY.format(shards=shards)).alias("capacity"))
     )
-    return searched.select("alone", F.expr(_CUTS).alias("cuts"))
+    total = F.expr("aggregate(others, 0L, (s, a) -> s + a.bytes)")
+    bounds = kept(searched.select(
+        "*", F.expr(_LATEST).alias("latest"), total.alias("total"), (shards - F.size("alone")).alias("shards")
+    ))
+    return bounds.select("alone", F.expr(_CUTS).alias("cuts"))
 
 
 def _shard(atom: Column, shards: int) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm.corpus import read_table
-from martforge.llm.tokens import encode_documents, read_ranks
+from martforge.llm.tokens import encode_documents, read_vocabulary
 
 CAPACITY = 2048
 BLOCK_TOKENS = 1 << 22
@@ -120,13 +120,13 @@ def token_matrices(
     without loss. NULL is the empty text. Repeated rows are packed one by one. An empty table gives an empty
     result.
     """
-    ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_dir))
+    vocabulary = documents.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_dir))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         first, held, pieces = TaskContext.get().partitionId() << 33, 0, []
-        for encoded in encode_documents(batches, ranks.value):
+        for encoded in encode_documents(batches, vocabulary.value):
             for doc, ids in encoded:
                 for start in range(0, len(ids), capacity):
                     pieces.append((doc, start, ids[start : start + capacity]))

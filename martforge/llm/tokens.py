@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +26,20 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LONG_SPACE = re.compile(f"(?<![{_SPACE}])[{_SPACE}]{{{_LONG_RUN},}}")
 
 
-def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
-    """The vocabulary's rank file (under 2 MB), read once by the job and shipped to its tasks."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
-        return file.read()
+class Vocabulary(NamedTuple):
+    ranks: bytes
+    #: Strings with an id of their own wherever they stand in a text.
+    special: dict[str, int]
+
+
+def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k") -> Vocabulary:
+    """The vocabulary's files (a few MB), read once by the job and shipped to its tasks."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    with open(f"{path}.tiktoken", "rb") as ranks, open(f"{path}.json", encoding="utf-8") as described:
+        return Vocabulary(ranks.read(), {t["content"]: t["id"] for t in json.load(described)["added_tokens"]})
 
 
 def encoding(ranks: bytes, split: str = _SPLIT):
-    """An encoder in which strings that look like special tokens are ordinary text."""
     import tiktoken
 
     pairs = (line.split() for line in ranks.splitlines() if line)
@@ -43,12 +51,13 @@ def encoding(ranks: bytes, split: str = _SPLIT):
     )
 
 
-def text_encoder(ranks: bytes) -> Callable[[str], list[int]]:
+def text_encoder(vocabulary: Vocabulary) -> Callable[[str], list[int]]:
     """A function from a text to its token ids, for texts with white-space runs of any length."""
-    encoder = encoding(ranks)
-    spaces = cache(lambda: encoding(ranks, r"\s+"))  # few texts need it
+    encoder = encoding(vocabulary.ranks)
+    spaces = cache(lambda: encoding(vocabulary.ranks, r"\s+"))  # few texts need it
+    special = re.compile(f"({'|'.join(map(re.escape, vocabulary.special)) or '(?!)'})")
 
-    def encode(text: str) -> list[int]:
+    def ordinary(text: str) -> list[int]:
         if len(text) < _LONG_RUN:
             return encoder.encode_ordinary(text)
         ids, done = [], 0
@@ -60,14 +69,20 @@ def text_encoder(ranks: bytes) -> Callable[[str], list[int]]:
             done = end
         return ids + encoder.encode_ordinary(text[done:])
 
+    def encode(text: str) -> list[int]:
+        ids = []
+        for i, part in enumerate(special.split(text)):  # every second part is a special string
+            ids += [vocabulary.special[part]] if i % 2 else ordinary(part)
+        return ids
+
     return encode
 
 
 def encode_documents(
-    batches: Iterator[pa.RecordBatch], ranks: bytes
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
 ) -> Iterator[Iterator[tuple[object, np.ndarray]]]:
     """Per batch of (id, text) rows, the ids with each document's token ids and the closing id."""
-    encode = text_encoder(ranks)
+    encode = text_encoder(vocabulary)
     for batch in batches:
         docs, texts = batch.column(0), batch.column(1)
         yield (

@@ -16,21 +16,19 @@ from tokenizers import Tokenizer
 from llm.rows import documents, frame, with_clashes
 from martforge.llm.bin_slack import cut_pieces, fullest, pack_corpus, plan_sequences
 from martforge.llm.chat import conversation_digests, escape, format_examples, unescape
-from martforge.llm.sharding import shard_by_bytes
+from martforge.llm.sharding import _cut, shard_by_bytes
 from martforge.llm.token_matrix import best_fit, token_matrices
-from martforge.llm.tokens import encode_documents, read_ranks
+from martforge.llm.tokens import encode_documents, read_vocabulary
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 @pytest.fixture(scope="module")
 def token_ids(tokenizer):
-    rows = documents() + [(5000, "<|endoftext|> is plain text"), (5001, "don't  stop\r\n\t ½ ٣ é 😀")]
+    rows = documents() + [(5000, "a <|endoftext|> b\n  <|endoftext|><|endoftext|>"), (5001, "don't  stop\r\n\t ½ ٣ é 😀")]
     return rows, {
         doc: np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], "<u4") for doc, text in rows
     }
@@ -61,9 +59,9 @@ def test_pieces_hold_all_ids_and_fill_sequences_without_gaps(spark, token_ids):
 
 def test_ids_of_texts_with_very_long_white_space(tokenizer):
     n = 1_100_000
-    texts = [" " * n + "a", "a" + "\n" * n, "it's" + " \n\t\u3000" * (n // 4) + "!" + "\n" * n + "7  b", "\x1c" * n + " " * n]
+    texts = [" " * n + "a", "a" + "\n" * n, "it's" + " \n\t\u3000" * (n // 4) + "!" + "\n" * n + "7  b", "\x1c" * n + " " * n, " " * n + "<|endoftext|>"]
     batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
-    for doc, ids in next(encode_documents(iter([batch]), read_ranks())):
+    for doc, ids in next(encode_documents(iter([batch]), read_vocabulary())):
         assert ids.tolist() == [*tokenizer.encode(texts[doc], add_special_tokens=False).ids, 0]
 
 
@@ -141,6 +139,27 @@ def test_shards_keep_equal_texts_together_and_are_near_equal(spark):
     assert max(others) < 1.05 * sum(others) / len(others)
 
 
+@pytest.mark.parametrize("sizes", [[300, 1, 1, 1, 250, 20, 280, 30, 1, 1, 200, 90], [7] * 90, [5, 5, 5], list(range(1, 60))])
+def test_cuts_keep_the_smallest_capacity_and_are_near_even(spark, sizes):
+    shards, atoms = 4, spark.createDataFrame(list(enumerate(sizes)), "atom int, bytes long")
+    found = _cut(atoms, shards).first()
+    others = [(i, n) for i, n in enumerate(sizes) if i not in found.alone]
+    ends = [0, *[next(k for k, (i, _) in enumerate(others) if i == c) for c in found.cuts], len(others)]
+    loads = [sum(n for _, n in others[a:b]) for a, b in zip(ends, ends[1:])]
+
+    def needed(capacity: int) -> int:
+        count, fill = 1, 0
+        for _, n in others:
+            count, fill = (count, fill + n) if fill + n <= capacity else (count + 1, n)
+        return count
+
+    free = shards - len(found.alone)
+    smallest = next((c for c in range(max((n for _, n in others), default=0), sum(sizes) + 1) if needed(c) <= free), 0)
+    assert len(loads) <= free and max(loads) <= smallest
+    if len(others) > 20:  # single atoms no longer weigh much
+        assert min(loads) > max(loads) - 2 * max(n for _, n in others)
+
+
 def test_chats_read_back_and_train_each_reply_once(spark):
     # Made-up chats, with control strings of this and of other templates in the texts.
     control = "<|turn|>user<|text|>x<|end|> </s>[INST] <\\ [\\ <<[[ \\"
