@@ -44,15 +44,19 @@ def stored(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+def hashed_sample(rows: DataFrame, key: str, size: int, group: str | None = None) -> DataFrame:
     """All rows, or about ``size`` of them if there are more: those whose hashed key is below a threshold.
 
-    No rows are sorted or gathered for the choice, and it is the same however the rows are dealt.
+    With a ``group`` column, that many of each of its values, which are few. No rows are sorted or gathered
+    for the choice, and it is the same however the rows are dealt.
     """
-    total, steps = rows.count(), 1 << 40
-    if total <= size:
-        return rows
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(steps)) < steps * size // total)
+    steps = 1 << 40
+    place = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(steps))
+    if group is None:
+        total = rows.count()
+        return rows if total <= size else rows.where(place < steps * size // total)
+    totals = rows.groupBy(group).agg(F.count("*").alias("_total"))
+    return rows.join(F.broadcast(totals), group).where(place < F.lit(float(steps * size)) / F.col("_total")).drop("_total")
 
 
 def row_with(columns: list[str], row: str = "_row", **made: Column) -> list[Column]:

@@ -9,16 +9,15 @@ n-grams by languages, so a batch of texts is scored by a single matrix product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm.corpus import read_table, row_with
+from martforge.llm.corpus import hashed_sample, read_table, row_with
 
 #: Documents per language that the classifier is fitted on, and how many of them are landmarks.
 TRAINING_DOCUMENTS = 400
@@ -28,7 +27,6 @@ RIDGE = 0.1
 FEATURES = 1 << 15
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _BATCH = 128
 
 
@@ -79,22 +77,21 @@ def _presence_bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             row = np.zeros(FEATURES, np.uint8)
             row[presence(text)] = 1
             bits.append(np.packbits(row).tobytes())
-        yield pd.DataFrame({"lang": batch["lang"], "bits": bits})
+        yield pd.DataFrame({"doc_id": batch["doc_id"].astype(str), "lang": batch["lang"], "bits": bits})
 
 
 def learn_languages(documents: DataFrame) -> Classifier | None:
-    """A classifier from at most ``TRAINING_DOCUMENTS`` rows per ``lang``, taken in order of hashed ``doc_id``.
+    """A classifier from about ``TRAINING_DOCUMENTS`` rows per ``lang``, or all, chosen by hashed ``doc_id``.
 
     Rows without a language or text are left out; with none left there is no classifier.
     """
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     usable = documents.where("lang is not null and length(text) > 0")
-    chosen = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(first))
-    chosen = chosen.where(F.col("n") <= TRAINING_DOCUMENTS).select("doc_id")
-    texts = usable.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
-    rows = texts.mapInPandas(_presence_bits, "lang string, bits binary").toPandas()
+    chosen = hashed_sample(usable.select("doc_id", "lang"), "doc_id", TRAINING_DOCUMENTS, "lang").distinct()
+    texts = usable.join(chosen, ["doc_id", "lang"], "left_semi").select("doc_id", "lang", "text")
+    rows = texts.mapInPandas(_presence_bits, "doc_id string, lang string, bits binary").toPandas()
     if rows.empty:
         return None
+    rows = rows.sort_values(["lang", "doc_id", "bits"])  # the same landmarks from the same rows
     bits = np.frombuffer(b"".join(rows["bits"]), np.uint8).reshape(len(rows), -1)
     return fit(rows["lang"].to_numpy(str), np.unpackbits(bits, axis=1).astype(np.float32))
 
@@ -106,7 +103,7 @@ def identify(classifier: Classifier | None, text: Column) -> Column:
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             langs, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-            known = [i for i, t in enumerate(texts) if classifier and t and _LETTER.search(t)]
+            known = [i for i, t in enumerate(texts) if classifier and t and any(map(str.isalpha, t))]
             for at in range(0, len(known), _BATCH):
                 part = known[at : at + _BATCH]
                 odds = classifier.predict([texts.iat[i] for i in part])

@@ -21,14 +21,15 @@ MIN_KEY_CHARS = 10
 def _line_keys(documents: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
     lines = documents.select(
         F.col(id_col).alias("doc"),
+        F.xxhash64(whole_text(text_col)).alias("text"),
         # The outer form keeps Spark from splitting the text a second time for a "not empty" filter.
         F.posexplode_outer(F.split(ascii_lower(whole_text(text_col)), "\n")).alias("pos", "line"),
     )
     key = F.btrim("line", F.lit(SPACES))
     return (
-        lines.select("doc", "pos", key.alias("key"))
+        lines.select("doc", "text", "pos", key.alias("key"))
         .where(F.char_length("key") >= min_chars)
-        .select("doc", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
+        .select("doc", "text", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
     )
 
 
@@ -53,7 +54,8 @@ def drop_shared_lines(
     A line whose key has at least ``min_chars`` characters and occurs in ``min_documents`` (2 or more) documents or more stays
     only in the document with the smallest id, with all its repeats there. NULL and empty texts are
     one empty line and come back as the empty text, as does a text that loses all its lines. Rows that
-    repeat an id count as one document; a row without an id keeps its lines. Input columns named
+    repeat an id count as one document, but each loses only its own shared lines; a row without an id keeps
+    its lines. Input columns named
     ``n_lines`` or ``n_dropped`` are replaced.
     """
     if min_documents < 2:
@@ -70,11 +72,12 @@ def drop_shared_lines(
     drops = (
         keys.join(shared, ["h1", "h2"])
         .where("doc <> keeper")
-        .groupBy(F.col("doc").alias("_doc"))
+        .groupBy(F.col("doc").alias("_doc"), F.col("text").alias("_hash"))
         .agg(F.array_sort(F.collect_set("pos")).alias("_dropped"))
     )
     rows = documents.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"), whole_text(text_col).alias("_text"))
-    joined = rows.join(drops, F.col("_id") == F.col("_doc"), "left").select(
+    same = (F.col("_id") == F.col("_doc")) & (F.xxhash64("_text") == F.col("_hash"))
+    joined = rows.join(drops, same, "left").select(
         "_row", "_text", "_dropped", F.split("_text", "\n").alias("_lines")
     )
     text = F.when(F.col("_dropped").isNull(), F.col("_text")).otherwise(

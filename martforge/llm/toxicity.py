@@ -19,12 +19,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm.corpus import SPACE_CLASS, read_table, row_with, whole_text
+from martforge.llm.corpus import SPACE_CLASS, hashed_sample, read_table, row_with, whole_text
 
-#: Labelled documents the lexicon is learned from, at most; they are taken in order of their hashed id.
+#: Labelled documents the lexicon is learned from, at most about this many, chosen by hashed id.
 TRAINING_DOCUMENTS = 20_000
-MAX_TERMS = 1_000
-MAX_EXCEPTIONS = 5_000
 #: A term occurs in at least this many toxic documents, however many there are, ...
 MIN_TOXIC_DOCUMENTS = 4
 #: ... its share there is at least this many times its share of the clean ones, ...
@@ -129,9 +127,12 @@ def _pick_terms(rows: list, toxic: int, clean: int) -> dict[str, float]:
         if weight >= np.log(MIN_RATIO):
             weighed.append((row.toxic * weight, len(row.term.rstrip()), -len(row.term), row.term, weight))
     picked: dict[str, float] = {}
+    beginnings: set[str] = set()
     for *_, term, weight in sorted(weighed, reverse=True):
-        if len(picked) < MAX_TERMS and not any(term.startswith(p) or p.startswith(term) for p in picked):
+        own = {term[:n] for n in range(1, len(term) + 1)}
+        if term not in beginnings and not own & picked.keys():
             picked[term] = weight
+            beginnings |= own
     return picked
 
 
@@ -152,7 +153,8 @@ def _one_per_copy_group(labelled: DataFrame) -> DataFrame:
     words = labelled.withColumn("words", F.split("text", f"[{SPACE_CLASS}]+"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - 4, F.lit(1)))
     hashes = F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, 5)))
-    return words.select("toxic", "text", F.array_min(hashes).alias("group")).dropDuplicates(["toxic", "group"])
+    groups = words.select("toxic", "text", F.array_min(hashes).alias("group")).groupBy("toxic", "group")
+    return groups.agg(F.min_by("text", F.xxhash64("text")).alias("text"))  # the same one each time
 
 
 def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = ()) -> Lexicon:
@@ -175,18 +177,21 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = ()) -> Lexi
         .where(often | (F.col("clean") >= 3))
         .persist()
     )
-    telling = counts.where(often & (_evidence(sizes[1], sizes[0]) >= MIN_EVIDENCE))
-    strong = telling.orderBy(F.desc(F.col("toxic") / (F.col("clean") + 1)), "term").limit(20 * MAX_TERMS)
-    weights = _pick_terms(strong.collect(), sizes[1], sizes[0])
-    begins = F.exists(F.array(*map(F.lit, weights)), lambda t: F.col("term").startswith(t)) if weights else F.lit(False)
+    # Both lists are bounded by the words of the training documents.
+    telling = counts.where(often & (_evidence(sizes[1], sizes[0]) >= MIN_EVIDENCE)).collect()
+    weights = _pick_terms(telling, sizes[1], sizes[0])
+    picked = counts.sparkSession.createDataFrame([(t,) for t in weights], "begin string")
+    ends = F.sequence(F.lit(SHORTEST_TERM + 1), F.length("term"))
     harmless = (
-        counts.where(F.col("term").endswith(" ") & (F.col("clean") >= 3) & begins)
+        counts.where(F.col("term").endswith(" ") & (F.col("clean") >= 3))
         .where(F.col("clean") / sizes[0] > F.col("toxic") / sizes[1])
-        .orderBy(F.desc("clean"), "term")
-        .limit(MAX_EXCEPTIONS)
+        .select("term", F.explode(F.transform(ends, lambda n: F.left("term", n))).alias("begin"))
+        .join(picked, "begin", "left_semi")
+        .select("term")
+        .distinct()
         .collect()
     )
-    for phrase in [r.term for r in harmless] + [fold(e) for e in exceptions]:
+    for phrase in sorted(r.term for r in harmless) + [fold(e) for e in exceptions]:
         inside = sum(w * phrase.count(t) for t, w in weights.items() if w > 0)
         if inside:
             weights = weights | {phrase: weights.get(phrase, 0.0) - inside}
@@ -199,14 +204,9 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = ()) -> Lexi
 
 
 def labelled_documents(documents: DataFrame, labels: DataFrame, usable: Column) -> DataFrame:
-    """The texts of at most ``TRAINING_DOCUMENTS`` labelled documents for whose ``doc_id`` ``usable`` holds."""
-    chosen = (
-        labels.where(usable & F.col("toxic").isNotNull())
-        .select("doc_id", "toxic")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(TRAINING_DOCUMENTS)
-    )
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    """The texts of about ``TRAINING_DOCUMENTS`` labelled documents, or all, for whose ``doc_id`` ``usable`` holds."""
+    chosen = hashed_sample(labels.where(usable & F.col("toxic").isNotNull()), "doc_id", TRAINING_DOCUMENTS)
+    return documents.select("doc_id", "text").join(chosen.select("doc_id", "toxic"), "doc_id")
 
 
 def score_toxicity(documents: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFrame:

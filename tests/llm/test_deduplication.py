@@ -35,6 +35,13 @@ def test_shared_lines_stay_in_the_first_document_only(spark, least):
     assert sum(w[2] for w in want.values()) > 20
 
 
+def test_rows_that_share_an_id_lose_only_their_own_shared_lines(spark):
+    shared, own = "the same first line", "a line of its own"
+    rows = [(1, shared), (2, f"{shared}\n{own}"), (2, f"{own} too\n{shared}"), (2, f"{own} too\n{shared}"), (None, shared)]
+    got = sorted((r.doc_id or 0, r.text) for r in drop_shared_lines(frame(spark, rows)).collect())
+    assert got == [(0, shared), (1, shared), (2, own), (2, f"{own} too"), (2, f"{own} too")]
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rows = documents()
     prints = {}

@@ -100,7 +100,7 @@ def test_languages_of_unseen_texts(spark):
     rows = [(i, text(lang), lang) for i, lang in enumerate(list(syllables) * 150)]
     schema = "doc_id long, text string, lang string"
     classifier = learn_languages(frame(spark, rows[:300] + [(900, None, "aa"), (901, "ka ri", None)], schema))
-    odd = [(-1, None, "und"), (-2, "", "und"), (-3, "12 + 34 ...", "und"), (-4, "ka ri to " * 100_000, "aa")]
+    odd = [(-1, None, "und"), (-2, "", "und"), (-3, "12 + 34 ... ½ ² Ⅳ ٣", "und"), (-4, "ka ri to " * 100_000, "aa")]
     got = identify_languages(with_clashes(frame(spark, rows[300:] + odd, schema)), classifier).collect()
     assert all(r.lang_pred == r.lang for r in got if r.doc_id < 0)
     assert all(0 <= r.score <= 1 for r in got)
