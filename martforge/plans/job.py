@@ -174,6 +174,12 @@ def stage_extracts(wh: Warehouse, source: Extracts, batches: list[str]) -> dict[
     return wh.stage({t: source.table(t).where(own) for t in S.SOURCE_TABLES}, utc_now())
 
 
+def land_sources(wh: Warehouse, source: Extracts, batches: list[str]) -> dict[str, dict[str, int]]:
+    """Write and publish the source rows of the given extracts; returns each one's row counts."""
+    staged = stage_extracts(wh, source, batches)
+    return {batch: wh.land(batch, staged) for batch in batches}
+
+
 def run_extract(
     wh: Warehouse, batch: str, staged: dict[str, Landing], breach: str | None = None, clock=utc_now,
     stop_after_landing: bool = False,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge import schemas as S
-from martforge.plans.job import NotNullViolation, build_extract, publish_mart, stage_extracts, utc_now
+from martforge.plans.job import NotNullViolation, build_extract, land_sources, publish_mart, utc_now
 from martforge.plans.mart import replay_mart
 from martforge.plans.warehouse import Warehouse, new_warehouse_root
 from martforge.session import tune
@@ -46,9 +46,7 @@ def store_mart(spark: SparkSession, source: Extracts) -> Warehouse:
     wh = Warehouse(tune(spark), new_warehouse_root(spark))
     extracts = reduce(DataFrame.unionByName, [source.table(t).select(S.BATCH) for t in S.SOURCE_TABLES])
     batches = sorted(r[0] for r in extracts.distinct().collect())
-    staged = stage_extracts(wh, source, batches)
-    for batch in batches:
-        wh.land(batch, staged)
+    land_sources(wh, source, batches)
     publish_mart(wh, replay_mart(wh.raw_extracts()))
     return wh
 

@@ -209,3 +209,11 @@ class Warehouse:
             self._last_run_id = self.runs().agg(F.max("run_id")).first()[0] or 0
         self._last_run_id += 1
         return self._last_run_id
+
+
+def stored_mart(spark: SparkSession, mart: Mart) -> Mart:
+    """The mart's tables written once and read from there, for jobs that use each of them several times."""
+    wh = Warehouse(spark, new_warehouse_root(spark, "mart"))
+    version = wh.new_version()
+    at_once(*[partial(wh.write, "mart", t, version, mart.table(t)) for t in S.MART_TABLES])
+    return Mart(**{t: wh.rows("mart", t, [version]).drop(VERSION) for t in S.MART_TABLES})
