@@ -116,27 +116,28 @@ def build_extract(wh: Warehouse, batch: str, now: dt.datetime) -> dict[str, Data
         raise NotNullViolation(f"orders of {batch} without a required value: {missing}")
     write_orders(wh, version, raw)
     write_lines(wh, version, raw)
-    publish_checked(wh, version, batch)
+    publish_tables(wh, version, extract=batch)
     return {t: wh.rows("mart", t, [version]) for t in ("fact_orders", "fact_order_items")}
 
 
-def publish_checked(
-    wh: Warehouse, version: str, extract: str | None = None, complete: bool = False, may_lack: tuple[str, ...] = LINE_AMOUNTS
+def publish_tables(
+    wh: Warehouse, version: str, tables: list[str] = S.MART_TABLES, extract: str | None = None, complete: bool = False,
+    may_lack: tuple[str, ...] = LINE_AMOUNTS,
 ) -> None:
-    """Publish a written mart version if its rows keep all rules; else the mart stays as it was."""
-    written = {t: wh.rows("mart", t, [version]) for t in S.MART_TABLES}
+    """Publish a written version of mart tables if its rows keep all rules; else the mart stays as it was."""
+    written = {t: wh.rows("mart", t, [version]) for t in tables}
     before = {t: [] if complete else wh.mart_versions(t) for t in ("dim_date", "dim_customer", "dim_product")}
-    dimensions = {t: wh.rows("mart", t, [*versions, version]) for t, versions in before.items()}
+    dimensions = {t: wh.rows("mart", t, [*versions, *[version] * (t in tables)]) for t, versions in before.items()}
     if broken := broken_rules(written, dimensions, may_lack):
         raise BrokenMart(broken)
-    wh.publish("mart", version, S.MART_TABLES, extract, complete)
+    wh.publish("mart", version, tables, extract, complete)
 
 
 def publish_mart(wh: Warehouse, mart: Mart, may_lack: tuple[str, ...] = LINE_AMOUNTS) -> None:
     """Replace the whole published mart by the given tables together, if they keep all rules."""
     version = wh.new_version()
     at_once(*[partial(wh.write, "mart", t, version, mart.table(t)) for t in S.MART_TABLES])
-    publish_checked(wh, version, complete=True, may_lack=may_lack)
+    publish_tables(wh, version, complete=True, may_lack=may_lack)
 
 
 def seed_mart(wh: Warehouse) -> None:

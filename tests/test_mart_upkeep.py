@@ -15,6 +15,7 @@ from martforge.plans.diagnosis import explain_failed_checks_from
 from martforge.plans.guard import BrokenMart
 from martforge.plans.job import build_extract, merge_versions, publish_mart, stage_extracts, utc_now
 from martforge.plans.mart import Mart, replay_mart
+from martforge.plans.repair import repair_references
 from martforge.plans.warehouse import Warehouse, new_warehouse_root
 from martforge.sources.tables import read_extracts
 
@@ -158,3 +159,15 @@ def test_keys_do_not_depend_on_the_number_of_ranges(spark):
     assert one.exceptAll(many).count() == 0
     assert sorted(r.key for r in one.collect()) == list(range(1, 1001))
     assert one.groupBy("extract").agg(F.max("key")).where("extract = '0'").first()[1] == 334
+
+
+def test_late_references_are_repaired_once(spark, shop):
+    wh = states.store_mart(spark, shop)
+    got = {tuple(r) for r in repair_references(wh).collect()}
+    assert got == {
+        ("fact_orders", 1, False, 2, None, None), ("fact_order_items", 10, False, 2, 1, 90),
+        ("fact_order_items", 13, False, 2, 2, 90), ("fact_order_items", 11, True, 1, 1, -3),
+    }
+    lines = {r.order_item_id: r for r in wh.mart()["fact_order_items"].collect()}
+    assert (lines[11].date_key, lines[11]._batch_id, lines[13].line_cost_cents) == (20250203, "snap_2025_01", 10)
+    assert repair_references(wh).count() == 0
