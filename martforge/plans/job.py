@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -226,12 +226,11 @@ def run_extract(
     return row
 
 
-def extract_ids(source: Extracts, files: DataFrame) -> list[str]:
-    """Every extract id named by the listing or the source tables, ascending (one per extract)."""
-    ids = files.select(F.col("batch_id").alias(S.BATCH))
-    for t in S.SOURCE_TABLES:
-        ids = ids.unionByName(source.table(t).select(S.BATCH))
-    return sorted(r[0] for r in ids.distinct().collect())
+def extract_ids(source: Extracts, files: DataFrame | None = None) -> list[str]:
+    """Every extract id named by the source tables or the listing, ascending (one per extract)."""
+    ids = [source.table(t).select(S.BATCH) for t in S.SOURCE_TABLES]
+    ids += [] if files is None else [files.select(F.col("batch_id").alias(S.BATCH))]
+    return sorted(r[0] for r in reduce(DataFrame.unionByName, ids).distinct().collect())
 
 
 def run_all(wh: Warehouse, source: Extracts, files: DataFrame, batches: list[str] | None = None,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge import schemas as S
-from martforge.plans.job import NotNullViolation, build_extract, land_sources, publish_mart, utc_now
+from martforge.plans.job import NotNullViolation, build_extract, extract_ids, land_sources, publish_mart, utc_now
 from martforge.plans.mart import replay_mart
 from martforge.plans.warehouse import Warehouse, new_warehouse_root
 from martforge.session import tune
@@ -44,9 +44,7 @@ def mart_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> D
 def store_mart(spark: SparkSession, source: Extracts) -> Warehouse:
     """A new warehouse with the raw rows of every extract and the mart after applying them all in order."""
     wh = Warehouse(tune(spark), new_warehouse_root(spark))
-    extracts = reduce(DataFrame.unionByName, [source.table(t).select(S.BATCH) for t in S.SOURCE_TABLES])
-    batches = sorted(r[0] for r in extracts.distinct().collect())
-    land_sources(wh, source, batches)
+    land_sources(wh, source, extract_ids(source))
     publish_mart(wh, replay_mart(wh.raw_extracts()))
     return wh
 

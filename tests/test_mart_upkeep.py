@@ -13,9 +13,10 @@ from martforge.plans.checks import reconcile_batches_from
 from martforge.plans.costs import margin_at_cost_when_sold_from, product_history_from
 from martforge.plans.diagnosis import explain_failed_checks_from
 from martforge.plans.guard import BrokenMart
-from martforge.plans.job import build_extract, merge_versions, publish_mart, stage_extracts, utc_now
+from martforge.plans.job import build_extract, land_sources, merge_versions, publish_mart, seed_mart, stage_extracts, utc_now
 from martforge.plans.mart import Mart, replay_mart
 from martforge.plans.repair import repair_references
+from martforge.plans.summary import GROUP, VALUES, refresh_sales_summary, refresh_summary, sales_by_day, stored_summary
 from martforge.plans.warehouse import Warehouse, new_warehouse_root
 from martforge.sources.tables import read_extracts
 
@@ -171,3 +172,36 @@ def test_late_references_are_repaired_once(spark, shop):
     lines = {r.order_item_id: r for r in wh.mart()["fact_order_items"].collect()}
     assert (lines[11].date_key, lines[11]._batch_id, lines[13].line_cost_cents) == (20250203, "snap_2025_01", 10)
     assert repair_references(wh).count() == 0
+
+
+def test_summary_follows_every_extract(spark):
+    """Customer 1 moves in March, so their January sales move too; order 2 is re-sent with another day."""
+    source = extracts(
+        spark,
+        customers=[{"id": 1, "batch": "2025_01"}, {"id": 2, "batch": "2025_01", "state": None}, {"id": 1, "batch": "2025_03", "state": "RJ"}],
+        products=[{"id": 1, "batch": "2025_01"}],
+        orders=[
+            {"id": 1, "batch": "2025_01"}, {"id": 2, "batch": "2025_01", "customer_id": 2},
+            {"id": 2, "batch": "2025_02", "customer_id": 2, "ordered_at": moment("2025-01-11")}, {"id": 3, "batch": "2025_04", "customer_id": 2},
+        ],
+        order_items=[{"id": i, "batch": b, "order_id": o} for i, b, o in ((10, "2025_01", 1), (11, "2025_01", 2), (11, "2025_02", 2))],
+    )
+    wh, seen = Warehouse(spark, new_warehouse_root(spark, "summary")), []
+    seed_mart(wh)
+    for batch in land_sources(wh, source, [f"snap_2025_0{m}" for m in range(1, 5)]):
+        state = wh.state()
+        build_extract(wh, batch, utc_now())
+        refresh_summary(wh, batch, state)
+        seen.append({(r.date_key, r.state, r.orders, int(r.revenue_cents), r.changed_by[-2:]) for r in stored_summary(wh).collect()})
+    first = (20250110, "SP", 1, 100, "01")
+    assert seen[0] == {first, (20250110, None, 1, 100, "01")}
+    assert seen[1] == {first, (20250111, None, 1, 100, "02")}
+    assert seen[2] == seen[3] == {(20250110, "RJ", 1, 100, "03"), (20250111, None, 1, 100, "02")}
+
+
+def test_refreshed_summary_equals_a_fresh_one(spark, odd_complete):
+    got = refresh_sales_summary(spark, odd_complete)
+    mart = replay_mart(read_extracts(spark, odd_complete))
+    want = sales_by_day(mart.fact_order_items, mart.dim_customer, mart.dim_product)
+    assert got.count() == want.count() > 100
+    assert got.select(*GROUP, *VALUES).exceptAll(want).count() == 0
