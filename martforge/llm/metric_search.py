@@ -3,31 +3,37 @@
 Among vectors of one length, the highest inner product is the smallest distance. One more coordinate brings
 all candidates to the same length (queries have 0 there), which turns the search into one in a metric space.
 
-Every vector belongs to the nearest of a bounded number of sampled routing vectors; vectors of neighbouring
-routing vectors share a tree of about ``TREE_ROWS`` vectors, and a routing vector with more than that, such
-as one with very many copies, is spread over several trees. A node of a tree has a routing vector, a covering
-radius and its vectors in order of their distance to it. A query visits the nodes by the least distance that
-anything in them can have, and stops when that exceeds its tenth best so far; inside a node it computes the
-products only of vectors whose stored distance to the routing vector allows a better result. Queries come in
-blocks of bounded size, and each meets each tree in one task.
+Every vector belongs to the region of the nearest of a bounded number of sampled vectors. Vectors of
+neighbouring regions share a tree of about ``TREE_ROWS`` vectors, and a region with more than that, such as one
+with very many copies, is spread over several trees. A query is sent only to trees with a region whose radius
+can hold a result better than those that the sampled vectors already give it. Queries of one region travel
+together in blocks of bounded size, and a tree goes only to blocks with a query for it.
+
+A tree has pages of at most ``PAGE`` entries. An entry above the leaves has a routing vector, the radius that
+covers everything below it, and its distance to the routing vector of its own page. A search opens the pages in
+order of the least distance that anything in them can have, and ends when that exceeds its tenth best so far.
+The stored distance to the page's routing vector rules out most entries without computing their own.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import heapq
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martforge.llm.corpus import read_table
+from martforge.llm.corpus import read_table, stored
 
 TOP = 10
 SCALE = 1024
 ROUTING_VECTORS = 256
 TREE_ROWS = 16_384
 BLOCK_QUERIES = 4_096
+#: Entries of a tree's page.
+PAGE = 128
 #: One row in this many, by id, is a query.
 QUERY_EVERY = 100
 
@@ -35,14 +41,17 @@ _FOUND = "query_id long, vec_id long, score long"
 
 
 def scaled_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """``id`` and ``v``, each component x as floor(1024 x); rows with a NULL or non-finite part are left out."""
+    """``id`` and ``v``, each component x as floor(1024 x); rows with a NULL or non-finite part are left out.
+
+    Rows that repeat an id count once, with the smallest of their vectors.
+    """
     finite = F.forall(
         vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf"))
     )
     return embeddings.where(F.col(id_col).isNotNull() & F.coalesce(finite, F.lit(False))).select(
         F.col(id_col).cast("long").alias("id"),
         F.transform(vector_col, lambda x: F.floor(x.cast("double") * SCALE).cast("long")).alias("v"),
-    )
+    ).groupBy("id").agg(F.min("v").alias("v"))
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -57,79 +66,101 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 @dataclass
-class Routing:
-    """The routing vectors and the squared length that all candidates are brought to."""
+class Space:
+    """Distances between candidates that are all brought to one squared length, and from queries to them."""
 
-    ids: np.ndarray
-    vectors: np.ndarray
     length2: float
 
-    def _last(self, rows: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.maximum(self.length2 - (rows * rows).sum(1), 0))
+    def rows(self, vectors: np.ndarray) -> np.ndarray:
+        """Vectors as numbers whose products are exact: doubles, unless these would have to round."""
+        return vectors.astype(float) if self.length2 < 2**53 else vectors
 
-    def distances(self, rows: np.ndarray) -> np.ndarray:
-        """From candidates to routing vectors."""
-        rows, own = rows.astype(float), self.vectors.astype(float)
-        product = rows @ own.T + self._last(rows)[:, None] * self._last(own)
-        return np.sqrt(np.maximum(2 * (self.length2 - product), 0))
+    def distances(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        rows, others = rows.astype(float), others.astype(float)
+        last, own = (np.sqrt(np.maximum(self.length2 - (v * v).sum(1), 0)) for v in (rows, others))
+        return np.sqrt(np.maximum(2 * (self.length2 - rows @ others.T - last[:, None] * own), 0))
 
-    def from_queries(self, products: np.ndarray, query_length2: np.ndarray) -> np.ndarray:
+    def from_queries(self, products: np.ndarray | float, query_length2: np.ndarray | float) -> np.ndarray:
         return np.sqrt(np.maximum(query_length2 + self.length2 - 2 * products, 0))
 
+    def slack(self, query_length2: np.ndarray | float) -> np.ndarray:
+        """More than rounding can amount to in a distance."""
+        return 1e-6 * (1 + np.sqrt(query_length2 + self.length2))
 
-@dataclass
-class Node:
-    routing: int
-    radius: float
-    distances: np.ndarray  # to the routing vector, ascending
-    ids: np.ndarray
-    vectors: np.ndarray
 
+@dataclass
+class Page:
+    """Entries in order of their distance to the page's own routing vector; leaves have ids in place of pages."""
 
-def build_tree(ids: np.ndarray, vectors: np.ndarray, routing: Routing) -> list[Node]:
-    distances = routing.distances(vectors)
-    nearest = distances.argmin(1)
-    own = distances[np.arange(len(ids)), nearest]
-    order = np.lexsort((own, nearest))
-    nodes = []
-    for rows in np.split(order, np.flatnonzero(np.diff(nearest[order])) + 1):
-        if len(rows):
-            nodes.append(Node(nearest[rows[0]], own[rows[-1]], own[rows], ids[rows], vectors[rows]))
-    return nodes
+    apart: np.ndarray
+    vectors: np.ndarray
+    ids: np.ndarray | None = None
+    radii: np.ndarray | None = None
+    below: list[Page] = field(default_factory=list)
+
+
+def build_page(ids: np.ndarray, vectors: np.ndarray, apart: np.ndarray, space: Space) -> Page:
+    """An M-tree over vectors whose distances to the routing vector of its first page are ``apart``."""
+    order = np.lexsort((ids, apart))
+    ids, vectors, apart = ids[order], vectors[order], apart[order]
+    if len(ids) <= PAGE:
+        return Page(apart, vectors, ids)
+    # Routing vectors are spread over the distances; each vector goes to the nearest.
+    fanout = min(PAGE, -(-2 * len(ids) // PAGE))
+    chosen = np.linspace(0, len(ids) - 1, fanout).astype(int)
+    far = space.distances(vectors, vectors[chosen])
+    nearest = far.argmin(1)
+    groups = [np.flatnonzero(nearest == g) for g in range(fanout)]
+    if max(map(len, groups)) > len(ids) // 2:  # mostly copies: near equal parts, whatever their distances
+        groups = np.array_split(np.arange(len(ids)), fanout)
+    entries = [(g, rows) for g, rows in enumerate(groups) if len(rows)]
+    entries.sort(key=lambda e: apart[chosen[e[0]]])
+    at = chosen[[g for g, _ in entries]]
+    return Page(
+        apart[at], vectors[at], radii=np.array([far[rows, g].max() for g, rows in entries]),
+        below=[build_page(ids[rows], vectors[rows], far[rows, g], space) for g, rows in entries],
+    )
 
 
 def search_tree(
-    nodes: list[Node], routing: Routing, query_id: int, query: np.ndarray, top: int
+    root: Page, centre: np.ndarray, space: Space, query_id: int, query: np.ndarray, top: int, worst: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the best ``top`` vectors of a tree, but for those that cannot be among all best."""
-    products = routing.vectors @ query
+    """Ids and scores of the best ``top`` vectors of a tree, but for those that cannot be among all best.
+
+    ``centre`` is the routing vector of the first page, and ``worst`` a score that the query's last result
+    reaches at least.
+    """
     length2 = float((query.astype(float) ** 2).sum())
-    to_routing = routing.from_queries(products, length2)
-    # Routing vectors are candidates themselves: their best products are a first bound.
-    others = np.sort(products[routing.ids != query_id])[::-1]
-    worst = others[top - 1] if len(others) >= top else None
-    slack = 1e-6 * (1 + np.sqrt(length2 + routing.length2))  # more than rounding can amount to
+    slack = space.slack(length2)
 
     def reach() -> float:
-        return np.inf if worst is None else float(routing.from_queries(float(worst), length2)) + slack
+        return np.inf if worst == -np.inf else float(space.from_queries(worst, length2)) + slack
 
-    ids, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    least = np.array([to_routing[n.routing] - n.radius for n in nodes])
-    for at in np.argsort(least):
-        limit, node = reach(), nodes[at]
-        if least[at] > limit:
+    ids, scores, limit = np.zeros(0, np.int64), np.zeros(0, np.int64), reach()
+    queue, opened = [(0.0, 0, float(space.from_queries(float(centre @ query), length2)), root)], 0
+    while queue:
+        least, _, distance, page = heapq.heappop(queue)
+        if least > limit:
             break
-        centre = to_routing[node.routing]
-        low = np.searchsorted(node.distances, centre - limit, "left")
-        high = np.searchsorted(node.distances, centre + limit, "right")
-        new = node.vectors[low:high] @ query
-        good = (node.ids[low:high] != query_id) & (True if worst is None else new >= worst)
+        gap = np.abs(page.apart - distance)
+        if page.ids is None:
+            rows = np.flatnonzero(gap - page.radii <= limit)
+            far = space.from_queries((page.vectors[rows] @ query).astype(float), length2)
+            for row, own, low in zip(rows, far, far - page.radii[rows]):
+                if low <= limit:
+                    opened += 1
+                    heapq.heappush(queue, (float(low), opened, float(own), page.below[row]))
+            continue
+        rows = np.flatnonzero(gap <= limit)
+        new = (page.vectors[rows] @ query).astype(np.int64)
+        good = (page.ids[rows] != query_id) & (new >= worst)
         if good.any():
-            ids, scores = np.append(ids, node.ids[low:high][good]), np.append(scores, new[good])
+            ids, scores = np.append(ids, page.ids[rows][good]), np.append(scores, new[good])
             best = np.lexsort((ids, -scores))[:top]
             ids, scores = ids[best], scores[best]
-            if len(ids) == top:
-                worst = scores[-1] if worst is None else max(worst, scores[-1])
+            if len(ids) == top and scores[-1] > worst:
+                worst = int(scores[-1])
+                limit = reach()
     return ids, scores
 
 
@@ -146,42 +177,63 @@ def highest_products(vectors: DataFrame, queries: DataFrame, top: int = TOP) ->
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(ROUTING_VECTORS).toArrow()
     if not width:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    routing = Routing(sample["id"].to_numpy(), _matrix(sample["v"], width), float(length2))
+    space, sampled, routing = Space(float(length2)), sample["id"].to_numpy(), _matrix(sample["v"], width)
 
     def route(batches):
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            nearest = routing.distances(_matrix(table["v"], width)).argmin(1)
-            yield batch.append_column("node", pa.array(nearest, pa.int32()))
+            far = space.distances(_matrix(pa.Table.from_batches([batch])["v"], width), routing)
+            yield batch.append_column("region", pa.array(far.argmin(1), pa.int32())).append_column("far", pa.array(far.min(1)))
+
+    routed = vectors.mapInArrow(route, "id long, v array<long>, region int, far double")
+    found = routed.groupBy("region").agg(F.count("*"), F.max("far")).collect()  # at most ROUTING_VECTORS rows
+    sizes, radii = np.zeros(len(routing), np.int64), np.full(len(routing), -np.inf)
+    for region, size, radius in found:
+        sizes[region], radii[region] = size, radius
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    first, last = starts[:-1] // TREE_ROWS, (starts[1:] - 1) // TREE_ROWS
+
+    def send(batches):
+        """Per query: a score that its last result reaches at least, and the trees that may hold better ones."""
+        for batch in batches:
+            ids, rows = batch["id"].to_numpy(), space.rows(_matrix(pa.Table.from_batches([batch])["v"], width))
+            products = (rows @ space.rows(routing).T).astype(float)
+            square = (rows.astype(float) ** 2).sum(1)[:, None]
+            others = np.sort(np.where(sampled == ids[:, None], -np.inf, products), 1)
+            worst = others[:, -top] if len(sampled) >= top else np.full(len(ids), -np.inf)
+            far = space.from_queries(products, square)
+            near = far - radii <= (space.from_queries(worst[:, None], square) + space.slack(square))
+            trees = [
+                np.unique(np.concatenate([np.arange(first[r], last[r] + 1) for r in np.flatnonzero(own)] or [[]])).astype("i4")
+                for own in near
+            ]
+            yield pa.record_batch(
+                [batch["id"], batch["v"], pa.array(worst), pa.array(far.argmin(1), pa.int32()), pa.array(trees, pa.list_(pa.int32()))],
+                ["id", "v", "worst", "region", "trees"],
+            )
 
     def answer(key, left: pa.Table, right: pa.Table) -> pa.Table:
         found = []
         if left.num_rows and right.num_rows:
-            nodes = build_tree(left["id"].to_numpy(), _matrix(left["v"], width), routing)
-            for query_id, query in zip(right["id"].to_numpy(), _matrix(right["v"], width)):
-                ids, scores = search_tree(nodes, routing, query_id, query, top)
+            rows = space.rows(_matrix(left["v"], width))
+            root = build_page(left["id"].to_numpy(), rows, space.distances(rows, rows[:1])[:, 0], space)
+            for query_id, query, worst in zip(
+                right["id"].to_numpy(), space.rows(_matrix(right["v"], width)), right["worst"].to_numpy()
+            ):
+                ids, scores = search_tree(root, rows[0], space, query_id, query, top, worst)
                 found.append((np.full(len(ids), query_id), ids, scores))
         columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
-    routed = vectors.mapInArrow(route, "id long, v array<long>, node int")
-    sizes = dict(routed.groupBy("node").count().collect())  # at most ROUTING_VECTORS rows
-    starts = np.cumsum([0] + [sizes.get(n, 0) for n in range(len(routing.ids))])
-    trees = -(-int(starts[-1]) // TREE_ROWS)
-    blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
-
     start = F.array(*[F.lit(int(n)) for n in starts])
-    low, size = start[F.col("node")], start[F.col("node") + 1] - start[F.col("node")]
+    low, size = start[F.col("region")], start[F.col("region") + 1] - start[F.col("region")]
     tree = F.floor((low + F.pmod(F.xxhash64("id"), size)) / TREE_ROWS).cast("int")
-    candidates = routed.select("id", "v", tree.alias("tree")).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    )
-    asked = queries.select(
-        "id",
-        "v",
-        F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"),
-        F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"),
-    )
+    # Queries of one region share their blocks, as they need much the same trees.
+    asked = queries.mapInArrow(send, "id long, v array<long>, worst double, region int, trees array<int>")
+    parts = asked.groupBy("region").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("parts"))  # a row per region
+    block = F.struct("region", F.pmod(F.xxhash64("id"), "parts").alias("part")).alias("block")
+    asked = stored(asked.join(F.broadcast(parts), "region").select("id", "v", "worst", block, F.explode("trees").alias("tree")))
+    needed = asked.select(*[F.col(c).alias(c) for c in ("tree", "block")]).distinct()
+    candidates = routed.select("id", "v", tree.alias("tree")).join(needed, "tree")
     found = candidates.groupBy("tree", "block").cogroup(asked.groupBy("tree", "block")).applyInArrow(answer, _FOUND)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (

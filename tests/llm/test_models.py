@@ -18,12 +18,13 @@ _VECTORS = "vec_id long, embedding array<float>"
 def test_search_matches_all_products(spark, monkeypatch):
     monkeypatch.setattr(metric_search, "TREE_ROWS", 300)  # several trees and query blocks
     monkeypatch.setattr(metric_search, "BLOCK_QUERIES", 7)
+    monkeypatch.setattr(metric_search, "PAGE", 8)  # several levels
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(6, 12))
     rows = [(i, (centres[i % 6] + 0.3 * draw.normal(size=12)).astype("f4").tolist()) for i in range(1500)]
     rows += [(2000 + i, rows[3][1]) for i in range(700)]  # one very common vector: many ties
     odd = [(5000, None), (5100, [None] * 12), (5200, [float("nan")] * 12), (5300, [float("inf")] + [0.0] * 11), (None, rows[0][1])]
-    vectors = metric_search.scaled_vectors(spark.createDataFrame(rows + odd, _VECTORS))
+    vectors = metric_search.scaled_vectors(spark.createDataFrame(rows + odd + rows[:250], _VECTORS))  # some delivered twice
     got = metric_search.highest_products(vectors, vectors.where("id % 100 = 0")).collect()
     ids = np.array([i for i, _ in rows])
     whole = np.floor(np.array([np.array(v, "f4") for _, v in rows], float) * 1024)
@@ -35,6 +36,38 @@ def test_search_matches_all_products(spark, monkeypatch):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_search_computes_few_distances_among_clusters():
+    """The tree finds what a full scan finds, and looks at a small part of the vectors for it."""
+    draw = np.random.default_rng(5)
+    vectors = np.floor(1024 * (draw.normal(size=(40, 8))[draw.integers(40, size=6000)] + 0.02 * draw.normal(size=(6000, 8))))
+    space = metric_search.Space(float((vectors**2).sum(1).max()))
+    root = metric_search.build_page(np.arange(6000), vectors, space.distances(vectors, vectors[:1])[:, 0], space)
+    levels, page = 1, root
+    while page.below:
+        levels, page = levels + 1, page.below[0]
+    assert levels >= 2
+
+    class Counted(np.ndarray):
+        seen = 0
+
+        def __matmul__(self, other):
+            Counted.seen += len(self)
+            return np.asarray(self) @ np.asarray(other)
+
+    def count(page):
+        page.vectors = page.vectors.view(Counted)
+        for below in page.below:
+            count(below)
+
+    count(root)
+    for n in range(0, 6000, 300):
+        ids, scores = metric_search.search_tree(root, vectors[0], space, n, vectors[n], 10, -np.inf)
+        every = (vectors @ vectors[n]).astype(int)
+        want = [j for j in np.lexsort((np.arange(6000), -every)) if j != n][:10]
+        assert (ids.tolist(), scores.tolist()) == (want, every[want].tolist())
+    assert Counted.seen < 0.5 * 20 * 6000
+
+
 def test_search_of_few_or_no_vectors(spark):
     few = metric_search.scaled_vectors(spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0])], _VECTORS))
     got = metric_search.highest_products(few, few.where("id = 0")).collect()
