@@ -6,8 +6,8 @@ all candidates to the same length (queries have 0 there), which turns the search
 Every vector belongs to the region of the nearest of a bounded number of sampled vectors. Vectors of
 neighbouring regions share a tree of about ``TREE_ROWS`` vectors, and a region with more than that, such as one
 with very many copies, is spread over several trees. A query is sent only to trees with a region whose radius
-can hold a result better than those that the sampled vectors already give it. Queries of one region travel
-together in blocks of bounded size, and a tree goes only to blocks with a query for it.
+can hold a result better than those that the sampled vectors already give it. Queries of
+neighbouring regions travel in blocks of bounded size, and a tree goes only to blocks with a query for it.
 
 A tree has pages of at most ``PAGE`` entries. An entry above the leaves has a routing vector, the radius that
 covers everything below it, and its distance to the routing vector of its own page. A search opens the pages in
@@ -22,7 +22,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.corpus import read_table, stored
@@ -224,16 +224,18 @@ def highest_products(vectors: DataFrame, queries: DataFrame, top: int = TOP) ->
         columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
-    start = F.array(*[F.lit(int(n)) for n in starts])
-    low, size = start[F.col("region")], start[F.col("region") + 1] - start[F.col("region")]
-    tree = F.floor((low + F.pmod(F.xxhash64("id"), size)) / TREE_ROWS).cast("int")
-    # Queries of one region share their blocks, as they need much the same trees.
-    asked = queries.mapInArrow(send, "id long, v array<long>, worst double, region int, trees array<int>")
-    parts = asked.groupBy("region").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("parts"))  # a row per region
-    block = F.struct("region", F.pmod(F.xxhash64("id"), "parts").alias("part")).alias("block")
-    asked = stored(asked.join(F.broadcast(parts), "region").select("id", "v", "worst", block, F.explode("trees").alias("tree")))
+    def part(starts: np.ndarray, rows: int) -> Column:
+        """Parts of about ``rows`` rows that keep a region together, or spread it if it is larger."""
+        start = F.array(*[F.lit(int(n)) for n in starts])
+        low, size = start[F.col("region")], start[F.col("region") + 1] - start[F.col("region")]
+        return F.floor((low + F.pmod(F.xxhash64("id"), size)) / rows).cast("int")
+
+    asked = stored(queries.mapInArrow(send, "id long, v array<long>, worst double, region int, trees array<int>"))
+    asking = dict(asked.groupBy("region").count().collect())  # at most ROUTING_VECTORS rows
+    blocks = np.cumsum([0] + [asking.get(r, 0) for r in range(len(routing))])
+    asked = asked.select("id", "v", "worst", part(blocks, BLOCK_QUERIES).alias("block"), F.explode("trees").alias("tree"))
     needed = asked.select(*[F.col(c).alias(c) for c in ("tree", "block")]).distinct()
-    candidates = routed.select("id", "v", tree.alias("tree")).join(needed, "tree")
+    candidates = routed.select("id", "v", part(starts, TREE_ROWS).alias("tree")).join(needed, "tree")
     found = candidates.groupBy("tree", "block").cogroup(asked.groupBy("tree", "block")).applyInArrow(answer, _FOUND)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
