@@ -10,12 +10,14 @@ from __future__ import annotations
 import datetime as dt
 import time
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge import schemas as S
+from martforge.operators.dedup import keep_one_per_key
 from martforge.operators.merge import absent_rows, scd1_changes
 from martforge.plans.checks import CHECK_NAMES, reconcile
 from martforge.plans.guard import LINE_AMOUNTS, BrokenMart, broken_rules
@@ -42,6 +44,14 @@ class RunStopped(Exception):
     """The run was stopped on request (used to exercise restarts)."""
 
 
+@dataclass(frozen=True)
+class Rules:
+    """Which rows of an extract a run applies, where the usual build takes them all."""
+
+    keep_newer: bool = False  # leave alone what a later extract has loaded
+    placed_lines: bool = False  # where an extract's rows for a line differ, take one whose order is in the mart
+
+
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -60,13 +70,40 @@ def contract_breaches(files: DataFrame) -> dict[str, str]:
     return {batch: f"extract {batch}: " + "; ".join(lines) for batch, lines in breaches.items()}
 
 
-def write_dimension(wh: Warehouse, version: str, table: str, source: DataFrame, changed_at: Column) -> None:
+def newer_keys(wh: Warehouse, table: str, batch: str, of: DataFrame, state: int | None = None) -> DataFrame:
+    """The keys of a mart table that an extract after ``batch`` has loaded, each once.
+
+    A fact names its extract. A dimension row doesn't, so its raw rows in the extracts applied by then tell.
+    """
+    key, source = S.MART_KEYS[table], {"dim_customer": "customers", "dim_product": "products"}.get(table)
+    if source is None:
+        return wh.mart_table(table, state, of=of).where(F.col(S.BATCH) > batch).select(key)
+    later = {p.extract for p in wh.published[:state] if p.layer == "mart" and p.extract and p.extract > batch}
+    return wh.raw(source).where(F.col(S.BATCH).isin(sorted(later))).select(key).distinct()
+
+
+def applied_rows(wh: Warehouse, table: str, batch: str, kept: DataFrame, rules: Rules) -> DataFrame:
+    """The rows of an extract, one per key, that the rules let into a mart table."""
+    return absent_rows(newer_keys(wh, table, batch, kept), kept, [S.MART_KEYS[table]]) if rules.keep_newer else kept
+
+
+def one_row_per_line(lines: DataFrame, orders: DataFrame, rules: Rules) -> DataFrame:
+    """One raw row per extract and line; ``orders`` are the order facts that the lines may name."""
+    if not rules.placed_lines:
+        return kept_rows(lines, "order_item_id")
+    placed = lines.join(orders.select("order_id", F.lit(True).alias("_placed")), "order_id", "left")
+    return keep_one_per_key(placed, [S.BATCH, "order_item_id"], prefer=["_placed", S.LOADED]).drop("_placed")
+
+
+def write_dimension(
+    wh: Warehouse, version: str, table: str, source: DataFrame, changed_at: Column, batch: str, rules: Rules
+) -> None:
     """Write the customers or products of an extract that are new to their dimension or changed."""
     natural, key, attrs = {
         "dim_customer": ("customer_id", "customer_key", S.DIM_CUSTOMER_ATTRS),
         "dim_product": ("product_id", "product_key", S.DIM_PRODUCT_ATTRS),
     }[table]
-    kept = kept_rows(source, natural)
+    kept = applied_rows(wh, table, batch, kept_rows(source, natural), rules)
     top = wh.rows("mart", table, wh.mart_versions(table)).agg(F.max(key)).first()[0]
     changes = scd1_changes(
         wh.mart_table(table, of=kept), kept, natural, key, attrs, changed_at.cast("timestamp"), max(top or 0, 0)
@@ -74,18 +111,18 @@ def write_dimension(wh: Warehouse, version: str, table: str, source: DataFrame,
     wh.write("mart", table, version, changes)
 
 
-def write_orders(wh: Warehouse, version: str, raw: Extracts) -> None:
+def write_orders(wh: Warehouse, version: str, raw: Extracts, batch: str, rules: Rules) -> None:
     """Write the order facts of an extract, whose customers this version already holds."""
-    kept = kept_rows(raw.orders, "order_id")
+    kept = applied_rows(wh, "fact_orders", batch, kept_rows(raw.orders, "order_id"), rules)
     customers = wh.mart_table("dim_customer", of=kept, unpublished=version).withColumn("first_seq", F.lit(""))
     orders = order_versions(kept, raw.order_items, raw.payments, customers)
     wh.write("mart", "fact_orders", version, orders.select(*S.FACT_ORDERS_COLUMNS))
 
 
-def write_lines(wh: Warehouse, version: str, raw: Extracts) -> None:
+def write_lines(wh: Warehouse, version: str, raw: Extracts, batch: str, rules: Rules) -> None:
     """Write the line facts of an extract, whose orders and products this version already holds."""
-    kept = kept_rows(raw.order_items, "order_item_id")
-    orders, products = (wh.mart_table(t, of=kept, unpublished=version) for t in ("fact_orders", "dim_product"))
+    orders, products = (wh.mart_table(t, of=raw.order_items, unpublished=version) for t in ("fact_orders", "dim_product"))
+    kept = applied_rows(wh, "fact_order_items", batch, one_row_per_line(raw.order_items, orders, rules), rules)
     wh.write("mart", "fact_order_items", version, apply_lines(kept, orders, products).select(*S.FACT_ORDER_ITEMS_COLUMNS))
 
 
@@ -95,7 +132,7 @@ def missing_required(kept_orders: DataFrame) -> dict[str, int]:
     return {c: found[c] for c in S.ORDER_REQUIRED if found[c]}
 
 
-def build_extract(wh: Warehouse, batch: str, now: dt.datetime) -> dict[str, DataFrame]:
+def build_extract(wh: Warehouse, batch: str, now: dt.datetime, rules: Rules = Rules()) -> dict[str, DataFrame]:
     """Apply one landed extract to the published mart and publish all five tables together.
 
     Returns the fact rows that it wrote.
@@ -109,13 +146,13 @@ def build_extract(wh: Warehouse, batch: str, now: dt.datetime) -> dict[str, Data
 
     missing, *_ = at_once(
         lambda: missing_required(kept_rows(raw.orders, "order_id")), write_days,
-        lambda: write_dimension(wh, version, "dim_customer", raw.customers, F.lit(now)),
-        lambda: write_dimension(wh, version, "dim_product", raw.products, F.lit(now)),
+        lambda: write_dimension(wh, version, "dim_customer", raw.customers, F.lit(now), batch, rules),
+        lambda: write_dimension(wh, version, "dim_product", raw.products, F.lit(now), batch, rules),
     )
     if missing:
         raise NotNullViolation(f"orders of {batch} without a required value: {missing}")
-    write_orders(wh, version, raw)
-    write_lines(wh, version, raw)
+    write_orders(wh, version, raw, batch, rules)
+    write_lines(wh, version, raw, batch, rules)
     publish_tables(wh, version, extract=batch)
     return {t: wh.rows("mart", t, [version]) for t in ("fact_orders", "fact_order_items")}
 
@@ -151,10 +188,13 @@ def merge_versions(wh: Warehouse) -> None:
     publish_mart(wh, Mart(**wh.mart()))
 
 
-def reconcile_extract(wh: Warehouse, batch: str, facts: dict[str, DataFrame]) -> list[dict]:
+def reconcile_extract(wh: Warehouse, batch: str, facts: dict[str, DataFrame], rules: Rules = Rules()) -> list[dict]:
     """The six checks of an extract against the facts that carry its id, in their usual order."""
+    orders, lines = kept_rows(wh.raw("orders", batch), "order_id"), wh.raw("order_items", batch)
+    placed = wh.mart_table("fact_orders", of=lines) if rules.placed_lines else orders
     rows = reconcile(
-        kept_rows(wh.raw("orders", batch), "order_id"), kept_rows(wh.raw("order_items", batch), "order_item_id"),
+        applied_rows(wh, "fact_orders", batch, orders, rules),
+        applied_rows(wh, "fact_order_items", batch, one_row_per_line(lines, placed, rules), rules),
         facts["fact_orders"].where(F.col(S.BATCH) == batch), facts["fact_order_items"].where(F.col(S.BATCH) == batch),
         wh.spark.range(1).select(F.lit(batch).alias(S.BATCH)),
     ).collect()
@@ -183,7 +223,7 @@ def land_sources(wh: Warehouse, source: Extracts, batches: list[str]) -> dict[st
 
 def run_extract(
     wh: Warehouse, batch: str, staged: dict[str, Landing], breach: str | None = None, clock=utc_now,
-    stop_after_landing: bool = False,
+    stop_after_landing: bool = False, rules: Rules = Rules(),
 ) -> dict:
     """Land, build and reconcile one staged extract; returns its finish row in the run log.
 
@@ -205,9 +245,9 @@ def run_extract(
         if stop_after_landing:
             raise RunStopped(batch)
         with _timed(row, "transform_seconds"):
-            facts = build_extract(wh, batch, clock())
+            facts = build_extract(wh, batch, clock(), rules)
         with _timed(row, "reconcile_seconds"):
-            row["checks"] = reconcile_extract(wh, batch, facts)
+            row["checks"] = reconcile_extract(wh, batch, facts, rules)
         if wrong := [c["check"] for c in row["checks"] if not c["ok"]]:
             raise ReconciliationError(f"{batch}: failed checks {wrong}")
         row["status"] = "success"
@@ -234,7 +274,7 @@ def extract_ids(source: Extracts, files: DataFrame | None = None) -> list[str]:
 
 
 def run_all(wh: Warehouse, source: Extracts, files: DataFrame, batches: list[str] | None = None,
-            stop_at: str | None = None) -> None:
+            stop_at: str | None = None, rules: Rules = Rules()) -> None:
     """Run extracts in ascending order; a failed run is logged and the next extract follows.
 
     All files are checked first, and the rows of all sound extracts are written together. The run of
@@ -245,7 +285,7 @@ def run_all(wh: Warehouse, source: Extracts, files: DataFrame, batches: list[str
     staged = stage_extracts(wh, source, [b for b in batches if b not in breaches])
     for b in batches:
         try:
-            run_extract(wh, b, staged, breaches.get(b), stop_after_landing=(b == stop_at))
+            run_extract(wh, b, staged, breaches.get(b), stop_after_landing=(b == stop_at), rules=rules)
         except (SchemaMismatchError, NotNullViolation, BrokenMart, ReconciliationError, RunStopped):
             continue
 
