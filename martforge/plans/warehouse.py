@@ -10,6 +10,9 @@ version wrote becomes visible, in all its tables at once, when its record appear
 
 A stopped job leaves rows without a record, which nobody reads, and earlier states stay readable. A warehouse
 has one writer.
+
+Layer ``erased`` lists customers whose names and addresses must not be stored any more (``plans.erasure``). Whatever
+is landed later loses these values before it is written.
 """
 
 from __future__ import annotations
@@ -30,10 +33,11 @@ from martforge import schemas as S
 from martforge.operators.dedup import keep_one_per_key
 from martforge.plans.mart import Mart, replay_mart
 from martforge.session import checkpoint_dir, tune
-from martforge.sources.records import append_record, read_records
+from martforge.sources.records import append_record, file_system, read_records
 from martforge.sources.tables import Extracts, conform
 
 VERSION = "version"
+PERSONAL = ["full_name", "email"]
 _PUBLISHED = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("layer", T.StringType()),
@@ -77,6 +81,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.published = sorted(read_records(spark, f"{self.root}/published", _PUBLISHED).collect())
         self._last_run_id: int | None = None
+        self._written: set[str] = set()
         self._empty_mart: Mart | None = None
 
     # --- versions -----------------------------------------------------------------------------
@@ -90,6 +95,7 @@ class Warehouse:
         if layer == "raw":  # rebalancing gives each extract few files and splits large ones
             writer = rows.hint("rebalance", S.BATCH).write.partitionBy(S.BATCH)
         writer.parquet(f"{self.root}/{layer}/{table}/{VERSION}={version}")
+        self._written.add(f"{layer}/{table}/{VERSION}={version}")
 
     def rows(self, layer: str, table: str, versions: Iterable[str]) -> DataFrame:
         """All rows that the given versions wrote, with their version."""
@@ -107,6 +113,36 @@ class Warehouse:
         append_record(self.spark, f"{self.root}/published", f"{record['seq']:08d}", record)
         self.published.append(Row(**record))
 
+    def remove_versions(self, layer: str, table: str, but: str) -> list[str]:
+        """Remove every stored version of a table but one, published or not; earlier states of it can't be read then.
+
+        Only what this object wrote is removed. Returns the folders of earlier jobs, which their owner must remove.
+        """
+        fs, path = file_system(self.spark, self.root)
+        stored = [s.getPath().getName() for s in fs.listStatus(path(f"{self.root}/{layer}/{table}"))]
+        old = {f"{layer}/{table}/{name}" for name in stored if name.startswith(f"{VERSION}=") and name != f"{VERSION}={but}"}
+        for folder in old & self._written:
+            if not fs.delete(path(f"{self.root}/{folder}"), True):
+                raise OSError(f"could not remove {folder}")
+        return sorted(f"{self.root}/{folder}" for folder in old - self._written)
+
+    # --- erased customers ---------------------------------------------------------------------
+
+    def erased_customers(self) -> DataFrame:
+        """The ids of all customers ever erased, each once."""
+        paths = [f"{self.root}/erased/customers/{VERSION}={p.version}" for p in self.published if p.layer == "erased"]
+        if not paths:
+            return self.spark.createDataFrame([], "customer_id long")
+        return self.spark.read.schema("customer_id long").parquet(*paths).distinct()
+
+    def without_erased(self, customers: DataFrame) -> DataFrame:
+        """Customer rows, with the names and addresses of erased customers set to NULL."""
+        if not any(p.layer == "erased" for p in self.published):
+            return customers
+        marked = customers.join(self.erased_customers().withColumn("_erased", F.lit(True)), "customer_id", "left")
+        kept = {c: F.when(F.col("_erased").isNull(), F.col(c)) for c in PERSONAL}
+        return marked.withColumns(kept).select(customers.columns)
+
     # --- raw layer ----------------------------------------------------------------------------
 
     def raw(self, table: str, batch: str | None = None) -> DataFrame:
@@ -129,7 +165,8 @@ class Warehouse:
         version = self.new_version()
 
         def write(table: str) -> Landing:
-            rows = tables[table].withColumn(S.LOADED, F.lit(loaded_at).cast("timestamp"))
+            rows = self.without_erased(tables[table]) if table == "customers" else tables[table]
+            rows = rows.withColumn(S.LOADED, F.lit(loaded_at).cast("timestamp"))
             self.write("raw", table, version, conform(rows, S.raw_schema(table)))
             written = self.rows("raw", table, [version])
             return Landing(version, dict(written.groupBy(S.BATCH).count().collect()))  # one row per extract
