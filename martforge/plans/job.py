@@ -96,7 +96,8 @@ def one_row_per_line(lines: DataFrame, orders: DataFrame, rules: Rules) -> DataF
 
 
 def write_dimension(
-    wh: Warehouse, version: str, table: str, source: DataFrame, changed_at: Column, batch: str, rules: Rules
+    wh: Warehouse, version: str, table: str, source: DataFrame, changed_at: Column, batch: str = "",
+    rules: Rules = Rules(),
 ) -> None:
     """Write the customers or products of an extract that are new to their dimension or changed."""
     natural, key, attrs = {
@@ -111,7 +112,7 @@ def write_dimension(
     wh.write("mart", table, version, changes)
 
 
-def write_orders(wh: Warehouse, version: str, raw: Extracts, batch: str, rules: Rules) -> None:
+def write_orders(wh: Warehouse, version: str, raw: Extracts, batch: str = "", rules: Rules = Rules()) -> None:
     """Write the order facts of an extract, whose customers this version already holds."""
     kept = applied_rows(wh, "fact_orders", batch, kept_rows(raw.orders, "order_id"), rules)
     customers = wh.mart_table("dim_customer", of=kept, unpublished=version).withColumn("first_seq", F.lit(""))
