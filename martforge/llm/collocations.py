@@ -9,11 +9,13 @@ built one phrase length at a time:
 * the shards' transitions are united by range of (``source``, ``word``), that is by phrase prefix, and their
   weights summed. Transitions below the minimum count are dropped. That loses nothing, as no longer phrase can
   occur more often than the phrases inside it;
-* the states kept go back to the shards, which look for longer phrases only where two of them overlap.
+* the states kept go back to the shards, which look for longer phrases only where two of them overlap. The shards
+  are bucketed by their number, so only the states travel and the texts stay where they are.
 
 A phrase's parts are looked up by composition: what follows the first word of a phrase is reached by the same
 last transition from what follows the first word of its prefix. So no part is ever searched for in the text.
-Every step's table is written to the checkpoint folder, so a lost executor repeats one step at most.
+Every step's table is written to the checkpoint folder, so a lost executor repeats one step at most. The shards of
+a step are dropped once those of the next are written.
 """
 
 from __future__ import annotations
@@ -24,10 +26,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martforge.llm.corpus import read_table, stored, whole_text
+from martforge.llm.corpus import read_table, step_database, stored, whole_text
 
 MIN_COUNT = 100
 MAX_WORDS = 5
@@ -36,8 +38,11 @@ UNKNOWN_LANGUAGE = "und"
 
 #: Bytes of text that a shard collects before it is counted; one longer document makes a larger shard.
 SHARD_BYTES = 8_000_000
-#: Readers hold several rows of a file at once, so large ones are dealt over files.
+#: Readers hold several rows of a file at once, so large ones are dealt over files and buckets.
 SHARDS_PER_FILE = 8
+SHARDS_PER_BUCKET = 2
+#: Spark's own limit unless ``spark.sql.sources.bucketing.maxBuckets`` is raised; beyond it buckets hold more shards.
+MAX_BUCKETS = 100_000
 
 # Pieces end at these signs; spaces and tabs divide words.
 _ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -85,8 +90,11 @@ def _word_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted(lang)
 
 
-def _longer_phrases(length: int):
-    """A task function from shards with their kept phrases of ``length`` words to those one word longer."""
+def _longer_phrases(length: int, last: bool):
+    """A task function from shards with their kept phrases of ``length`` words to those one word longer.
+
+    The ``last`` ones are only counted: no longer phrases need their places.
+    """
 
     def extend(shard: int, places: np.ndarray, text: np.ndarray | None, at: np.ndarray, state: np.ndarray) -> list:
         kept = np.zeros(max(places.max(initial=-1), at.max(initial=-1)) + 2, np.int64)  # the last: no phrase
@@ -106,9 +114,11 @@ def _longer_phrases(length: int):
         sources, source = np.unique(states[begin], return_inverse=True)
         words, word = np.unique(text[begin + length], return_inverse=True)
         pairs, found, counts = np.unique(source * max(len(words), 1) + word, return_inverse=True, return_counts=True)
+        lists = [sources[pairs // max(len(words), 1)], words[pairs % max(len(words), 1)], counts]
+        if last:
+            return [shard, *lists, b"", b""]
         places = np.full(len(text), -1, np.int32)
         places[begin] = found
-        lists = [sources[pairs // max(len(words), 1)], words[pairs % max(len(words), 1)], counts]
         return [shard, *lists, places.tobytes(), text.tobytes()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,9 +147,19 @@ def _transitions(shards: DataFrame, *by: str) -> DataFrame:
     return rows.select("shard", "at", *[c if c == "lang" else F.col("t")[c].alias(c) for c in by], F.col("t.n").alias("n"))
 
 
-def _united(transitions: DataFrame, *by: str) -> DataFrame:
-    """All shards' transitions as one automaton: weights summed, range by range of the prefix."""
-    return transitions.repartitionByRange(*by).groupBy(*by).agg(F.sum("n").alias("a"))
+def _united(transitions: DataFrame, by: list[str], min_count: int, numbers: int, length: int) -> DataFrame:
+    """All shards' transitions as one automaton: weights summed to ``a``, range by range of the prefix.
+
+    Every shard's row of a transition that is kept stays, to go back to its shard with the ``id`` of the state
+    reached; ``first`` marks one row of each.
+    """
+    same = Window.partitionBy(*by)
+    rows = transitions.repartitionByRange(*by).withColumn("_row", F.monotonically_increasing_id())
+    rows = rows.withColumn("a", F.sum("n").over(same)).withColumn("_first", F.min("_row").over(same))
+    return rows.where(F.col("a") >= min_count).select(
+        "shard", "at", *by, "a", ((F.col("_first") + 1) * numbers + length).alias("id"),
+        (F.col("_row") == F.col("_first")).alias("first"),
+    )
 
 
 def phrase_counts(
@@ -158,29 +178,48 @@ def phrase_counts(
     )
     if max_words < 2:
         raise ValueError("a phrase has two words at least")
-    shards = texts.mapInArrow(_word_shards, _sql(_WORDS)).withColumn("shard", F.monotonically_increasing_id())
-    shards = stored(shards, SHARDS_PER_FILE)
-    own = _transitions(shards.withColumnRenamed("words", "word"), "lang", "word")
-    words = stored(_united(own, "lang", "word"))
-    totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
+    with step_database(documents.sparkSession) as steps:
+        return _counted(texts, steps, min_count, max_words)
+
+
+def _counted(texts: DataFrame, steps: str, min_count: int, max_words: int) -> tuple[DataFrame, list[DataFrame]]:
+    spark = texts.sparkSession
+
+    def written(rows: DataFrame, name: str, rows_per_file: int = 0, buckets: int = 0) -> DataFrame:
+        writer = rows.write.options(compression="zstd", maxRecordsPerFile=rows_per_file)
+        (writer.bucketBy(buckets, "shard") if buckets else writer).saveAsTable(f"{steps}.{name}")
+        return spark.table(f"{steps}.{name}")
 
-    def numbered(length: int) -> Column:
-        return ((F.monotonically_increasing_id() + 1) * (max_words + 1) + length).alias("id")
+    def dropped(name: str) -> None:
+        spark.sql(f"DROP TABLE {steps}.{name}")
 
+    shards = texts.mapInArrow(_word_shards, _sql(_WORDS)).withColumn("shard", F.monotonically_increasing_id())
+    shards = written(shards, "shards1", SHARDS_PER_FILE)
+    buckets = min(shards.count() // SHARDS_PER_BUCKET + 1, MAX_BUCKETS)
+    sizes = shards.select("lang", F.aggregate("n", F.lit(0).cast("long"), lambda total, n: total + n).alias("n"))
+    totals = stored(sizes.groupBy("lang").agg(F.sum("n").alias("n")))
+    own = _transitions(shards.withColumnRenamed("words", "word"), "lang", "word")
+    known = written(_united(own, ["lang", "word"], min_count, max_words + 1, 1), "known1")
     none = F.array().cast("array<long>")
-    level = stored(words.where(F.col("a") >= min_count).select(numbered(1), "lang", "word", "a")).select(
+    level = stored(known.where("first").select(
         "id", F.lit(0).cast("long").alias("source"), F.col("id").alias("word"), F.lit(0).cast("long").alias("rest"),
         "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "a", none.alias("firsts"), none.alias("rests"),
-    )
-    known, levels = own.join(level.select("lang", F.col("phrase").alias("word"), "id"), ["lang", "word"]), [level]
+    ))
+    levels = [level]
     for length in range(1, max_words):
-        back = known.groupBy("shard").agg(F.collect_list(F.struct("at", "id")).alias("kept"))
+        back = known.select("shard", "at", "id").repartition(buckets, "shard")
+        back = back.groupBy("shard").agg(F.collect_list(F.struct("at", "id")).alias("kept"))
         back = back.select("shard", F.col("kept.at").alias("at"), F.col("kept.id").alias("state"))
-        columns = ["places"] + ["text"] * (length > 1)
-        rows = shards.select("shard", *columns).join(back, "shard")
-        shards = stored(rows.mapInArrow(_longer_phrases(length), _sql(_PHRASES)), SHARDS_PER_FILE)
+        rows = shards.select("shard", "places", *["text"] * (length > 1))
+        rows = rows if length > 1 else rows.repartition(buckets, "shard")
+        longer = rows.join(back.hint("shuffle_hash"), "shard").mapInArrow(
+            _longer_phrases(length, length + 1 == max_words), _sql(_PHRASES)
+        )
+        shards = written(longer, f"shards{length + 1}", SHARDS_PER_FILE, buckets)
+        dropped(f"shards{length}")
+        dropped(f"known{length}")
         own = _transitions(shards, "source", "word")
-        seen = stored(_united(own, "source", "word").where(F.col("a") >= min_count).select(numbered(length + 1), "*"))
+        known = written(_united(own, ["source", "word"], min_count, max_words + 1, length + 1), f"known{length + 1}")
         rests = level.select(
             F.col("source").alias("_from"), F.col("word").alias("_by"), F.col("id").alias("rest"), F.col("a").alias("_rest"),
             F.col("rests").alias("_rests"), "last",
@@ -189,13 +228,13 @@ def phrase_counts(
             F.col("id").alias("source"), F.col("rest").alias("_from"), "lang", F.col("phrase").alias("_phrase"),
             F.concat("firsts", F.array("a")).alias("firsts"),
         )
+        seen = known.where("first").select("id", "source", "word", "a")
         level = stored(
             seen.join(prefix, "source").withColumn("_by", F.col("word")).join(rests, ["_from", "_by"]).select(
                 "id", "source", "word", "rest", "lang", F.concat_ws(" ", "_phrase", "last").alias("phrase"), "last", "a",
                 "firsts", F.concat(F.array("_rest"), "_rests").alias("rests"),
             )
         )
-        known = own.join(seen.select("source", "word", "id"), ["source", "word"])
         levels.append(level)
     return totals, levels
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +46,22 @@ def stored(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def step_database(spark: SparkSession) -> Iterator[str]:
+    """A database in the shared checkpoint folder for the tables between a job's steps.
+
+    Unlike ``stored`` rows, its tables can be bucketed, so that joins by the bucketed column leave them in place,
+    and dropped as soon as the next step is written. What is left is dropped at the end.
+    """
+    name = f"steps_{uuid.uuid4().hex}"
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/{name}".replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{folder}'")
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
 def hashed_sample(rows: DataFrame, key: str, size: int, group: str | None = None) -> DataFrame:
     """All rows, or about ``size`` of them if there are more: those whose hashed key is below a threshold.
 
