@@ -53,3 +53,16 @@ def first_after(requests: DataFrame, rows: DataFrame, key: str, seq: str, into:
     points = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set(seq).alias("_points"))
     later = F.array_min(F.filter("_points", lambda point: point > F.col(seq)))
     return requests.join(points, key, "left").withColumn(into, later).drop("_points")
+
+
+def asof_join(requests: DataFrame, versions: DataFrame, key: str, seq: str, value_cols: Sequence[str]) -> DataFrame:
+    """Every request with the values of the version of its key with the greatest seq' <= seq, else NULLs.
+
+    ``versions`` must be unique on (key, seq). As in ``first_after``, ``seq`` names a point that many rows share,
+    so a key's versions fit into one array and requests are shuffled once, by the key.
+    """
+    version = F.struct(F.col(seq).alias("_seq"), *value_cols)
+    history = versions.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_list(version).alias("_history"))
+    then = F.array_max(F.filter("_history", lambda v: v["_seq"] <= F.col(seq)))
+    found = requests.join(history, key, "left").withColumn("_then", then)
+    return found.select(*requests.columns, *[F.col(f"_then.{c}").alias(c) for c in value_cols], F.col("_then").isNotNull().alias("found"))

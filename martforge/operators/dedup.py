@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,9 +23,21 @@ def keep_one_per_key(
     break ties, so exact repeats collapse and the choice is reproducible. ``count_as`` adds the number
     of input rows of each key.
     """
-    ranked = [f"{p} AS _p{i}" for i, p in enumerate(prefer)] + [f"`{c}`" for c in df.columns if c not in keys]
+    first = {p: f"_p{i}" for i, p in enumerate(prefer)}  # a preferred column travels once, not again among the rest
+    ranked = [f"{p} AS {name}" for p, name in first.items()]
+    ranked += [f"`{c}`" for c in df.columns if c not in keys and c not in first]
     aggs = [F.expr(f"max(struct({', '.join(ranked)})) AS _row")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    columns = [f"`{c}`" if c in keys else f"_row.`{c}` AS `{c}`" for c in df.columns]
+    columns = [f"`{c}`" if c in keys else f"_row.`{first.get(c, c)}` AS `{c}`" for c in df.columns]
     return df.groupBy(*keys).agg(*aggs).selectExpr(*columns, *([count_as] if count_as else []))
+
+
+def newest_per_key(df: DataFrame, key: str, seq: str) -> DataFrame:
+    """The row with the greatest ``seq`` of each key, for rows that are unique on both together.
+
+    No other column decides, so columns that the caller doesn't read are never shuffled. A key holds at most one
+    row per ``seq``, so none is too frequent for one task.
+    """
+    newest = F.max(seq).over(Window.partitionBy(key))
+    return df.withColumn("_newest", newest).where(F.col(seq) == F.col("_newest")).drop("_newest")

@@ -9,7 +9,7 @@ only need the end state compute it here in one pass instead, with no loop over e
 * fact_orders: one version per (order, extract) with that extract's item count, chosen payment
   and the customer key as it stood then; the fact is the latest version;
 * fact_order_items: each line version takes the order fact and the product as they stood at its
-  extract (``operators.asof.asof_lookup``); lines whose order did not exist yet are skipped;
+  extract (``operators.asof.asof_join``); lines whose order did not exist yet are skipped;
   the fact is the latest applied version.
 
 An extract whose kept orders lack a required value writes no facts; its customers, products and
@@ -20,6 +20,8 @@ extract's raw rows with the facts it wrote.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +34,8 @@ from martforge.functions.expressions import (
     delivery_days,
     line_cost,
 )
-from martforge.operators.asof import asof_lookup
-from martforge.operators.dedup import keep_one_per_key
+from martforge.operators.asof import asof_join
+from martforge.operators.dedup import keep_one_per_key, newest_per_key
 from martforge.operators.merge import scd1_replay
 from martforge.sources.tables import Extracts
 
@@ -67,12 +69,18 @@ def kept_rows(df: DataFrame, key: str) -> DataFrame:
     return keep_one_per_key(df, [S.BATCH, key], prefer=[S.LOADED])
 
 
-def failed_extracts(kept_orders: DataFrame) -> DataFrame:
-    """Extracts with a kept order lacking a value the order fact requires."""
-    missing = F.lit(False)
-    for c in S.ORDER_REQUIRED:
-        missing = missing | F.col(c).isNull()
-    return kept_orders.where(missing).select(S.BATCH).distinct()
+def failed_extracts(orders: DataFrame) -> list[str]:
+    """The extracts with a kept order that lacks a value the order fact requires, ascending.
+
+    Only an extract with such a raw row can have one, so the others are not de-duplicated for it.
+    """
+    missing = reduce(or_, [F.col(c).isNull() for c in S.ORDER_REQUIRED])
+
+    def extracts(rows: DataFrame) -> list[str]:
+        return sorted(r[0] for r in rows.where(missing).select(S.BATCH).distinct().collect())
+
+    suspects = extracts(orders)
+    return suspects and extracts(kept_rows(orders.where(F.col(S.BATCH).isin(suspects)), "order_id"))
 
 
 def latest_payments(payments: DataFrame) -> DataFrame:
@@ -141,6 +149,18 @@ def build_dim_date(orders: DataFrame) -> DataFrame:
     return days.select(*calendar_columns("d"))
 
 
+def with_buyer(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Orders with the key of their customer as it stood at their extract, and their date key."""
+    cust = dim_customer.select(
+        "customer_id", F.col("customer_key").alias("_ck"), F.col("first_seq").alias("_cfirst")
+    )
+    known = F.col("_ck").isNotNull() & (F.col("_cfirst") <= F.col(S.BATCH))
+    return orders.join(cust, "customer_id", "left").withColumns({
+        "date_key": date_key(business_date("ordered_at")),
+        "customer_key": F.when(known, F.col("_ck")).otherwise(F.lit(S.UNKNOWN_KEY)).cast("long"),
+    })
+
+
 def order_versions(
     kept_orders: DataFrame, order_items: DataFrame, payments: DataFrame, dim_customer: DataFrame
 ) -> DataFrame:
@@ -152,20 +172,9 @@ def order_versions(
         F.col("status").alias("payment_status"),
         "installments", "paid_at",
     )
-    cust = dim_customer.select(
-        "customer_id", F.col("customer_key").alias("_ck"), F.col("first_seq").alias("_cfirst")
-    )
-    j = (
-        kept_orders.join(items, [S.BATCH, "order_id"], "left")
-        .join(pay, [S.BATCH, "order_id"], "left")
-        .join(cust, "customer_id", "left")
-    )
-    known = F.col("_ck").isNotNull() & (F.col("_cfirst") <= F.col(S.BATCH))
-    return j.select(
-        "order_id",
-        date_key(business_date("ordered_at")).alias("date_key"),
-        F.when(known, F.col("_ck")).otherwise(F.lit(S.UNKNOWN_KEY)).cast("long").alias("customer_key"),
-        "status", "channel",
+    j = kept_orders.join(items, [S.BATCH, "order_id"], "left").join(pay, [S.BATCH, "order_id"], "left")
+    return with_buyer(j, dim_customer).select(
+        "order_id", "date_key", "customer_key", "status", "channel",
         F.coalesce(F.col("item_count"), F.lit(0)).cast("int").alias("item_count"),
         "subtotal_cents", "discount_cents", "shipping_cents", "total_cents",
         "payment_method", "payment_status", "installments",
@@ -185,13 +194,12 @@ def line_versions(
     same extract; an unknown product gives key -1 and cost 0.
     """
     lines = kept_lines.where(F.col("order_id").isNotNull())
-    order_asof = asof_lookup(lines, orders_written, "order_id", S.BATCH, ["date_key", "customer_key"])
+    placed = asof_join(lines, orders_written, "order_id", S.BATCH, ["date_key", "customer_key"]).where("found").drop("found")
     keys = dim_product.select("product_id", "product_key")
     prod = kept_products.select("product_id", S.BATCH, "cost_cents")
     prod = prod.unionByName(_seed(prod, {"product_id": S.UNKNOWN_KEY, S.BATCH: SEED_BATCH}))
     prod = prod.join(keys, "product_id")
-    prod_asof = asof_lookup(lines, prod, "product_id", S.BATCH, ["product_key", "cost_cents"])
-    j = lines.join(order_asof, ["order_id", S.BATCH]).join(prod_asof, ["product_id", S.BATCH], "left")
+    j = asof_join(placed, prod, "product_id", S.BATCH, ["product_key", "cost_cents"])
     cost = line_cost("quantity", "cost_cents")
     return j.select(
         "order_item_id", "order_id", "date_key", "customer_key",
@@ -208,7 +216,7 @@ def replay_mart(ex: Extracts) -> Mart:
     kept_orders_all = kept_rows(ex.orders, "order_id")
     kept_lines_all = kept_rows(ex.order_items, "order_item_id")
     # At most one id per extract, found once: as part of every fact's plan it would be found again.
-    failed = sorted(r[0] for r in failed_extracts(kept_orders_all).collect())
+    failed = failed_extracts(ex.orders)
     accepted = ~F.col(S.BATCH).isin(failed) if failed else F.lit(True)
 
     kept_customers = kept_rows(ex.customers, "customer_id")
@@ -220,12 +228,11 @@ def replay_mart(ex: Extracts) -> Mart:
     kept_orders = kept_orders_all.where(accepted)
     ov = order_versions(kept_orders, ex.order_items.where(accepted), ex.payments.where(accepted), dim_customer)
     kept_lines = kept_lines_all.where(accepted)
-    lv = line_versions(kept_lines, ov, kept_products, dim_product)
+    # Lines take only the day and the buyer of their order, which need neither its payments nor its items.
+    lv = line_versions(kept_lines, with_buyer(kept_orders, dim_customer), kept_products, dim_product)
 
-    fact_orders = keep_one_per_key(ov, ["order_id"], prefer=[S.BATCH]).select(*S.FACT_ORDERS_COLUMNS)
-    fact_items = keep_one_per_key(lv, ["order_item_id"], prefer=[S.BATCH]).select(
-        *S.FACT_ORDER_ITEMS_COLUMNS
-    )
+    fact_orders = newest_per_key(ov, "order_id", S.BATCH).select(*S.FACT_ORDERS_COLUMNS)
+    fact_items = newest_per_key(lv, "order_item_id", S.BATCH).select(*S.FACT_ORDER_ITEMS_COLUMNS)
     return Mart(
         dim_date=dim_date,
         dim_customer=dim_customer.select(*S.DIM_CUSTOMER_COLUMNS),

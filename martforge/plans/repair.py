@@ -41,8 +41,7 @@ def repair_references(wh: Warehouse) -> DataFrame:
     orders = wh.mart_table("fact_orders", unpublished=version)
 
     # A repaired line is built again, by the usual rules, from the raw row behind it.
-    failed = failed_extracts(kept_rows(raw.orders, "order_id"))
-    usable = raw.order_items.join(F.broadcast(failed), S.BATCH, "left_anti")  # at most a row per extract
+    usable = raw.order_items.where(~F.col(S.BATCH).isin(failed_extracts(raw.orders)))
     lines = mart["fact_order_items"]
     absent = usable.dropna(subset=_AMOUNTS).join(lines, "order_item_id", "left_anti").join(orders, "order_id", "left_semi")
     absent = keep_one_per_key(absent, ["order_item_id"], prefer=[S.BATCH, S.LOADED])
