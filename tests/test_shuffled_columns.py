@@ -4,10 +4,30 @@ from __future__ import annotations
 
 from martforge.operators.asof import asof_join
 from martforge.operators.dedup import keep_one_per_key, newest_per_key
+from martforge.plans.job import missing_required
 from martforge.plans.mart import failed_extracts, replay_mart
+from martforge.plans.warehouse import Warehouse, new_warehouse_root
 from martforge.sources.tables import read_extracts
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_merged_mart_table_reads_only_the_asked_columns(spark):
+    wh = Warehouse(spark, new_warehouse_root(spark))
+    for total in (1, 2):
+        version = wh.new_version()
+        columns = wh.empty_mart().fact_orders.schema.fields
+        values = {"order_id": 7, "total_cents": total}
+        row = spark.range(1).selectExpr(*[f"CAST({values.get(c.name, 'NULL')} AS {c.dataType.simpleString()}) AS {c.name}" for c in columns])
+        wh.write("mart", "fact_orders", version, row)
+        wh.publish("mart", version, ["fact_orders"])
+    totals = wh.mart_table("fact_orders").select("order_id", "total_cents")
+    assert [tuple(r) for r in totals.collect()] == [(7, 2)]
+    assert "shipping_cents" not in _plan(totals)
+
+
 def test_line_facts_do_not_read_payments(spark, data_dir):
     mart = replay_mart(read_extracts(spark, str(data_dir / "sf0.001")))
     files = " ".join(mart.fact_order_items.inputFiles())
@@ -41,3 +61,4 @@ def test_only_kept_orders_fail_an_extract(spark):
         "0L AS discount_cents", "0L AS shipping_cents", "0L AS total_cents",
     )
     assert failed_extracts(orders) == ["y"]
+    assert [missing_required(orders.where(f"_batch_id = '{b}'")) for b in "xyz"] == [{}, {"status": 1}, {}]
