@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -21,7 +22,7 @@ from martforge.operators.dedup import keep_one_per_key
 from martforge.operators.merge import absent_rows, scd1_changes
 from martforge.plans.checks import CHECK_NAMES, reconcile
 from martforge.plans.guard import LINE_AMOUNTS, BrokenMart, broken_rules
-from martforge.plans.mart import Mart, apply_lines, build_dim_date, kept_rows, order_versions
+from martforge.plans.mart import Mart, build_dim_date, kept_rows, line_facts, order_versions
 from martforge.plans.runlog import run_log_latest_from
 from martforge.plans.warehouse import Landing, Warehouse, at_once
 from martforge.sources.contracts import check_file_contracts_from
@@ -87,12 +88,23 @@ def applied_rows(wh: Warehouse, table: str, batch: str, kept: DataFrame, rules:
     return absent_rows(newer_keys(wh, table, batch, kept), kept, [S.MART_KEYS[table]]) if rules.keep_newer else kept
 
 
-def one_row_per_line(lines: DataFrame, orders: DataFrame, rules: Rules) -> DataFrame:
-    """One raw row per extract and line; ``orders`` are the order facts that the lines may name."""
+def lines_with_orders(lines: DataFrame, orders: DataFrame, rules: Rules) -> DataFrame:
+    """One raw row per extract and line, with the day and buyer of its order; ``placed`` where ``orders`` hold that."""
+    known = orders.withColumn("placed", F.lit(True))
     if not rules.placed_lines:
-        return kept_rows(lines, "order_item_id")
-    placed = lines.join(orders.select("order_id", F.lit(True).alias("_placed")), "order_id", "left")
-    return keep_one_per_key(placed, [S.BATCH, "order_item_id"], prefer=["_placed", S.LOADED]).drop("_placed")
+        return kept_rows(lines, "order_item_id").join(known, "order_id", "left")
+    found = lines.join(known, "order_id", "left")
+    return keep_one_per_key(found, [S.BATCH, "order_item_id"], prefer=["placed", S.LOADED])
+
+
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows that several jobs use: computed by the first of them and kept by the executors until the context ends."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def write_dimension(
@@ -106,25 +118,39 @@ def write_dimension(
     }[table]
     kept = applied_rows(wh, table, batch, kept_rows(source, natural), rules)
     top = wh.rows("mart", table, wh.mart_versions(table)).agg(F.max(key)).first()[0]
-    changes = scd1_changes(
-        wh.mart_table(table, of=kept), kept, natural, key, attrs, changed_at.cast("timestamp"), max(top or 0, 0)
-    )
-    wh.write("mart", table, version, changes)
+    with held(source.select(natural).distinct()) as ids:
+        ids.count()  # Spark then knows how few they are, and reads their rows without shuffling the dimension
+        old = wh.mart_table(table, of=ids)
+        changes = scd1_changes(old, kept, natural, key, attrs, changed_at.cast("timestamp"), max(top or 0, 0))
+        wh.write("mart", table, version, changes)
 
 
-def write_orders(wh: Warehouse, version: str, raw: Extracts, batch: str = "", rules: Rules = Rules()) -> None:
-    """Write the order facts of an extract, whose customers this version already holds."""
-    kept = applied_rows(wh, "fact_orders", batch, kept_rows(raw.orders, "order_id"), rules)
-    customers = wh.mart_table("dim_customer", of=kept, unpublished=version).withColumn("first_seq", F.lit(""))
+def write_orders(wh: Warehouse, version: str, raw: Extracts, kept: DataFrame) -> None:
+    """Write the order facts of an extract's kept orders, whose customers this version already holds."""
+    customers = wh.mart_table("dim_customer", of=raw.orders, unpublished=version).withColumn("first_seq", F.lit(""))
     orders = order_versions(kept, raw.order_items, raw.payments, customers)
     wh.write("mart", "fact_orders", version, orders.select(*S.FACT_ORDERS_COLUMNS))
 
 
-def write_lines(wh: Warehouse, version: str, raw: Extracts, batch: str, rules: Rules) -> None:
-    """Write the line facts of an extract, whose orders and products this version already holds."""
-    orders, products = (wh.mart_table(t, of=raw.order_items, unpublished=version) for t in ("fact_orders", "dim_product"))
-    kept = applied_rows(wh, "fact_order_items", batch, one_row_per_line(raw.order_items, orders, rules), rules)
-    wh.write("mart", "fact_order_items", version, apply_lines(kept, orders, products).select(*S.FACT_ORDER_ITEMS_COLUMNS))
+@contextmanager
+def orders_of_lines(wh: Warehouse, lines: DataFrame, version: str) -> Iterator[DataFrame]:
+    """The day and buyer of the order facts that an extract's lines name; ``version`` holds the extract's own orders.
+
+    Most lines come with their order. Only the other orders are looked up in what earlier versions wrote. Their ids
+    are counted before that, so that Spark knows how few they are and doesn't shuffle the whole fact table for them.
+    """
+    columns = ["order_id", "date_key", "customer_key"]
+    own = wh.rows("mart", "fact_orders", [version]).select(columns)
+    named = lines.where("order_id IS NOT NULL").select("order_id").distinct()
+    with held(absent_rows(own, named, ["order_id"])) as elsewhere:
+        found = elsewhere.count()
+        yield own.unionByName(wh.mart_table("fact_orders", of=elsewhere).select(columns)) if found else own
+
+
+def write_lines(wh: Warehouse, version: str, raw: Extracts, kept: DataFrame) -> None:
+    """Write the line facts of an extract's kept lines that have an order; this version already holds their products."""
+    products = wh.mart_table("dim_product", of=raw.order_items, unpublished=version)
+    wh.write("mart", "fact_order_items", version, line_facts(kept.where("placed"), products).select(*S.FACT_ORDER_ITEMS_COLUMNS))
 
 
 def missing_required(orders: DataFrame) -> dict[str, int]:
@@ -139,11 +165,25 @@ def missing_required(orders: DataFrame) -> dict[str, int]:
     return lacking(orders) and lacking(kept_rows(orders, "order_id"))
 
 
-def build_extract(wh: Warehouse, batch: str, now: dt.datetime, rules: Rules = Rules()) -> dict[str, DataFrame]:
-    """Apply one landed extract to the published mart and publish all five tables together.
+@dataclass(frozen=True)
+class Applied:
+    """What an extract brought to the fact tables, one raw row per key, and the facts that it wrote."""
 
-    Returns the fact rows that it wrote.
-    """
+    kept_orders: DataFrame
+    kept_lines: DataFrame
+    orders: DataFrame
+    lines: DataFrame
+
+
+def build_extract(wh: Warehouse, batch: str, now: dt.datetime, rules: Rules = Rules()) -> None:
+    """Apply one landed extract to the published mart and publish all five tables together."""
+    with applied_extract(wh, batch, now, rules):
+        pass
+
+
+@contextmanager
+def applied_extract(wh: Warehouse, batch: str, now: dt.datetime, rules: Rules = Rules()) -> Iterator[Applied]:
+    """As ``build_extract``, with the extract's kept rows at hand until the context ends, so that checks needn't find them again."""
     seed_mart(wh)
     raw, version = wh.raw_extracts(batch), wh.new_version()
 
@@ -158,10 +198,14 @@ def build_extract(wh: Warehouse, batch: str, now: dt.datetime, rules: Rules = Ru
     )
     if missing:
         raise NotNullViolation(f"orders of {batch} without a required value: {missing}")
-    write_orders(wh, version, raw, batch, rules)
-    write_lines(wh, version, raw, batch, rules)
-    publish_tables(wh, version, extract=batch)
-    return {t: wh.rows("mart", t, [version]) for t in ("fact_orders", "fact_order_items")}
+    with held(applied_rows(wh, "fact_orders", batch, kept_rows(raw.orders, "order_id"), rules)) as kept_orders:
+        write_orders(wh, version, raw, kept_orders)
+        with orders_of_lines(wh, raw.order_items, version) as orders:
+            kept = applied_rows(wh, "fact_order_items", batch, lines_with_orders(raw.order_items, orders, rules), rules)
+            with held(kept) as kept_lines:
+                write_lines(wh, version, raw, kept_lines)
+                publish_tables(wh, version, extract=batch)
+                yield Applied(kept_orders, kept_lines, *[wh.rows("mart", t, [version]) for t in ("fact_orders", "fact_order_items")])
 
 
 def publish_tables(
@@ -195,14 +239,11 @@ def merge_versions(wh: Warehouse) -> None:
     publish_mart(wh, Mart(**wh.mart()))
 
 
-def reconcile_extract(wh: Warehouse, batch: str, facts: dict[str, DataFrame], rules: Rules = Rules()) -> list[dict]:
+def reconcile_extract(wh: Warehouse, batch: str, applied: Applied) -> list[dict]:
     """The six checks of an extract against the facts that carry its id, in their usual order."""
-    orders, lines = kept_rows(wh.raw("orders", batch), "order_id"), wh.raw("order_items", batch)
-    placed = wh.mart_table("fact_orders", of=lines) if rules.placed_lines else orders
     rows = reconcile(
-        applied_rows(wh, "fact_orders", batch, orders, rules),
-        applied_rows(wh, "fact_order_items", batch, one_row_per_line(lines, placed, rules), rules),
-        facts["fact_orders"].where(F.col(S.BATCH) == batch), facts["fact_order_items"].where(F.col(S.BATCH) == batch),
+        applied.kept_orders, applied.kept_lines,
+        applied.orders.where(F.col(S.BATCH) == batch), applied.lines.where(F.col(S.BATCH) == batch),
         wh.spark.range(1).select(F.lit(batch).alias(S.BATCH)),
     ).collect()
     checks = [{"check": r.check, "source": r.source, "mart": r.mart, "ok": r.ok} for r in rows]
@@ -251,10 +292,11 @@ def run_extract(
             row["row_counts"] = [{"table_name": t, "rows": n} for t, n in landed.items()]
         if stop_after_landing:
             raise RunStopped(batch)
-        with _timed(row, "transform_seconds"):
-            facts = build_extract(wh, batch, clock(), rules)
-        with _timed(row, "reconcile_seconds"):
-            row["checks"] = reconcile_extract(wh, batch, facts, rules)
+        with ExitStack() as until_checked:
+            with _timed(row, "transform_seconds"):
+                applied = until_checked.enter_context(applied_extract(wh, batch, clock(), rules))
+            with _timed(row, "reconcile_seconds"):
+                row["checks"] = reconcile_extract(wh, batch, applied)
         if wrong := [c["check"] for c in row["checks"] if not c["ok"]]:
             raise ReconciliationError(f"{batch}: failed checks {wrong}")
         row["status"] = "success"

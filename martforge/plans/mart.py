@@ -150,14 +150,16 @@ def build_dim_date(orders: DataFrame) -> DataFrame:
 
 
 def with_buyer(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Orders with the key of their customer as it stood at their extract, and their date key."""
-    cust = dim_customer.select(
-        "customer_id", F.col("customer_key").alias("_ck"), F.col("first_seq").alias("_cfirst")
-    )
-    known = F.col("_ck").isNotNull() & (F.col("_cfirst") <= F.col(S.BATCH))
-    return orders.join(cust, "customer_id", "left").withColumns({
+    """Kept orders with the key of their customer as it stood at their extract, and their date key.
+
+    Only ids travel to the customers and back; the other columns stay with the order's id.
+    """
+    cust = dim_customer.select("customer_id", F.col("customer_key").alias("_ck"), F.col("first_seq").alias("_cfirst"))
+    buyers = orders.select(S.BATCH, "order_id", "customer_id").join(cust, "customer_id")
+    known = buyers.where(F.col("_cfirst") <= F.col(S.BATCH)).select(S.BATCH, "order_id", "_ck")
+    return orders.join(known, [S.BATCH, "order_id"], "left").withColumns({
         "date_key": date_key(business_date("ordered_at")),
-        "customer_key": F.when(known, F.col("_ck")).otherwise(F.lit(S.UNKNOWN_KEY)).cast("long"),
+        "customer_key": F.coalesce("_ck", F.lit(S.UNKNOWN_KEY)).cast("long"),
     })
 
 
@@ -172,8 +174,8 @@ def order_versions(
         F.col("status").alias("payment_status"),
         "installments", "paid_at",
     )
-    j = kept_orders.join(items, [S.BATCH, "order_id"], "left").join(pay, [S.BATCH, "order_id"], "left")
-    return with_buyer(j, dim_customer).select(
+    orders = with_buyer(kept_orders, dim_customer)
+    return orders.join(items, [S.BATCH, "order_id"], "left").join(pay, [S.BATCH, "order_id"], "left").select(
         "order_id", "date_key", "customer_key", "status", "channel",
         F.coalesce(F.col("item_count"), F.lit(0)).cast("int").alias("item_count"),
         "subtotal_cents", "discount_cents", "shipping_cents", "total_cents",
@@ -250,11 +252,16 @@ def replay_mart(ex: Extracts) -> Mart:
 def apply_lines(kept_lines: DataFrame, fact_orders_now: DataFrame, dim_product_now: DataFrame) -> DataFrame:
     """Line fact rows one extract writes against the current order fact and product dimension.
 
-    Lines without an order fact are skipped; unknown or NULL products give key -1 and cost 0.
+    Lines without an order fact are skipped.
     """
     orders = fact_orders_now.select("order_id", "date_key", "customer_key")
+    return line_facts(kept_lines.where(F.col("order_id").isNotNull()).join(orders, "order_id"), dim_product_now)
+
+
+def line_facts(placed_lines: DataFrame, dim_product_now: DataFrame) -> DataFrame:
+    """Line fact rows of lines that have the day and buyer of their order. Unknown or NULL products give key -1 and cost 0."""
     prods = dim_product_now.select("product_id", "product_key", F.col("cost_cents").alias("_unit_cost"))
-    j = kept_lines.where(F.col("order_id").isNotNull()).join(orders, "order_id").join(prods, "product_id", "left")
+    j = placed_lines.join(prods, "product_id", "left")
     cost = line_cost("quantity", "_unit_cost")
     return j.select(
         "order_item_id", "order_id", "date_key", "customer_key",

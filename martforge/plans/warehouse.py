@@ -24,6 +24,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -94,18 +95,26 @@ class Warehouse:
         writer = rows.write
         if layer == "raw":  # rebalancing gives each extract few files and splits large ones
             writer = rows.hint("rebalance", S.BATCH).write.partitionBy(S.BATCH)
-        writer.parquet(f"{self.root}/{layer}/{table}/{VERSION}={version}")
+        writer.parquet(f"{self.root}/{layer}/{table}/{VERSION}={version}", compression="zstd")
         self._written.add(f"{layer}/{table}/{VERSION}={version}")
 
-    def rows(self, layer: str, table: str, versions: Iterable[str]) -> DataFrame:
-        """All rows that the given versions wrote, with their version."""
+    def rows(self, layer: str, table: str, versions: Iterable[str], batch: str | None = None) -> DataFrame:
+        """All rows that the given versions wrote, with their version; of raw rows, only those of one extract if given."""
         schema = S.raw_schema(table) if layer == "raw" else self.empty_mart().table(table).schema
         stored, folder = T.StructType([*schema.fields, T.StructField(VERSION, T.StringType())]), f"{self.root}/{layer}/{table}"
         paths = [f"{folder}/{VERSION}={v}" for v in versions]
+        if batch is not None:
+            paths = [path for of_version in paths for path in self._extract_folders(of_version, batch)]
         if not paths:
             return no_rows(self.spark, stored)
         return self.spark.read.schema(stored).option("basePath", folder).parquet(*paths).select(*stored.names)
 
+    def _extract_folders(self, folder: str, batch: str) -> list[str]:
+        """The folder of one extract's rows in a raw version, if it has any; Spark escapes some characters in its name."""
+        fs, path = file_system(self.spark, folder)
+        names = [s.getPath().getName() for s in fs.listStatus(path(folder))]
+        return [f"{folder}/{name}" for name in names if unquote(name) == f"{S.BATCH}={batch}"]
+
     def publish(self, layer: str, version: str, tables: Iterable[str], extract: str | None = None, complete: bool = False) -> None:
         """Make what a version wrote visible, in all the given tables together."""
         record = {"seq": len(self.published) + 1, "layer": layer, VERSION: version, "extract": extract,
@@ -147,8 +156,8 @@ class Warehouse:
 
     def raw(self, table: str, batch: str | None = None) -> DataFrame:
         own = {p.extract: p.version for p in self.published if p.layer == "raw" and table in p.tables}
-        if batch is not None:
-            own = {b: v for b, v in own.items() if b == batch}
+        if batch is not None:  # its own folder alone, so that Spark plans joins by the size of this extract
+            return self.rows("raw", table, [own[batch]] if batch in own else [], batch).drop(VERSION)
         rows = self.rows("raw", table, sorted(set(own.values())))
         if own:  # a condition on folder names alone: other extracts are not read
             extracts: dict[str, list[str]] = {}

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martforge import schemas as S
 from martforge.plans.job import missing_required, seed_mart, write_dimension, write_orders
+from martforge.plans.mart import kept_rows
 from martforge.plans.warehouse import Warehouse, empty_extracts
 from martforge.sources.records import file_system
 
@@ -79,7 +80,7 @@ class OrderFactSink:
         version, tables = wh.new_version(), ["dim_customer"]
         write_dimension(wh, version, "dim_customer", raw.customers, F.lit(raw.orders.agg(F.max(S.LOADED)).first()[0]))
         if not missing_required(raw.orders):
-            write_orders(wh, version, raw)
+            write_orders(wh, version, raw, kept_rows(raw.orders, "order_id"))
             tables.append("fact_orders")
         # Of a refused extract, the customers are known from here on.
         wh.publish("mart", version, tables, batch)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from martforge.operators.asof import asof_join
 from martforge.operators.dedup import keep_one_per_key, newest_per_key
-from martforge.plans.job import missing_required
+from martforge.plans.job import land_sources, missing_required
 from martforge.plans.mart import failed_extracts, replay_mart
 from martforge.plans.warehouse import Warehouse, new_warehouse_root
 from martforge.sources.tables import read_extracts
 
+from small import extracts
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -62,3 +64,15 @@ def test_only_kept_orders_fail_an_extract(spark):
     )
     assert failed_extracts(orders) == ["y"]
     assert [missing_required(orders.where(f"_batch_id = '{b}'")) for b in "xyz"] == [{}, {"status": 1}, {}]
+
+
+def test_joins_with_an_extract_are_planned_by_its_own_size(spark):
+    orders = [{"batch": "2025_01", "id": i} for i in range(5000)] + [{"batch": "2025:02", "id": 1}]
+    wh = Warehouse(spark, new_warehouse_root(spark))
+    land_sources(wh, extracts(spark, orders=orders), ["snap_2025_01", "snap_2025:02"])
+
+    def planned_size(batch: str) -> int:
+        return int(str(wh.raw("orders", batch)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+    assert wh.raw("orders", "snap_2025:02").count() == 1 and wh.raw("payments", "snap_2025:02").count() == 0
+    assert 2 * planned_size("snap_2025:02") < planned_size("snap_2025_01")
