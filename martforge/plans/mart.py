@@ -155,11 +155,12 @@ def with_buyer(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
     Only ids travel to the customers and back; the other columns stay with the order's id.
     """
     cust = dim_customer.select("customer_id", F.col("customer_key").alias("_ck"), F.col("first_seq").alias("_cfirst"))
-    buyers = orders.select(S.BATCH, "order_id", "customer_id").join(cust, "customer_id")
-    known = buyers.where(F.col("_cfirst") <= F.col(S.BATCH)).select(S.BATCH, "order_id", "_ck")
-    return orders.join(known, [S.BATCH, "order_id"], "left").withColumns({
+    buyers = orders.select(S.BATCH, "order_id", "customer_id").join(cust, "customer_id", "left")
+    known = F.when(F.col("_cfirst") <= F.col(S.BATCH), F.col("_ck"))
+    # Every order finds itself again. As an inner join, both sides share one shuffle of the raw orders.
+    return orders.join(buyers.select(S.BATCH, "order_id", known.alias("_known")), [S.BATCH, "order_id"]).withColumns({
         "date_key": date_key(business_date("ordered_at")),
-        "customer_key": F.coalesce("_ck", F.lit(S.UNKNOWN_KEY)).cast("long"),
+        "customer_key": F.coalesce("_known", F.lit(S.UNKNOWN_KEY)).cast("long"),
     })
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from martforge.operators.asof import asof_join
 from martforge.operators.dedup import keep_one_per_key, newest_per_key
 from martforge.plans.job import land_sources, missing_required
-from martforge.plans.mart import failed_extracts, replay_mart
+from martforge.plans.mart import failed_extracts, kept_rows, replay_mart, with_buyer
 from martforge.plans.warehouse import Warehouse, new_warehouse_root
 from martforge.sources.tables import read_extracts
 
@@ -76,3 +76,14 @@ def test_joins_with_an_extract_are_planned_by_its_own_size(spark):
 
     assert wh.raw("orders", "snap_2025:02").count() == 1 and wh.raw("payments", "snap_2025:02").count() == 0
     assert 2 * planned_size("snap_2025:02") < planned_size("snap_2025_01")
+
+
+def test_orders_find_their_buyers_with_one_shuffle_of_raw_orders(spark, data_dir):
+    raw = read_extracts(spark, str(data_dir / "sf0.001")).orders
+    customers = spark.range(5).selectExpr("id AS customer_id", "id AS customer_key", "'' AS first_seq")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # shared shuffles then show before a run
+    try:
+        assert "ReusedExchange" in _plan(with_buyer(kept_rows(raw, "order_id"), customers))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
