@@ -187,6 +187,12 @@ def order_versions(
     )
 
 
+def placed_lines(kept_lines: DataFrame, orders_written: DataFrame, values: list[str]) -> DataFrame:
+    """Lines with the values of their order as it stood after their extract; lines without an order by then are skipped."""
+    lines = kept_lines.where(F.col("order_id").isNotNull())
+    return asof_join(lines, orders_written, "order_id", S.BATCH, values).where("found").drop("found")
+
+
 def line_versions(
     kept_lines: DataFrame, orders_written: DataFrame, kept_products: DataFrame, dim_product: DataFrame
 ) -> DataFrame:
@@ -196,8 +202,7 @@ def line_versions(
     before it); without one it is skipped. Product key and unit cost are the product's as of the
     same extract; an unknown product gives key -1 and cost 0.
     """
-    lines = kept_lines.where(F.col("order_id").isNotNull())
-    placed = asof_join(lines, orders_written, "order_id", S.BATCH, ["date_key", "customer_key"]).where("found").drop("found")
+    placed = placed_lines(kept_lines, orders_written, ["date_key", "customer_key"])
     keys = dim_product.select("product_id", "product_key")
     prod = kept_products.select("product_id", S.BATCH, "cost_cents")
     prod = prod.unionByName(_seed(prod, {"product_id": S.UNKNOWN_KEY, S.BATCH: SEED_BATCH}))

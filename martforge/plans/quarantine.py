@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from martforge import schemas as S
 from martforge.plans.job import publish_mart
-from martforge.plans.mart import replay_mart
+from martforge.plans.mart import kept_rows, placed_lines, replay_mart
 from martforge.plans.warehouse import Warehouse, new_warehouse_root
-from martforge.sources.tables import read_extracts
+from martforge.sources.tables import Extracts, read_extracts
 
 REQUIRED = {"orders": S.ORDER_REQUIRED, "order_items": ["quantity", "unit_price_cents", "line_total_cents"]}
 
@@ -46,6 +46,17 @@ def missing_columns(table: str) -> Column:
     return F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED[table]]))
 
 
+def written_ids(complete: Extracts) -> tuple[DataFrame, DataFrame]:
+    """The ids of the orders and lines that each extract wrote, found by ids alone instead of building the facts again.
+
+    No complete order is refused, so all were written; of the lines, those whose order was there by then.
+    """
+    orders = complete.orders.where(F.col(S.BATCH).isNotNull()).select(S.BATCH, "order_id").distinct()
+    # The landing time and then the order id decide which row of a line is kept, so the other columns aren't needed.
+    lines = kept_rows(complete.order_items.select("order_item_id", "order_id", S.BATCH, S.LOADED), "order_item_id")
+    return orders, placed_lines(lines, orders.withColumn("written", F.lit(True)), ["written"])
+
+
 def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the mart of all complete rows and store the others with the names of their missing columns.
 
@@ -60,15 +71,14 @@ def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
         path = f"{wh.root}/quarantine/{table}"
         rows.write.parquet(path)
         aside[table] = spark.read.schema(rows.schema).parquet(path)
-    mart = replay_mart(source.map(lambda t, rows: rows.dropna(subset=REQUIRED[t]) if t in REQUIRED else rows))
-    publish_mart(wh, mart)
+    complete = source.map(lambda t, rows: rows.dropna(subset=REQUIRED[t]) if t in REQUIRED else rows)
+    publish_mart(wh, replay_mart(complete))
 
-    lost = aside["orders"].select(S.BATCH, "order_id").distinct().join(
-        mart.order_versions.select(S.BATCH, "order_id"), [S.BATCH, "order_id"], "left_anti"
-    )
+    orders, lines = written_ids(complete)
+    lost = aside["orders"].select(S.BATCH, "order_id").distinct().join(orders, [S.BATCH, "order_id"], "left_anti")
     for name, rows in {
         "order_rows_aside": aside["orders"], "line_rows_aside": aside["order_items"],
-        "orders_loaded": mart.order_versions, "orders_lost": lost, "lines_loaded": mart.line_versions,
+        "orders_loaded": orders, "orders_lost": lost, "lines_loaded": lines,
     }.items():
         counts.append(rows.groupBy(S.BATCH).agg(F.count("*").alias("n")).withColumn("measure", F.lit(name)))
     extracts = source.orders.select(S.BATCH).union(source.order_items.select(S.BATCH)).distinct()

@@ -18,3 +18,8 @@ def test_counts_per_extract(spark, data_dir, name):
     assert got.columns == [d[0] for d in db.description]
     assert sorted(tuple(r) for r in got.collect()) == want
     assert sum(r[3] for r in want) > 0
+
+
+def test_counting_does_not_build_the_facts_again(spark, data_dir):
+    files = " ".join(load_with_quarantine(spark, str(data_dir / "sf0.001")).inputFiles())
+    assert "shop_order_items" in files and "shop_payments" not in files and "shop_products" not in files
