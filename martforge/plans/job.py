@@ -216,16 +216,29 @@ def publish_tables(
     written = {t: wh.rows("mart", t, [version]) for t in tables}
     before = {t: [] if complete else wh.mart_versions(t) for t in ("dim_date", "dim_customer", "dim_product")}
     dimensions = {t: wh.rows("mart", t, [*versions, *[version] * (t in tables)]) for t, versions in before.items()}
+    refuse_broken(written, dimensions, may_lack)
+    wh.publish("mart", version, tables, extract, complete)
+
+
+def refuse_broken(written: dict[str, DataFrame], dimensions: dict[str, DataFrame], may_lack: tuple[str, ...]) -> None:
     if broken := broken_rules(written, dimensions, may_lack):
         raise BrokenMart(broken)
-    wh.publish("mart", version, tables, extract, complete)
 
 
-def publish_mart(wh: Warehouse, mart: Mart, may_lack: tuple[str, ...] = LINE_AMOUNTS) -> None:
-    """Replace the whole published mart by the given tables together, if they keep all rules."""
-    version = wh.new_version()
-    at_once(*[partial(wh.write, "mart", t, version, mart.table(t)) for t in S.MART_TABLES])
-    publish_tables(wh, version, complete=True, may_lack=may_lack)
+def publish_mart(wh: Warehouse, mart: Mart, may_lack: tuple[str, ...] = LINE_AMOUNTS, stored: bool = False) -> None:
+    """Replace the whole published mart by the given tables together, if they keep all rules.
+
+    Tables that have to be computed are written first and checked as written. ``stored`` ones are cheap to read, so
+    they are checked where they are, and a broken mart is refused before any of it is copied.
+    """
+    version, tables = wh.new_version(), {t: mart.table(t) for t in S.MART_TABLES}
+    if stored:
+        refuse_broken(tables, tables, may_lack)
+    at_once(*[partial(wh.write, "mart", t, version, rows) for t, rows in tables.items()])
+    if stored:
+        wh.publish("mart", version, S.MART_TABLES, complete=True)
+    else:
+        publish_tables(wh, version, complete=True, may_lack=may_lack)
 
 
 def seed_mart(wh: Warehouse) -> None:

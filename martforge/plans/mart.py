@@ -194,20 +194,28 @@ def placed_lines(kept_lines: DataFrame, orders_written: DataFrame, values: list[
 
 
 def line_versions(
-    kept_lines: DataFrame, orders_written: DataFrame, kept_products: DataFrame, dim_product: DataFrame
+    kept_lines: DataFrame, orders_written: DataFrame, kept_products: DataFrame, dim_product: DataFrame, newest: bool = False
 ) -> DataFrame:
-    """Line fact rows as each extract wrote them, one per (order_item_id, extract).
+    """Line fact rows as each extract wrote them, one per (order_item_id, extract), or only the ``newest`` of each line.
 
     A line joins the order fact as it stood after its extract (the latest order version at or
     before it); without one it is skipped. Product key and unit cost are the product's as of the
     same extract; an unknown product gives key -1 and cost 0.
+
+    Only ids travel to the orders and products and back; the amounts stay with the line's id.
     """
-    placed = placed_lines(kept_lines, orders_written, ["date_key", "customer_key"])
+    # Always true of raw lines. Said once for both uses of them, it lets these share one shuffle.
+    kept_lines = kept_lines.where(F.col(S.BATCH).isNotNull() & F.col("order_item_id").isNotNull())
+    ids = kept_lines.select(S.BATCH, "order_item_id", "order_id", "product_id")
+    placed = placed_lines(ids, orders_written, ["date_key", "customer_key"])
+    if newest:
+        placed = newest_per_key(placed, "order_item_id", S.BATCH)
     keys = dim_product.select("product_id", "product_key")
     prod = kept_products.select("product_id", S.BATCH, "cost_cents")
     prod = prod.unionByName(_seed(prod, {"product_id": S.UNKNOWN_KEY, S.BATCH: SEED_BATCH}))
     prod = prod.join(keys, "product_id")
-    j = asof_join(placed, prod, "product_id", S.BATCH, ["product_key", "cost_cents"])
+    found = asof_join(placed, prod, "product_id", S.BATCH, ["product_key", "cost_cents"])
+    j = kept_lines.join(found.drop("order_id", "product_id", "found"), [S.BATCH, "order_item_id"])
     cost = line_cost("quantity", "cost_cents")
     return j.select(
         "order_item_id", "order_id", "date_key", "customer_key",
@@ -237,10 +245,13 @@ def replay_mart(ex: Extracts) -> Mart:
     ov = order_versions(kept_orders, ex.order_items.where(accepted), ex.payments.where(accepted), dim_customer)
     kept_lines = kept_lines_all.where(accepted)
     # Lines take only the day and the buyer of their order, which need neither its payments nor its items.
-    lv = line_versions(kept_lines, with_buyer(kept_orders, dim_customer), kept_products, dim_product)
+    lines_of = kept_lines, with_buyer(kept_orders, dim_customer), kept_products, dim_product
+    lv = line_versions(*lines_of)
 
-    fact_orders = newest_per_key(ov, "order_id", S.BATCH).select(*S.FACT_ORDERS_COLUMNS)
-    fact_items = newest_per_key(lv, "order_item_id", S.BATCH).select(*S.FACT_ORDER_ITEMS_COLUMNS)
+    # Ids alone tell an order's last extract, so that its versions aren't shuffled again to find the newest.
+    last = ex.orders.where(accepted).groupBy("order_id").agg(F.max(S.BATCH).alias(S.BATCH))
+    fact_orders = ov.join(last, [S.BATCH, "order_id"]).select(*S.FACT_ORDERS_COLUMNS)
+    fact_items = line_versions(*lines_of, newest=True).select(*S.FACT_ORDER_ITEMS_COLUMNS)
     return Mart(
         dim_date=dim_date,
         dim_customer=dim_customer.select(*S.DIM_CUSTOMER_COLUMNS),

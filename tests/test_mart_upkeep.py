@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 from small import extracts, moment
@@ -17,7 +20,7 @@ from martforge.plans.job import build_extract, land_sources, merge_versions, pub
 from martforge.plans.mart import Mart, replay_mart
 from martforge.plans.repair import repair_references
 from martforge.plans.summary import GROUP, VALUES, refresh_sales_summary, refresh_summary, sales_by_day, stored_summary
-from martforge.plans.warehouse import Warehouse, new_warehouse_root
+from martforge.plans.warehouse import Warehouse, new_warehouse_root, stored_mart
 from martforge.sources.tables import read_extracts
 
 
@@ -141,6 +144,21 @@ def test_a_broken_mart_is_refused_and_the_last_one_stays(spark, shop):
     assert wh.state() == state and wh.mart()["fact_orders"].where("total_cents = 100").count() == 2
 
 
+def test_a_broken_stored_mart_is_refused_before_it_is_copied(spark, shop):
+    wh, stored = store(spark, shop), stored_mart(spark, replay_mart(shop))
+
+    def copies() -> int:
+        return len(list(Path(wh.root.removeprefix("file:"), "mart").glob("*/version=*")))
+
+    before, state = copies(), wh.state()
+    twice = replace(stored, fact_orders=stored.fact_orders.unionByName(stored.fact_orders))
+    with pytest.raises(BrokenMart) as refused:
+        publish_mart(wh, twice, stored=True)
+    assert refused.value.broken == ["fact_orders.order_id"] and (copies(), wh.state()) == (before, state)
+    publish_mart(wh, stored, stored=True)
+    assert wh.mart_versions("fact_orders") != wh.mart_versions("fact_orders", state) and wh.mart()["fact_orders"].count() == 2
+
+
 def test_merged_versions_hold_the_same_mart(spark, shop):
     wh = Warehouse(spark, new_warehouse_root(spark, "upkeep"))
     staged = stage_extracts(wh, shop, ["snap_2025_01", "snap_2025_02"])

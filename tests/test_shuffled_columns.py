@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pytest
+
 from martforge.operators.asof import asof_join
 from martforge.operators.dedup import keep_one_per_key, newest_per_key
 from martforge.plans.job import land_sources, missing_required
@@ -78,12 +82,22 @@ def test_joins_with_an_extract_are_planned_by_its_own_size(spark):
     assert 2 * planned_size("snap_2025:02") < planned_size("snap_2025_01")
 
 
-def test_orders_find_their_buyers_with_one_shuffle_of_raw_orders(spark, data_dir):
+@pytest.fixture()
+def shared_shuffles_shown(spark):
+    """Without adaptive execution, a plan names its shared shuffles before it runs."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_orders_find_their_buyers_with_one_shuffle_of_raw_orders(spark, data_dir, shared_shuffles_shown):
     raw = read_extracts(spark, str(data_dir / "sf0.001")).orders
     customers = spark.range(5).selectExpr("id AS customer_id", "id AS customer_key", "'' AS first_seq")
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")  # shared shuffles then show before a run
-    try:
-        assert "ReusedExchange" in _plan(with_buyer(kept_rows(raw, "order_id"), customers))
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert "ReusedExchange" in _plan(with_buyer(kept_rows(raw, "order_id"), customers))
+
+
+def test_lines_find_their_order_and_product_with_one_shuffle_of_raw_lines(spark, data_dir, shared_shuffles_shown):
+    plan = _plan(replay_mart(read_extracts(spark, str(data_dir / "sf0.001"))).fact_order_items)
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "shop_order_items" in line]
+    assert len(scans) == 1
