@@ -41,6 +41,19 @@ def mart_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> D
     return reduce(DataFrame.unionByName, tables)
 
 
+def changes_since(wh: Warehouse, state: int) -> DataFrame:
+    """The differing rows of all mart tables between an earlier state and the present one.
+
+    Where extracts only added versions since, no other key than theirs can differ, and the rest isn't compared.
+    """
+    before, after = {}, {}
+    for table in S.MART_TABLES:
+        written = wh.written_since(table, state)
+        before[table] = wh.mart_table(table, state, of=written)
+        after[table] = wh.mart_table(table) if written is None else written
+    return mart_changes(before, after)
+
+
 def store_mart(spark: SparkSession, source: Extracts) -> Warehouse:
     """A new warehouse with the raw rows of every extract and the mart after applying them all in order."""
     wh = Warehouse(tune(spark), new_warehouse_root(spark))
@@ -57,7 +70,7 @@ def mart_snapshot_diff(spark: SparkSession, folder: str, batch: str = "snap_2025
         build_extract(wh, batch, utc_now())
     except NotNullViolation:
         pass  # the extract can't be applied, so the mart stays as it was
-    return mart_changes(wh.mart(before), wh.mart())
+    return changes_since(wh, before)
 
 
 def rebuild_mart(wh: Warehouse) -> DataFrame:

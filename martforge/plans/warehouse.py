@@ -93,8 +93,8 @@ class Warehouse:
 
     def write(self, layer: str, table: str, version: str, rows: DataFrame) -> None:
         writer = rows.write
-        if layer == "raw":  # rebalancing gives each extract few files and splits large ones
-            writer = rows.hint("rebalance", S.BATCH).write.partitionBy(S.BATCH)
+        if layer == "raw":  # each task writes the extracts it reads, so landing shuffles no rows
+            writer = writer.partitionBy(S.BATCH)
         writer.parquet(f"{self.root}/{layer}/{table}/{VERSION}={version}", compression="zstd")
         self._written.add(f"{layer}/{table}/{VERSION}={version}")
 
@@ -229,6 +229,14 @@ class Warehouse:
             rows = newest_per_key(rows, key, VERSION)
         return rows.select(*self.empty_mart().table(table).columns)
 
+    def written_since(self, table: str, state: int) -> DataFrame | None:
+        """The current rows of the keys that a mart table got since an earlier state; None if it was replaced as a whole."""
+        old, now = self.mart_versions(table, state), self.mart_versions(table)
+        if not old or now[:len(old)] != old:
+            return None
+        rows, added = self.rows("mart", table, now[len(old):]), len(now) - len(old)
+        return (newest_per_key(rows, S.MART_KEYS[table], VERSION) if added > 1 else rows).drop(VERSION)
+
     def mart(self, state: int | None = None) -> dict[str, DataFrame]:
         self.empty_mart()
         return dict(zip(S.MART_TABLES, at_once(*[partial(self.mart_table, t, state) for t in S.MART_TABLES])))

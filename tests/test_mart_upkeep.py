@@ -114,6 +114,12 @@ def test_applying_an_old_extract_again_returns_its_values(spark):
     assert got == {
         ("dim_customer", "1", "changed", "['state']"), ("fact_orders", "1", "changed", "['_batch_id', 'status']"),
     }
+    assert {tuple(map(str, r)) for r in states.changes_since(wh, before).collect()} == got
+    assert wh.written_since("fact_orders", before).count() == 1  # order 2 isn't compared
+    build_extract(wh, "snap_2025_07", utc_now())
+    assert states.changes_since(wh, before).count() == 0
+    publish_mart(wh, replay_mart(source.map(lambda _, rows: rows.where("_batch_id = 'snap_2025_06'"))))
+    assert ("fact_orders", 2, "removed") in {tuple(r)[:3] for r in states.changes_since(wh, before).collect()}
 
 
 def test_rebuilding_drops_facts_without_raw_rows(spark, shop):

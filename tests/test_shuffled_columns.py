@@ -101,3 +101,10 @@ def test_lines_find_their_order_and_product_with_one_shuffle_of_raw_lines(spark,
     plan = _plan(replay_mart(read_extracts(spark, str(data_dir / "sf0.001"))).fact_order_items)
     scans = [line for line in plan.splitlines() if "FileScan" in line and "shop_order_items" in line]
     assert len(scans) == 1
+
+
+def test_landing_shuffles_no_rows(spark):
+    rows = extracts(spark, orders=[{"batch": f"2025_0{i % 2 + 1}", "id": i} for i in range(40)]).orders.repartition(4)
+    wh = Warehouse(spark, new_warehouse_root(spark))
+    wh.write("raw", "orders", "1", rows)
+    assert len(list(Path(wh.root.removeprefix("file:")).glob("raw/orders/*/_batch_id=snap_2025_01/*.parquet"))) == 4
